@@ -54,9 +54,27 @@ class ColumnSpec:
     max_length: int | None
     nullable: bool
 
+    @property
+    def effective_raw_type(self) -> str:
+        """The declared raw type, or the one the rule implies when none is declared."""
+        if self.raw_type:
+            return self.raw_type
+        if self.rule in ("code", "integer_code"):
+            return "code"
+        if self.rule == "join_list":
+            return "array<code>"
+        if self.rule == "pass":
+            return {"int": "bigint", "bigint": "bigint", "boolean": "boolean"}.get(self.target_type, "string")
+        return "string"
+
     @property
     def spark_raw_type(self) -> T.DataType:
-        return _RAW_TYPES[self.raw_type]
+        return _RAW_TYPES[self.effective_raw_type]
+
+    @property
+    def width(self) -> int | None:
+        """Characters kept by a clip rule: its argument, else the declared width."""
+        return self.rule_arg if self.rule_arg is not None else self.max_length
 
     @property
     def spark_target_type(self) -> T.DataType:

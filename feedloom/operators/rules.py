@@ -28,16 +28,16 @@ def rule_sql(spec: ColumnSpec, x: str) -> str:
     if rule == "join_list":
         return rules.join_list_sql(x)
     if rule == "first_items":
-        return rules.first_items_sql(x, spec.rule_arg)
+        return x if spec.rule_arg is None else rules.first_items_sql(x, spec.rule_arg)
     if rule == "clip":
-        return rules.clip_sql(x, spec.rule_arg)
+        return x if spec.width is None else rules.clip_sql(x, spec.width)
     if rule in ("pass", "generated"):
         return x
     raise ValueError(f"unknown column rule {rule!r} for {spec.name}")
 
 
 def yields_string(spec: ColumnSpec) -> bool:
-    return spec.rule in STRING_RULES or (spec.rule == "pass" and spec.raw_type == "string")
+    return spec.rule in STRING_RULES or (spec.rule == "pass" and spec.effective_raw_type == "string")
 
 
 def raw_sql(columns: set[str], spec: ColumnSpec) -> str:

@@ -101,3 +101,75 @@ def window_miss_reloads(spark: SparkSession, folder: str) -> DataFrame:
     )
     start, end = lookback_window(RUN_DATE, 180)
     return audit.window_miss_reloads(result.appended, snapshot, start, end)
+
+
+# Reference SQL (DuckDB dialect, input tables as views under their names).
+
+_DATE_TEXT = r"^\s*(\d{4})(?:-(\d{1,2})(?:-(\d{1,2}))?)?(?:[T ].*)?\s*$"
+DATE_RULE_SQL = (
+    "CASE WHEN regexp_matches({x}, '" + _DATE_TEXT + "') THEN CAST(try_strptime("
+    "regexp_extract({x}, '" + _DATE_TEXT + "', 1) || '-' || "
+    "coalesce(nullif(regexp_extract({x}, '" + _DATE_TEXT + "', 2), ''), '1') || '-' || "
+    "coalesce(nullif(regexp_extract({x}, '" + _DATE_TEXT + "', 3), ''), '1'), '%Y-%m-%d') AS DATE) END"
+)
+
+POSTING_VERSIONS_SQL = f"""
+SELECT posting_id, count(*) AS rows, count(DISTINCT sequence_number) AS sequence_numbers,
+       min(d) AS first_date, max(d) AS last_date, count(DISTINCT source_path) AS files
+FROM (SELECT *, {DATE_RULE_SQL.replace("{x}", "date")} AS d FROM feed_postings
+      WHERE _corrupt_record IS NULL AND posting_id IS NOT NULL)
+GROUP BY posting_id
+"""
+
+LATE_FEED_ROWS_SQL = rf"""
+WITH f AS (
+  SELECT regexp_extract(source_path, '^(.*/)[^/]*$', 1) AS folder,
+         {DATE_RULE_SQL.replace("{x}", "date")} AS d
+  FROM feed_postings),
+g AS (
+  SELECT folder, d,
+         CAST(try_strptime(regexp_extract(folder, '(\d{{4}}-\d{{2}})/$', 1) || '-01', '%Y-%m-%d') AS DATE) AS m
+  FROM f)
+SELECT folder, count(*) AS rows, count(*) FILTER (WHERE d < m) AS late_rows,
+       CAST(max(CASE WHEN d < m THEN (year(m) - year(d)) * 12 + month(m) - month(d) END) AS INTEGER)
+         AS max_months_late
+FROM g GROUP BY folder
+"""
+
+DISCARDED_POSTING_UPDATES_SQL = """
+WITH w AS (SELECT posting_id, max(sequence_number) AS ws FROM warehouse_postings
+           WHERE posting_id IS NOT NULL GROUP BY posting_id),
+f AS (SELECT posting_id, sequence_number FROM feed_postings
+      WHERE _corrupt_record IS NULL AND posting_id IS NOT NULL)
+SELECT f.posting_id, any_value(w.ws) AS warehouse_sequence, max(f.sequence_number) AS feed_sequence,
+       count(*) FILTER (WHERE f.sequence_number IS NOT NULL
+                          AND (w.ws IS NULL OR f.sequence_number > w.ws)) AS newer_rows
+FROM f JOIN w USING (posting_id)
+GROUP BY f.posting_id
+HAVING newer_rows > 0
+"""
+
+WAREHOUSE_DUPLICATE_KEYS_SQL = """
+SELECT posting_id, count(*) AS copies, min(id) AS first_id, max(id) AS last_id,
+       count(DISTINCT to_json(struct_pack(*COLUMNS(* EXCLUDE (id))))) > 1 AS differing
+FROM warehouse_postings WHERE posting_id IS NOT NULL
+GROUP BY posting_id HAVING count(*) > 1
+"""
+
+STAGE_ROW_COUNTS_SQL = """
+WITH feed AS (
+  SELECT * FROM feed_postings WHERE source_path IN (
+    SELECT path FROM (
+      SELECT folder, path, row_number() OVER (PARTITION BY folder ORDER BY path) AS file_rank
+      FROM feed_files WHERE ends_with(path, '.jsonl.gz'))
+    WHERE file_rank <= 2
+      AND folder IN (SELECT DISTINCT folder FROM feed_files ORDER BY folder DESC LIMIT 6))),
+hist AS (SELECT * FROM warehouse_postings WHERE date BETWEEN DATE '2024-07-01' AND DATE '2024-12-31'),
+delta AS (SELECT * FROM feed WHERE posting_id IS NULL OR posting_id NOT IN (
+  SELECT posting_id FROM hist WHERE posting_id IS NOT NULL))
+SELECT 'feed' AS stage, count(*) AS rows FROM feed
+UNION ALL SELECT 'history', count(*) FROM hist
+UNION ALL SELECT 'delta', count(*) FROM delta
+UNION ALL SELECT 'deduplicated',
+  count(DISTINCT posting_id) + coalesce(max(CASE WHEN posting_id IS NULL THEN 1 ELSE 0 END), 0) FROM delta
+"""

@@ -105,3 +105,41 @@ def unexpected_fields_report(spark: SparkSession, folder: str) -> DataFrame:
     """Top-level fields of the incoming lines that the contract does not declare."""
     fields = line_fields(read_table(spark, folder, "feed_lines"))
     return unexpected_fields(fields, read_contract(spark, folder))
+
+
+# Reference SQL (DuckDB dialect, input tables as views under their names).
+
+_SELECTED_FEED_SQL = """
+SELECT f.* FROM feed_postings f
+WHERE f.source_path IN (
+  SELECT path FROM (
+    SELECT folder, path, row_number() OVER (PARTITION BY folder ORDER BY path) AS file_rank
+    FROM feed_files WHERE ends_with(path, '.jsonl.gz'))
+  WHERE file_rank <= 2
+    AND folder IN (SELECT DISTINCT folder FROM feed_files ORDER BY folder DESC LIMIT 6))
+"""
+
+HISTORY_IN_WINDOW_SQL = """
+SELECT id, posting_id, date FROM warehouse_postings
+WHERE date BETWEEN DATE '2024-07-01' AND DATE '2024-12-31'
+"""
+
+NEW_POSTINGS_OF_SELECTED_FILES_SQL = f"""
+SELECT source_path, posting_id, date, sequence_number, _corrupt_record
+FROM ({_SELECTED_FEED_SQL})
+WHERE posting_id IS NULL OR posting_id NOT IN (
+  SELECT posting_id FROM warehouse_postings
+  WHERE posting_id IS NOT NULL AND date BETWEEN DATE '2024-07-01' AND DATE '2024-12-31')
+"""
+
+UNKNOWN_FEED_ROWS_SQL = """
+SELECT source_path, posting_id, date, sequence_number, _corrupt_record
+FROM feed_postings
+WHERE posting_id IS NULL OR posting_id NOT IN (
+  SELECT posting_id FROM warehouse_postings WHERE posting_id IS NOT NULL)
+"""
+
+CORRUPT_RECORDS_SQL = """
+SELECT source_path, posting_id, _corrupt_record FROM feed_postings
+WHERE _corrupt_record IS NOT NULL
+"""

@@ -58,3 +58,52 @@ def ensure_warehouse_table(spark: SparkSession, folder: str) -> DataFrame:
         contract.describe_rows(),
         "column_name string, position int, spark_type string, max_length int, nullable boolean",
     )
+
+
+# Reference SQL (DuckDB dialect, input tables as views under their names): the same
+# results stated independently, used by the tests.
+
+RECENT_MONTH_FOLDERS_SQL = """
+SELECT folder, CAST(folder_rank AS INTEGER) AS folder_rank
+FROM (SELECT folder, row_number() OVER (ORDER BY folder DESC) AS folder_rank
+      FROM (SELECT DISTINCT folder FROM feed_files))
+WHERE folder_rank <= 6
+"""
+
+FIRST_FILES_PER_FOLDER_SQL = """
+SELECT folder, path, length, CAST(file_rank AS INTEGER) AS file_rank
+FROM (SELECT folder, path, length,
+             row_number() OVER (PARTITION BY folder ORDER BY path) AS file_rank
+      FROM feed_files WHERE ends_with(path, '.jsonl.gz'))
+WHERE file_rank <= 2
+"""
+
+SELECTED_FEED_FILES_SQL = """
+SELECT folder, path, length
+FROM (SELECT folder, path, length,
+             row_number() OVER (PARTITION BY folder ORDER BY path) AS file_rank
+      FROM feed_files WHERE ends_with(path, '.jsonl.gz'))
+WHERE file_rank <= 2
+  AND folder IN (SELECT DISTINCT folder FROM feed_files ORDER BY folder DESC LIMIT 6)
+"""
+
+UNSEEN_FEED_FILES_SQL = f"""
+SELECT * FROM ({SELECTED_FEED_FILES_SQL})
+WHERE path NOT IN (SELECT path FROM load_ledger)
+"""
+
+LOOKBACK_BOUNDS_SQL = """
+SELECT as_of, end_date,
+       CAST(date_trunc('month', end_date - 180) AS DATE) AS start_180,
+       CAST(date_trunc('month', end_date - 30) AS DATE) AS start_30
+FROM (SELECT as_of, CAST(date_trunc('month', as_of) AS DATE) - 1 AS end_date
+      FROM (SELECT DISTINCT CAST(modified_at AS DATE) AS as_of FROM feed_files))
+"""
+
+WAREHOUSE_TABLE_DECLARATION_SQL = """
+SELECT column_name, position,
+       CASE WHEN target_type IN ('varchar', 'text') THEN 'string' ELSE target_type END AS spark_type,
+       CASE WHEN target_type = 'varchar' THEN max_length END AS max_length,
+       nullable
+FROM contract_columns
+"""

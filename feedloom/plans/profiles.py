@@ -58,3 +58,46 @@ def null_percentages_by_folder(spark: SparkSession, folder: str) -> DataFrame:
     return null_profile(with_folder, group_by=("folder",)).select(
         "folder", "Labels", "rows", "Null_Counts", "Null_Percentages"
     )
+
+
+# Reference SQL (DuckDB dialect, input tables as views under their names).
+
+FEED_NULL_COUNTS_SQL = """
+UNPIVOT (SELECT count(*) - count(COLUMNS(* EXCLUDE (source_path))) FROM feed_postings)
+ON COLUMNS(*) INTO NAME Labels VALUE Null_Counts
+"""
+
+FEED_NULL_PERCENTAGES_SQL = f"""
+SELECT Labels, 100.0 * Null_Counts / NULLIF((SELECT count(*) FROM feed_postings), 0) AS Null_Percentages
+FROM ({FEED_NULL_COUNTS_SQL})
+"""
+
+TOP_NULL_COLUMNS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY Null_Percentages DESC, Labels) AS INTEGER) AS rank,
+       Labels, Null_Percentages
+FROM ({FEED_NULL_PERCENTAGES_SQL})
+ORDER BY rank LIMIT 20
+"""
+
+NOTEBOOK_FILE_NULL_PROFILE_SQL = """
+WITH picked AS (
+  SELECT * FROM feed_postings
+  WHERE source_path = (SELECT min(path) FROM feed_files
+                       WHERE ends_with(path, '.jsonl.gz')
+                         AND folder = (SELECT max(folder) FROM feed_files))),
+counts AS (
+  UNPIVOT (SELECT count(*) - count(COLUMNS(* EXCLUDE (source_path))) FROM picked)
+  ON COLUMNS(*) INTO NAME Labels VALUE Null_Counts)
+SELECT Labels, Null_Counts,
+       100.0 * Null_Counts / NULLIF((SELECT count(*) FROM picked), 0) AS Null_Percentages
+FROM counts
+"""
+
+NULL_PERCENTAGES_BY_FOLDER_SQL = """
+WITH f AS (SELECT regexp_extract(source_path, '^(.*/)[^/]*$', 1) AS folder, * EXCLUDE (source_path)
+           FROM feed_postings),
+counts AS (
+  UNPIVOT (SELECT folder, count(*) AS rows, count(*) - count(COLUMNS(* EXCLUDE (folder))) FROM f GROUP BY folder)
+  ON COLUMNS(* EXCLUDE (folder, rows)) INTO NAME Labels VALUE Null_Counts)
+SELECT folder, Labels, rows, Null_Counts, 100.0 * Null_Counts / rows AS Null_Percentages FROM counts
+"""

@@ -36,3 +36,24 @@ def contract_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Every cleaned value the warehouse contract would refuse, with column and reason."""
     contract = read_contract(spark, folder)
     return violations_of(tag_violations(cleaned(spark, folder), contract))
+
+
+# Reference SQL (DuckDB dialect, input tables as views under their names): the kept
+# version of every key, with the date rule written out independently.
+
+_DATE_TEXT = r"^\s*(\d{4})(?:-(\d{1,2})(?:-(\d{1,2}))?)?(?:[T ].*)?\s*$"
+_DATE_RULE = (
+    "CASE WHEN regexp_matches(date, '" + _DATE_TEXT + "') THEN CAST(try_strptime("
+    "regexp_extract(date, '" + _DATE_TEXT + "', 1) || '-' || "
+    "coalesce(nullif(regexp_extract(date, '" + _DATE_TEXT + "', 2), ''), '1') || '-' || "
+    "coalesce(nullif(regexp_extract(date, '" + _DATE_TEXT + "', 3), ''), '1'), '%Y-%m-%d') AS DATE) END"
+)
+
+KEPT_POSTING_VERSIONS_SQL = f"""
+SELECT nullif(posting_id, '') AS posting_id, d AS date, sequence_number
+FROM (SELECT posting_id, d, sequence_number,
+             row_number() OVER (PARTITION BY nullif(posting_id, '')
+                                ORDER BY d DESC NULLS LAST, sequence_number DESC NULLS LAST) AS rn
+      FROM (SELECT posting_id, sequence_number, {_DATE_RULE} AS d FROM feed_postings))
+WHERE rn = 1
+"""
