@@ -45,6 +45,15 @@ class LoadResult:
         }
 
 
+def observed(obs: Observation, *names: str) -> dict:
+    """The metrics of an observation; zeros when the optimizer removed an empty input."""
+    try:
+        values = dict(obs.get)
+    except Exception:
+        values = {}
+    return {n: int(values.get(n) or 0) for n in names}
+
+
 def usable_key(key: str = KEY_COLUMN):
     return F.col(key).isNotNull() & (F.col(key) != F.lit(""))
 
@@ -77,46 +86,44 @@ def load_postings(
         known = target.read(spark).select(KEY_COLUMN)
 
     feed_obs = Observation("feed")
-    observed = feed.observe(
+    watched = feed.observe(
         feed_obs,
         F.count(F.lit(1)).alias("feed"),
         F.count_if(F.col(CORRUPT_COLUMN).isNotNull()).alias("corrupt"),
         F.count_if(F.col(CORRUPT_COLUMN).isNull() & ~usable_key()).alias("null_key"),
     )
-    quarantine = observed.where(quarantine_reason().isNotNull()).select(
+    quarantine = watched.where(quarantine_reason().isNotNull()).select(
         *origin, KEY_COLUMN, CORRUPT_COLUMN, quarantine_reason().alias("reason")
     )
     write_stage(quarantine, f"{run_dir}/quarantine")
-    counts = dict(feed_obs.get)
+    counts = observed(feed_obs, "feed", "corrupt", "null_key")
     counts["valid"] = counts["feed"] - counts["corrupt"] - counts["null_key"]
 
     valid = feed.where(F.col(CORRUPT_COLUMN).isNull() & usable_key())
-    delta_obs, dedup_obs = Observation("delta"), Observation("deduplicated")
+    delta_obs, checked_obs = Observation("delta"), Observation("checked")
     delta = new_records(valid, known).observe(delta_obs, F.count(F.lit(1)).alias("delta"))
-    latest = dedup_latest(delta).observe(dedup_obs, F.count(F.lit(1)).alias("deduplicated"))
-    checked = tag_violations(apply_column_rules(latest, contract), contract)
-    order = [
-        (F.size(VIOLATIONS) > 0).asc(),
-        F.col(DATE_COLUMN).asc_nulls_first(),
-        F.col(KEY_COLUMN).asc_nulls_first(),
-    ]
-    write_stage(tag_positions(checked, order), f"{run_dir}/checked")
-    counts.update(delta_obs.get)
-    counts.update(dedup_obs.get)
+    checked = tag_violations(apply_column_rules(dedup_latest(delta), contract), contract).observe(
+        checked_obs,
+        F.count(F.lit(1)).alias("deduplicated"),
+        F.count_if(F.size(VIOLATIONS) == 0).alias("loaded"),
+    )
+    # One pass with no sort above the observations, so each row is counted once.
+    write_stage(checked, f"{run_dir}/checked")
+    counts.update(observed(delta_obs, "delta"))
+    counts.update(observed(checked_obs, "deduplicated", "loaded"))
 
     stage = spark.read.parquet(f"{run_dir}/checked")
-    rejected = violations_of(stage.where(F.size(VIOLATIONS) > 0))
-    write_stage(rejected, f"{run_dir}/rejected")
+    write_stage(violations_of(stage.where(F.size(VIOLATIONS) > 0)), f"{run_dir}/rejected")
 
     start = max_id(spark, target)
-    good = stage.where(F.size(VIOLATIONS) == 0).drop(VIOLATIONS)
-    appended = cast_to_target(assign_ids(good, start), contract)
-    loaded = stage.where(F.size(VIOLATIONS) == 0).count()
-    counts["loaded"] = loaded
-    if loaded:
-        append_rows(spark, appended, target)
+    if counts["loaded"]:
+        good = stage.where(F.size(VIOLATIONS) == 0).drop(VIOLATIONS)
+        order = [F.col(DATE_COLUMN).asc_nulls_first(), F.col(KEY_COLUMN).asc_nulls_first()]
+        # The stage is fixed and the order total (keys are unique), so a recomputed
+        # task numbers its rows exactly as before.
+        append_rows(spark, cast_to_target(assign_ids(tag_positions(good, order), start), contract), target)
     return LoadResult(
-        appended=appended,
+        appended=target.read(spark).where(F.col("id") > F.lit(start)),
         rejected=spark.read.parquet(f"{run_dir}/rejected"),
         quarantine=spark.read.parquet(f"{run_dir}/quarantine"),
         counts=counts,
