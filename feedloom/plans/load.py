@@ -79,7 +79,8 @@ def load_postings(
     ``feed`` holds raw records in the contract's raw schema plus ``_corrupt_record`` and
     the ``origin`` columns that locate each record. ``known`` holds the keys to skip
     (``posting_id``); by default every key of the target. Writes
-    ``run_dir/quarantine``, ``run_dir/checked`` and ``run_dir/rejected``.
+    ``run_dir/quarantine``, ``run_dir/checked``, ``run_dir/rejected`` and
+    ``run_dir/numbered``.
     """
     ensure_table(spark, target, contract)
     if known is None:
@@ -119,9 +120,12 @@ def load_postings(
     if counts["loaded"]:
         good = stage.where(F.size(VIOLATIONS) == 0).drop(VIOLATIONS)
         order = [F.col(DATE_COLUMN).asc_nulls_first(), F.col(KEY_COLUMN).asc_nulls_first()]
-        # The stage is fixed and the order total (keys are unique), so a recomputed
-        # task numbers its rows exactly as before.
-        append_rows(spark, cast_to_target(assign_ids(tag_positions(good, order), start), contract), target)
+        # Partition and position tags are only stable once written: adaptive execution
+        # may split or coalesce the sorted partitions differently in each plan that
+        # recomputes them.
+        write_stage(tag_positions(good, order), f"{run_dir}/numbered")
+        numbered = spark.read.parquet(f"{run_dir}/numbered")
+        append_rows(spark, cast_to_target(assign_ids(numbered, start), contract), target)
     return LoadResult(
         appended=target.read(spark).where(F.col("id") > F.lit(start)),
         rejected=spark.read.parquet(f"{run_dir}/rejected"),

@@ -85,3 +85,20 @@ def test_empty_delta_writes_flat_stage_and_appends_nothing(spark, scratch):
     stage = spark.read.parquet(f"{scratch}/r/checked")
     assert "region" in stage.columns and dict(stage.dtypes)["region"] == "string"
     assert target.read(spark).count() == 0
+
+
+def test_ids_dense_across_many_partitions(spark, scratch):
+    from tests.helpers import NINE as contract
+
+    lines = [
+        f'{{"posting_id":"k{i:05d}","sequence_number":{i},"date":"2023-{1 + i % 12:02d}-{1 + i % 28:02d}"}}'
+        for i in range(3000)
+    ]
+    df = spark.createDataFrame([(i, l) for i, l in enumerate(lines)], "line_number long, line string").repartition(7)
+    target = Warehouse(path=f"{scratch}/wh")
+    result = load_postings(spark, parse_lines(df, contract), target, contract, f"{scratch}/r", origin=("line_number",))
+    rows = result.appended.collect()
+    assert result.counts["loaded"] == len(rows) == 3000
+    assert sorted(r.id for r in rows) == list(range(1, 3001))
+    by_id = sorted(rows, key=lambda r: r.id)
+    assert all(a.date <= b.date for a, b in zip(by_id, by_id[1:]))
