@@ -9,7 +9,7 @@ from feedloom.contract import KEY_COLUMN
 from feedloom.functions import lookback_window
 from feedloom.operators import audit
 from feedloom.operators.changes import new_records
-from feedloom.plans.runs import RUN_DATE, feed_of_selection, scheduled_load, seed_warehouse
+from feedloom.plans.runs import RUN_DATE, SCHEDULED_LOAD_SQL, feed_of_selection, scheduled_load, seed_warehouse
 from feedloom.plans.tables import read_contract, read_table
 from feedloom.session import run_folder
 from feedloom.sources import listing as files
@@ -173,3 +173,14 @@ UNION ALL SELECT 'delta', count(*) FROM delta
 UNION ALL SELECT 'deduplicated',
   count(DISTINCT posting_id) + coalesce(max(CASE WHEN posting_id IS NULL THEN 1 ELSE 0 END), 0) FROM delta
 """
+
+WINDOW_MISS_RELOADS_SQL = f"""
+WITH appended AS ({SCHEDULED_LOAD_SQL}),
+stored AS (SELECT posting_id, max(date) AS last_date FROM warehouse_postings
+           WHERE posting_id IS NOT NULL GROUP BY posting_id)
+SELECT a.posting_id, s.last_date AS last_warehouse_date,
+       CASE WHEN s.last_date IS NULL THEN 'no_date'
+            WHEN s.last_date < DATE '2024-07-01' THEN 'before_window'
+            WHEN s.last_date > DATE '2024-12-31' THEN 'after_window' END AS reason
+FROM appended a JOIN stored s USING (posting_id)
+"""

@@ -178,3 +178,115 @@ def backfill_monthly_runs(spark: SparkSession, folder: str) -> DataFrame:
     for o in outputs[1:]:
         out = out.unionByName(o)
     return out
+
+
+# Reference SQL (DuckDB dialect, input tables as views under their names). The load
+# rules are restated on the raw values: which postings a run appends, and their ids.
+
+_DATE_TEXT = r"^\s*(\d{4})(?:-(\d{1,2})(?:-(\d{1,2}))?)?(?:[T ].*)?\s*$"
+_INTEGER_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*$"
+
+
+def _date_rule(x: str) -> str:
+    return (
+        f"CASE WHEN regexp_matches({x}, '{_DATE_TEXT}') THEN CAST(try_strptime("
+        f"regexp_extract({x}, '{_DATE_TEXT}', 1) || '-' || "
+        f"coalesce(nullif(regexp_extract({x}, '{_DATE_TEXT}', 2), ''), '1') || '-' || "
+        f"coalesce(nullif(regexp_extract({x}, '{_DATE_TEXT}', 3), ''), '1'), '%Y-%m-%d') AS DATE) END"
+    )
+
+
+def _integer_rule(x: str) -> str:
+    return (
+        f"CASE WHEN regexp_matches({x}, '{_INTEGER_TEXT}') THEN TRY_CAST("
+        rf"regexp_extract({x}, '^\s*([+-]?)', 1) || '0' || regexp_extract({x}, '^\s*[+-]?(\d*)', 1)"
+        " AS HUGEINT) END"
+    )
+
+
+# Text columns kept as delivered, with their declared widths.
+_PLAIN_WIDTHS = {
+    "job_id": 32, "posting_id": 32, "language": 3, "job_title": 255, "location": 5,
+    "location_name": 255, "location_coordinates": 30, "advertiser_street": 255,
+    "advertiser_postal_code": 15, "advertiser_location": 255, "available_contact_fields": 100,
+    "organization_name": 255, "organization_address": 255, "organization_street_number": 100,
+    "organization_postal_code": 5, "organization_location": 5, "organization_location_name": 255,
+    "advertiser_house_number": 15, "location_postal_code": 7, "salary_from_rate": 10,
+    "salary_time_scale": 1, "salary_to_rate": 10,
+}
+# Coded attributes, with the widths of their values.
+_CODE_WIDTHS = {
+    "source_type": 2, "profession": 4, "profession_group": 4, "profession_class": 4,
+    "profession_isco_code": 10, "region": 2, "education_level": 2, "advertiser_type": 2,
+    "organization_industry": 2, "organization_activity": 10, "organization_size": 2,
+    "organization_region": 2, "contract_type": 2, "employment_type": 1, "experience_level": 17,
+    "profession_kldb_code": 5, "profession_onet_2019_code": 10,
+}
+# Comma-separated contact lists: items kept, declared width.
+_LIST_CAPS = {"advertiser_phone": (10, 255), "advertiser_email": (5, 255), "advertiser_website": (5, 255)}
+# Counts, hours, years and salaries parsed as integers into 32-bit columns.
+_INTEGER_COLUMNS = (
+    "posting_count", "source_website_count", "duration", "hours_per_week_from", "hours_per_week_to",
+    "experience_years_from", "salary", "salary_from", "salary_to", "experience_years_to",
+)
+
+
+def _breaks_contract() -> str:
+    out = [f"length({c}) > {w}" for c, w in _PLAIN_WIDTHS.items()]
+    out += [f"length({c}.value) > {w}" for c, w in _CODE_WIDTHS.items()]
+    out += [
+        f"length(array_to_string(list_slice(string_split({c}, ','), 1, {n}), ',')) > {w}"
+        for c, (n, w) in _LIST_CAPS.items()
+    ]
+    out += [f"{_integer_rule(c)} NOT BETWEEN -2147483648 AND 2147483647" for c in _INTEGER_COLUMNS]
+    out.append("advertiser_spend NOT BETWEEN -2147483648 AND 2147483647")
+    whole = _integer_rule("working_hours_type.value")
+    out.append(
+        f"({whole} NOT BETWEEN -2147483648 AND 2147483647 OR length(CAST({whole} AS VARCHAR)) > 1)"
+    )
+    return " OR ".join(f"coalesce({c}, false)" for c in out)
+
+
+def _selected_files(months: int, per_folder: int) -> str:
+    return f"""
+      SELECT path FROM (
+        SELECT folder, path, row_number() OVER (PARTITION BY folder ORDER BY path) AS file_rank
+        FROM feed_files WHERE ends_with(path, '.jsonl.gz'))
+      WHERE file_rank <= {per_folder}
+        AND folder IN (SELECT DISTINCT folder FROM feed_files ORDER BY folder DESC LIMIT {months})"""
+
+
+def _load_sql(feed_filter: str, known: str) -> str:
+    return f"""
+WITH feed AS (SELECT * FROM feed_postings WHERE {feed_filter}),
+delta AS (SELECT * FROM feed
+          WHERE posting_id NOT IN (SELECT posting_id FROM warehouse_postings
+                                   WHERE posting_id IS NOT NULL AND {known})),
+kept AS (SELECT * FROM (
+           SELECT *, {_date_rule("date")} AS d,
+                  row_number() OVER (PARTITION BY posting_id
+                                     ORDER BY {_date_rule("date")} DESC NULLS LAST,
+                                              sequence_number DESC NULLS LAST) AS rn
+           FROM delta) WHERE rn = 1),
+loaded AS (SELECT * FROM kept WHERE NOT ({_breaks_contract()}))
+SELECT posting_id,
+       (SELECT coalesce(max(id), 0) FROM warehouse_postings)
+         + row_number() OVER (ORDER BY d NULLS FIRST, posting_id) AS id,
+       d AS date, sequence_number
+FROM loaded
+"""
+
+
+_VALID_RECORD = "_corrupt_record IS NULL AND posting_id IS NOT NULL AND posting_id <> ''"
+
+SCHEDULED_LOAD_SQL = _load_sql(
+    f"{_VALID_RECORD} AND source_path IN ({_selected_files(6, 2)})",
+    "date BETWEEN DATE '2024-07-01' AND DATE '2024-12-31'",
+)
+
+TRIAL_MONTH_LOAD_SQL = _load_sql(
+    f"{_VALID_RECORD} AND source_path IN ({_selected_files(1, 1)})",
+    "date BETWEEN DATE '2024-12-01' AND DATE '2024-12-31'",
+)
+
+WHOLE_FEED_LOAD_SQL = _load_sql("posting_id IS NOT NULL AND posting_id <> ''", "true")
