@@ -79,8 +79,8 @@ def load_postings(
     ``feed`` holds raw records in the contract's raw schema plus ``_corrupt_record`` and
     the ``origin`` columns that locate each record. ``known`` holds the keys to skip
     (``posting_id``); by default every key of the target. Writes
-    ``run_dir/quarantine``, ``run_dir/checked``, ``run_dir/rejected`` and
-    ``run_dir/numbered``.
+    ``run_dir/quarantine``, ``run_dir/checked``, ``run_dir/numbered`` and, when
+    a posting breaks the contract, ``run_dir/rejected``.
     """
     ensure_table(spark, target, contract)
     if known is None:
@@ -114,7 +114,12 @@ def load_postings(
     counts.update(observed(checked_obs, "deduplicated", "loaded"))
 
     stage = spark.read.parquet(f"{run_dir}/checked")
-    write_stage(violations_of(stage.where(F.size(VIOLATIONS) > 0)), f"{run_dir}/rejected")
+    rejects = violations_of(stage.where(F.size(VIOLATIONS) > 0))
+    if counts["deduplicated"] > counts["loaded"]:
+        write_stage(rejects, f"{run_dir}/rejected")
+        rejected = spark.read.parquet(f"{run_dir}/rejected")
+    else:
+        rejected = spark.createDataFrame([], rejects.schema)
 
     start = max_id(spark, target)
     if counts["loaded"]:
@@ -128,7 +133,7 @@ def load_postings(
         append_rows(spark, cast_to_target(assign_ids(numbered, start), contract), target)
     return LoadResult(
         appended=target.read(spark).where(F.col("id") > F.lit(start)),
-        rejected=spark.read.parquet(f"{run_dir}/rejected"),
+        rejected=rejected,
         quarantine=spark.read.parquet(f"{run_dir}/quarantine"),
         counts=counts,
     )
