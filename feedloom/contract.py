@@ -158,10 +158,15 @@ class Contract:
             for c in self.columns
         ]
 
-    def jdbc_column_types(self) -> str:
-        """``createTableColumnTypes`` for a JDBC table, keeping declared widths."""
+    def jdbc_column_types(self, only: tuple[str, ...] | None = None) -> str:
+        """``createTableColumnTypes`` for a JDBC table, keeping declared widths.
+
+        ``only`` restricts the declaration to the named columns.
+        """
         parts = []
         for c in self.columns:
+            if only is not None and c.name not in only:
+                continue
             if c.target_type == "varchar" and c.max_length:
                 parts.append(f"{c.name} VARCHAR({c.max_length})")
         return ", ".join(parts)

@@ -23,7 +23,9 @@ class Warehouse:
     ``path`` names a Parquet folder. For a JDBC table pass ``jdbc_url`` and ``table``
     plus connection ``options`` (user, password, driver, ...); those are handed to
     Spark and never logged. ``partition_column`` with bounds and ``num_partitions``
-    make reads parallel.
+    make reads parallel. A new JDBC table declares its text columns with their
+    ``VARCHAR`` widths; ``varchar_columns`` limits that to the named columns, for
+    databases that refuse NULL in the ``VARCHAR`` columns Spark writes.
     """
 
     path: str | None = None
@@ -34,6 +36,7 @@ class Warehouse:
     lower_bound: int | None = None
     upper_bound: int | None = None
     num_partitions: int | None = None
+    varchar_columns: tuple[str, ...] | None = None
 
     @property
     def is_jdbc(self) -> bool:
@@ -88,7 +91,7 @@ def ensure_table(spark: SparkSession, target: Warehouse, contract: Contract) ->
             .option("dbtable", target.table)
             .options(**target.options)
         )
-        types = contract.jdbc_column_types()
+        types = contract.jdbc_column_types(target.varchar_columns)
         if types:
             writer = writer.option("createTableColumnTypes", types)
         writer.mode("ignore").save()
