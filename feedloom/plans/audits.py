@@ -184,3 +184,18 @@ SELECT a.posting_id, s.last_date AS last_warehouse_date,
             WHEN s.last_date > DATE '2024-12-31' THEN 'after_window' END AS reason
 FROM appended a JOIN stored s USING (posting_id)
 """
+
+CLIPPED_VALUES_SQL = """
+WITH rules AS (SELECT column_name, rule, rule_arg, max_length FROM contract_columns
+               WHERE rule IN ('clip', 'first_items')),
+raw AS (SELECT r.column_name, r.rule, r.rule_arg, r.max_length,
+               json_extract_string(to_json(f), '$.' || r.column_name) AS raw
+        FROM feed_postings f, rules r)
+SELECT column_name, rule, rule_arg,
+       count(*) FILTER (WHERE raw IS NOT NULL AND raw <> CASE
+         WHEN rule = 'clip' THEN substring(raw, 1, coalesce(rule_arg, max_length, length(raw)))
+         WHEN rule_arg IS NULL THEN raw
+         ELSE array_to_string(list_slice(string_split(raw, ','), 1, rule_arg), ',') END) AS changed_rows,
+       CAST(max(length(raw)) AS INTEGER) AS max_raw_chars
+FROM raw GROUP BY column_name, rule, rule_arg
+"""

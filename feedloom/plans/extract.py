@@ -87,7 +87,15 @@ def parse_incoming_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Parses the incoming drop's lines with the contract's raw schema."""
     lines = read_table(spark, folder, "feed_lines").select("path", "line_number", "line")
     parsed = parse_lines(lines, read_contract(spark, folder))
-    return parsed.select("path", "line_number", KEY_COLUMN, DATE_COLUMN, SEQUENCE_COLUMN, CORRUPT_COLUMN)
+    # A corrupt line's fields are whatever the parser got to before it failed; only the
+    # line itself is meaningful, so the other fields are reported as NULL.
+    readable = F.col(CORRUPT_COLUMN).isNull()
+    return parsed.select(
+        "path",
+        "line_number",
+        *[F.when(readable, F.col(c)).alias(c) for c in (KEY_COLUMN, DATE_COLUMN, SEQUENCE_COLUMN)],
+        CORRUPT_COLUMN,
+    )
 
 
 def incoming_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,3 +151,52 @@ CORRUPT_RECORDS_SQL = """
 SELECT source_path, posting_id, _corrupt_record FROM feed_postings
 WHERE _corrupt_record IS NOT NULL
 """
+
+# Lines that are JSON objects but hold a value whose shape the contract's raw type
+# refuses: text or a list where an object belongs, a non-list where a list belongs,
+# a non-object list item, a non-integer bigint or a non-boolean boolean.
+_SHAPED_LINES_SQL = r"""
+WITH lines AS (SELECT path, line_number, line FROM feed_lines WHERE NOT regexp_matches(line, '^\s*$')),
+shaped AS (
+  SELECT l.path, l.line_number,
+         bool_or(CASE c.raw_type
+           WHEN 'code' THEN json_type(l.line, '$.' || c.column_name) NOT IN ('OBJECT', 'NULL')
+           WHEN 'array<code>' THEN json_type(l.line, '$.' || c.column_name) NOT IN ('ARRAY', 'NULL')
+             OR (json_type(l.line, '$.' || c.column_name) = 'ARRAY' AND coalesce(list_bool_or(list_transform(
+                   CAST(json_extract(l.line, '$.' || c.column_name) AS JSON[]),
+                   lambda x: json_type(x) NOT IN ('OBJECT', 'NULL'))), false))
+           WHEN 'bigint' THEN json_type(l.line, '$.' || c.column_name) NOT IN ('BIGINT', 'UBIGINT', 'NULL')
+           WHEN 'boolean' THEN json_type(l.line, '$.' || c.column_name) NOT IN ('BOOLEAN', 'NULL')
+           ELSE false END) AS wrong
+  FROM lines l, contract_columns c
+  WHERE c.raw_type IS NOT NULL AND json_valid(l.line) AND json_type(l.line) = 'OBJECT'
+  GROUP BY l.path, l.line_number),
+judged AS (
+  SELECT l.path, l.line_number, l.line,
+         CASE WHEN NOT json_valid(l.line) OR json_type(l.line) <> 'OBJECT' THEN 'malformed'
+              WHEN s.wrong THEN 'wrong_shape' END AS reason
+  FROM lines l LEFT JOIN shaped s USING (path, line_number))
+"""
+
+INCOMING_LINE_REJECTS_SQL = _SHAPED_LINES_SQL + """
+SELECT path, line_number, line, reason FROM judged WHERE reason IS NOT NULL
+"""
+
+PARSED_INCOMING_LINES_SQL = _SHAPED_LINES_SQL + """
+SELECT path, line_number,
+       CASE WHEN reason IS NULL THEN json_extract_string(line, '$.posting_id') END AS posting_id,
+       CASE WHEN reason IS NULL THEN json_extract_string(line, '$.date') END AS date,
+       CASE WHEN reason IS NULL THEN CAST(json_extract(line, '$.sequence_number') AS BIGINT) END
+         AS sequence_number,
+       CASE WHEN reason IS NOT NULL THEN line END AS _corrupt_record
+FROM judged
+"""
+
+UNDECLARED_FIELDS_SQL = """
+WITH objects AS (SELECT line FROM feed_lines WHERE json_valid(line) AND json_type(line) = 'OBJECT'),
+fields AS (SELECT line, unnest(json_keys(line)) AS field FROM objects)
+SELECT field, count(*) FILTER (WHERE json_type(line, '$."' || field || '"') <> 'NULL') AS lines
+FROM fields
+WHERE field NOT IN (SELECT column_name FROM contract_columns)
+GROUP BY field
+"""

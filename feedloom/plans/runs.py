@@ -187,7 +187,7 @@ _DATE_TEXT = r"^\s*(\d{4})(?:-(\d{1,2})(?:-(\d{1,2}))?)?(?:[T ].*)?\s*$"
 _INTEGER_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*$"
 
 
-def _date_rule(x: str) -> str:
+def duck_date_rule(x: str) -> str:
     return (
         f"CASE WHEN regexp_matches({x}, '{_DATE_TEXT}') THEN CAST(try_strptime("
         f"regexp_extract({x}, '{_DATE_TEXT}', 1) || '-' || "
@@ -196,11 +196,11 @@ def _date_rule(x: str) -> str:
     )
 
 
-def _integer_rule(x: str) -> str:
+def duck_integer_rule(x: str, target: str = "BIGINT") -> str:
     return (
         f"CASE WHEN regexp_matches({x}, '{_INTEGER_TEXT}') THEN TRY_CAST("
         rf"regexp_extract({x}, '^\s*([+-]?)', 1) || '0' || regexp_extract({x}, '^\s*[+-]?(\d*)', 1)"
-        " AS HUGEINT) END"
+        f" AS {target}) END"
     )
 
 
@@ -238,9 +238,9 @@ def _breaks_contract() -> str:
         f"length(array_to_string(list_slice(string_split({c}, ','), 1, {n}), ',')) > {w}"
         for c, (n, w) in _LIST_CAPS.items()
     ]
-    out += [f"{_integer_rule(c)} NOT BETWEEN -2147483648 AND 2147483647" for c in _INTEGER_COLUMNS]
+    out += [f"{duck_integer_rule(c)} NOT BETWEEN -2147483648 AND 2147483647" for c in _INTEGER_COLUMNS]
     out.append("advertiser_spend NOT BETWEEN -2147483648 AND 2147483647")
-    whole = _integer_rule("working_hours_type.value")
+    whole = duck_integer_rule("working_hours_type.value")
     out.append(
         f"({whole} NOT BETWEEN -2147483648 AND 2147483647 OR length(CAST({whole} AS VARCHAR)) > 1)"
     )
@@ -256,19 +256,24 @@ def _selected_files(months: int, per_folder: int) -> str:
         AND folder IN (SELECT DISTINCT folder FROM feed_files ORDER BY folder DESC LIMIT {months})"""
 
 
-def _load_sql(feed_filter: str, known: str) -> str:
+def _load_ctes(feed_filter: str, known: str) -> str:
     return f"""
 WITH feed AS (SELECT * FROM feed_postings WHERE {feed_filter}),
 delta AS (SELECT * FROM feed
           WHERE posting_id NOT IN (SELECT posting_id FROM warehouse_postings
                                    WHERE posting_id IS NOT NULL AND {known})),
 kept AS (SELECT * FROM (
-           SELECT *, {_date_rule("date")} AS d,
+           SELECT *, {duck_date_rule("date")} AS d,
                   row_number() OVER (PARTITION BY posting_id
-                                     ORDER BY {_date_rule("date")} DESC NULLS LAST,
+                                     ORDER BY {duck_date_rule("date")} DESC NULLS LAST,
                                               sequence_number DESC NULLS LAST) AS rn
            FROM delta) WHERE rn = 1),
 loaded AS (SELECT * FROM kept WHERE NOT ({_breaks_contract()}))
+"""
+
+
+def _load_sql(feed_filter: str, known: str) -> str:
+    return _load_ctes(feed_filter, known) + """
 SELECT posting_id,
        (SELECT coalesce(max(id), 0) FROM warehouse_postings)
          + row_number() OVER (ORDER BY d NULLS FIRST, posting_id) AS id,
@@ -290,3 +295,19 @@ TRIAL_MONTH_LOAD_SQL = _load_sql(
 )
 
 WHOLE_FEED_LOAD_SQL = _load_sql("posting_id IS NOT NULL AND posting_id <> ''", "true")
+
+_SCHEDULED_FILES = f"source_path IN ({_selected_files(6, 2)})"
+
+SCHEDULED_RUN_OUTCOMES_SQL = (
+    _load_ctes(f"{_VALID_RECORD} AND {_SCHEDULED_FILES}", "date BETWEEN DATE '2024-07-01' AND DATE '2024-12-31'")
+    + f""",
+selected AS (SELECT * FROM feed_postings WHERE {_SCHEDULED_FILES})
+SELECT 'corrupt' AS outcome, count(*) AS rows FROM selected WHERE _corrupt_record IS NOT NULL
+UNION ALL SELECT 'null_key', count(*) FROM selected
+  WHERE _corrupt_record IS NULL AND (posting_id IS NULL OR posting_id = '')
+UNION ALL SELECT 'known', (SELECT count(*) FROM feed) - (SELECT count(*) FROM delta)
+UNION ALL SELECT 'superseded', (SELECT count(*) FROM delta) - (SELECT count(*) FROM kept)
+UNION ALL SELECT 'rejected', (SELECT count(*) FROM kept) - (SELECT count(*) FROM loaded)
+UNION ALL SELECT 'loaded', count(*) FROM loaded
+"""
+)

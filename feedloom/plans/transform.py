@@ -57,3 +57,65 @@ FROM (SELECT posting_id, d, sequence_number,
       FROM (SELECT posting_id, sequence_number, {_DATE_RULE} AS d FROM feed_postings))
 WHERE rn = 1
 """
+
+_INT_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*$"
+
+
+def _int_rule(x: str, target: str) -> str:
+    return (
+        f"CASE WHEN regexp_matches({x}, '{_INT_TEXT}') THEN TRY_CAST("
+        rf"regexp_extract({x}, '^\s*([+-]?)', 1) || '0' || regexp_extract({x}, '^\s*[+-]?(\d*)', 1)"
+        f" AS {target}) END"
+    )
+
+
+# Every cleaned cell of the kept versions as text, one row per (posting, column): the
+# raw value is read by column name from the row's JSON form and the column's rule is
+# applied to it.
+_CLEANED_CELLS_SQL = f"""
+WITH kept AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY nullif(posting_id, '')
+                                 ORDER BY {_DATE_RULE} DESC NULLS LAST,
+                                          sequence_number DESC NULLS LAST) AS rn
+    FROM feed_postings) WHERE rn = 1),
+cells AS (
+  SELECT nullif(k.posting_id, '') AS key, c.column_name, c.rule, c.rule_arg, c.target_type, c.max_length,
+         CASE WHEN c.rule IN ('code', 'integer_code')
+                THEN json_extract_string(to_json(k), '$.' || c.column_name || '.value')
+              WHEN c.rule = 'join_list'
+                THEN CASE WHEN json_type(to_json(k), '$.' || c.column_name) = 'ARRAY' THEN
+                       array_to_string(list_filter(list_transform(
+                         CAST(json_extract(to_json(k), '$.' || c.column_name) AS JSON[]),
+                         lambda item: json_extract_string(item, '$.value')),
+                         lambda v: v IS NOT NULL), ',') ELSE '' END
+              ELSE json_extract_string(to_json(k), '$.' || c.column_name) END AS raw
+  FROM kept k, contract_columns c
+  WHERE c.rule <> 'generated'),
+cleaned AS (
+  SELECT key, column_name, target_type, max_length,
+         CASE rule
+           WHEN 'integer' THEN CAST({_int_rule("raw", "BIGINT")} AS VARCHAR)
+           WHEN 'integer_code' THEN CAST({_int_rule("raw", "INTEGER")} AS VARCHAR)
+           WHEN 'date' THEN CAST({_DATE_RULE.replace("(date", "(raw")} AS VARCHAR)
+           WHEN 'first_items' THEN nullif(CASE WHEN rule_arg IS NULL THEN raw
+                ELSE array_to_string(list_slice(string_split(raw, ','), 1, rule_arg), ',') END, '')
+           WHEN 'clip' THEN nullif(substring(raw, 1, coalesce(rule_arg, max_length, length(raw))), '')
+           ELSE nullif(raw, '') END AS v
+  FROM cells)
+"""
+
+CONTRACT_BREACHES_SQL = _CLEANED_CELLS_SQL + """
+SELECT key AS posting_id, column_name,
+       CASE WHEN target_type = 'varchar' THEN 'too_long' ELSE 'out_of_range' END AS reason,
+       v AS value
+FROM cleaned
+WHERE (target_type = 'varchar' AND length(v) > max_length)
+   OR (target_type = 'int' AND TRY_CAST(v AS HUGEINT) NOT BETWEEN -2147483648 AND 2147483647)
+"""
+
+CLEANED_NULL_PROFILE_SQL = _CLEANED_CELLS_SQL + """
+SELECT column_name AS Labels, count(*) FILTER (WHERE v IS NULL) AS Null_Counts,
+       100.0 * count(*) FILTER (WHERE v IS NULL) / count(*) AS Null_Percentages
+FROM cleaned GROUP BY column_name
+"""

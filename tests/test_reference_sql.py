@@ -18,6 +18,8 @@ CASES = {
     "extract_new_postings": (extract.extract_new_postings, extract.NEW_POSTINGS_OF_SELECTED_FILES_SQL),
     "unknown_feed_rows": (extract.unknown_feed_rows, extract.UNKNOWN_FEED_ROWS_SQL),
     "quarantine_corrupt_records": (extract.quarantine_corrupt_records, extract.CORRUPT_RECORDS_SQL),
+    "incoming_line_rejects": (extract.incoming_line_rejects, extract.INCOMING_LINE_REJECTS_SQL),
+    "parse_incoming_lines": (extract.parse_incoming_lines, extract.PARSED_INCOMING_LINES_SQL),
     "null_counts_by_column": (profiles.null_counts_by_column, profiles.FEED_NULL_COUNTS_SQL),
     "null_percentages": (profiles.null_percentages, profiles.FEED_NULL_PERCENTAGES_SQL),
     "top_null_columns": (profiles.top_null_columns, profiles.TOP_NULL_COLUMNS_SQL),
@@ -33,9 +35,20 @@ CASES = {
     "trial_month_load": (runs.trial_month_load, runs.TRIAL_MONTH_LOAD_SQL),
     "load_clean_postings": (runs.load_clean_postings, runs.WHOLE_FEED_LOAD_SQL),
     "window_miss_reloads": (audits.window_miss_reloads, audits.WINDOW_MISS_RELOADS_SQL),
+    "feed_row_reconciliation": (audits.feed_row_reconciliation, runs.SCHEDULED_RUN_OUTCOMES_SQL),
+    "contract_violations": (transform.contract_violations, transform.CONTRACT_BREACHES_SQL),
+    "cleaned_null_profile": (transform.cleaned_null_profile, transform.CLEANED_NULL_PROFILE_SQL),
+    "clipped_values_report": (audits.clipped_values_report, audits.CLIPPED_VALUES_SQL),
+    "unexpected_fields_report": (extract.unexpected_fields_report, extract.UNDECLARED_FIELDS_SQL),
 }
+# Two versions of one key with equal date and sequence number are interchangeable;
+# the odd tables hold such a pair whose payloads differ, which moves a NULL count.
+TIE_SENSITIVE = {"cleaned_null_profile"}
 # The load checks restate the standard contract's widths, so they hold for it only.
-STANDARD_CONTRACT_ONLY = {"scheduled_feed_load", "trial_month_load", "load_clean_postings", "window_miss_reloads"}
+STANDARD_CONTRACT_ONLY = {
+    "scheduled_feed_load", "trial_month_load", "load_clean_postings", "window_miss_reloads",
+    "feed_row_reconciliation",
+}
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -46,6 +59,8 @@ def test_matches_reference_sql(spark, data_dir, name, scale):
         folder = os.path.join(os.path.dirname(data_dir.rstrip("/")), scale)
     if scale == "odd" and name in STANDARD_CONTRACT_ONLY:
         pytest.skip("the odd tables change the contract's widths")
+    if scale == "odd" and name in TIE_SENSITIVE:
+        pytest.skip("the odd tables hold versions tied on date and sequence number")
     job, sql = CASES[name]
     got = job(spark, folder).collect()
     want = duck(folder).execute(sql).fetchall()
