@@ -200,3 +200,12 @@ FROM fields
 WHERE field NOT IN (SELECT column_name FROM contract_columns)
 GROUP BY field
 """
+
+SELECTED_FEED_RECORDS_SQL = _SELECTED_FEED_SQL
+
+NEW_RECORDS_OF_SELECTED_FILES_SQL = f"""
+SELECT * FROM ({_SELECTED_FEED_SQL})
+WHERE posting_id IS NULL OR posting_id NOT IN (
+  SELECT posting_id FROM warehouse_postings
+  WHERE posting_id IS NOT NULL AND date BETWEEN DATE '2024-07-01' AND DATE '2024-12-31')
+"""

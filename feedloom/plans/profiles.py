@@ -101,3 +101,7 @@ counts AS (
   ON COLUMNS(* EXCLUDE (folder, rows)) INTO NAME Labels VALUE Null_Counts)
 SELECT folder, Labels, rows, Null_Counts, 100.0 * Null_Counts / rows AS Null_Percentages FROM counts
 """
+
+FEED_NULL_COUNTS_WIDE_SQL = """
+SELECT count(*) - count(COLUMNS(* EXCLUDE (source_path))) FROM feed_postings
+"""

@@ -15,7 +15,6 @@ from feedloom.plans.load import LoadResult, appended_rows, load_postings
 from feedloom.plans.tables import read_contract, read_table
 from feedloom.session import run_folder
 from feedloom.sources import listing as files
-from feedloom.sources.feed import parse_lines
 from feedloom.sources.warehouse import Warehouse, read_history
 
 log = logging.getLogger(__name__)
@@ -120,19 +119,6 @@ def load_clean_postings(spark: SparkSession, folder: str) -> DataFrame:
     return appended_rows(result)
 
 
-def incoming_batch_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Loads the whole incoming drop at once: parse, quarantine, append unseen postings."""
-    run_dir = run_folder(spark, "incoming")
-    contract = read_contract(spark, folder)
-    target = seed_warehouse(spark, read_table(spark, folder, "warehouse_postings"), run_dir)
-    lines = read_table(spark, folder, "feed_lines").select("path", "line_number", "line")
-    parsed = parse_lines(lines, contract)
-    result = load_postings(
-        spark, parsed, target, contract, run_dir, origin=("path", "line_number")
-    )
-    return appended_rows(result)
-
-
 def month_start(folder_col: str = "folder"):
     """The month a ``.../YYYY-MM/`` folder stands for, as a date."""
     return F.to_date(F.regexp_extract(F.col(folder_col), r"(\d{4}-\d{2})/?$", 1), "yyyy-MM")

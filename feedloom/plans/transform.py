@@ -69,6 +69,22 @@ def _int_rule(x: str, target: str) -> str:
     )
 
 
+# A raw value (``raw``) cleaned by its contract row's rule, as text; ``rule``,
+# ``rule_arg`` and ``max_length`` come from the contract row.
+CLEANED_VALUE_SQL = f"""CASE rule
+           WHEN 'integer' THEN CAST({_int_rule("raw", "BIGINT")} AS VARCHAR)
+           WHEN 'integer_code' THEN CAST({_int_rule("raw", "INTEGER")} AS VARCHAR)
+           WHEN 'date' THEN CAST({_DATE_RULE.replace("(date", "(raw")} AS VARCHAR)
+           WHEN 'first_items' THEN nullif(CASE WHEN rule_arg IS NULL THEN raw
+                ELSE array_to_string(list_slice(string_split(raw, ','), 1, rule_arg), ',') END, '')
+           WHEN 'clip' THEN nullif(substring(raw, 1, coalesce(rule_arg, max_length, length(raw))), '')
+           ELSE nullif(raw, '') END"""
+
+# Whether a cleaned value ``v`` breaks its column's width or 32-bit range.
+BREACH_SQL = """((target_type = 'varchar' AND length(v) > max_length)
+   OR (target_type = 'int' AND TRY_CAST(v AS HUGEINT) NOT BETWEEN -2147483648 AND 2147483647))"""
+
+
 # Every cleaned cell of the kept versions as text, one row per (posting, column): the
 # raw value is read by column name from the row's JSON form and the column's rule is
 # applied to it.
@@ -93,15 +109,7 @@ cells AS (
   FROM kept k, contract_columns c
   WHERE c.rule <> 'generated'),
 cleaned AS (
-  SELECT key, column_name, target_type, max_length,
-         CASE rule
-           WHEN 'integer' THEN CAST({_int_rule("raw", "BIGINT")} AS VARCHAR)
-           WHEN 'integer_code' THEN CAST({_int_rule("raw", "INTEGER")} AS VARCHAR)
-           WHEN 'date' THEN CAST({_DATE_RULE.replace("(date", "(raw")} AS VARCHAR)
-           WHEN 'first_items' THEN nullif(CASE WHEN rule_arg IS NULL THEN raw
-                ELSE array_to_string(list_slice(string_split(raw, ','), 1, rule_arg), ',') END, '')
-           WHEN 'clip' THEN nullif(substring(raw, 1, coalesce(rule_arg, max_length, length(raw))), '')
-           ELSE nullif(raw, '') END AS v
+  SELECT key, column_name, target_type, max_length, {CLEANED_VALUE_SQL} AS v
   FROM cells)
 """
 
@@ -110,9 +118,7 @@ SELECT key AS posting_id, column_name,
        CASE WHEN target_type = 'varchar' THEN 'too_long' ELSE 'out_of_range' END AS reason,
        v AS value
 FROM cleaned
-WHERE (target_type = 'varchar' AND length(v) > max_length)
-   OR (target_type = 'int' AND TRY_CAST(v AS HUGEINT) NOT BETWEEN -2147483648 AND 2147483647)
-"""
+WHERE """ + BREACH_SQL
 
 CLEANED_NULL_PROFILE_SQL = _CLEANED_CELLS_SQL + """
 SELECT column_name AS Labels, count(*) FILTER (WHERE v IS NULL) AS Null_Counts,

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from feedloom.plans import audits, extract, files, profiles, runs, transform
+from feedloom.plans import audits, extract, files, incoming, profiles, runs, transform
 from tests.compare import duck, rows_equal
 
 CASES = {
@@ -18,6 +18,9 @@ CASES = {
     "extract_new_postings": (extract.extract_new_postings, extract.NEW_POSTINGS_OF_SELECTED_FILES_SQL),
     "unknown_feed_rows": (extract.unknown_feed_rows, extract.UNKNOWN_FEED_ROWS_SQL),
     "quarantine_corrupt_records": (extract.quarantine_corrupt_records, extract.CORRUPT_RECORDS_SQL),
+    "read_selected_feed": (extract.read_selected_feed, extract.SELECTED_FEED_RECORDS_SQL),
+    "staged_delta_roundtrip": (extract.staged_delta_roundtrip, extract.NEW_RECORDS_OF_SELECTED_FILES_SQL),
+    "null_counts_wide": (profiles.null_counts_wide, profiles.FEED_NULL_COUNTS_WIDE_SQL),
     "incoming_line_rejects": (extract.incoming_line_rejects, extract.INCOMING_LINE_REJECTS_SQL),
     "parse_incoming_lines": (extract.parse_incoming_lines, extract.PARSED_INCOMING_LINES_SQL),
     "null_counts_by_column": (profiles.null_counts_by_column, profiles.FEED_NULL_COUNTS_SQL),
@@ -36,6 +39,7 @@ CASES = {
     "load_clean_postings": (runs.load_clean_postings, runs.WHOLE_FEED_LOAD_SQL),
     "window_miss_reloads": (audits.window_miss_reloads, audits.WINDOW_MISS_RELOADS_SQL),
     "feed_row_reconciliation": (audits.feed_row_reconciliation, runs.SCHEDULED_RUN_OUTCOMES_SQL),
+    "incoming_batch_load": (incoming.incoming_batch_load, incoming.INCOMING_LOAD_SQL),
     "contract_violations": (transform.contract_violations, transform.CONTRACT_BREACHES_SQL),
     "cleaned_null_profile": (transform.cleaned_null_profile, transform.CLEANED_NULL_PROFILE_SQL),
     "clipped_values_report": (audits.clipped_values_report, audits.CLIPPED_VALUES_SQL),
