@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedloom.contract import CORRUPT_COLUMN, DATE_COLUMN, ID_COLUMN, KEY_COLUMN, SEQUENCE_COLUMN, Contract
 from feedloom.functions import to_calendar_date
+from feedloom.functions.columns import quote
 from feedloom.operators.rules import raw_sql, rule_sql
 from feedloom.sources.listing import folder_of
 
@@ -32,31 +33,38 @@ def posting_versions(feed: DataFrame) -> DataFrame:
     )
 
 
+def row_digests(columns: list[str]) -> tuple[str, str]:
+    """Two independent 64-bit digests of a row's values, NULLs and positions included.
+
+    Spark's hash functions skip NULL arguments, so every column also contributes its
+    NULL flag; the second digest starts from a constant and takes the columns in reverse order.
+    """
+    parts = [f"{quote(c)}, {quote(c)} IS NULL" for c in columns]
+    forward = f"xxhash64({', '.join(parts)})"
+    backward = f"xxhash64(1540483477, {', '.join(reversed(parts))})"
+    return forward, backward
+
+
 def warehouse_duplicate_keys(warehouse: DataFrame) -> DataFrame:
     """Keys loaded more than once, with their id range and whether the copies differ.
 
-    Copies differ when the least and greatest payload, compared field by field with
-    NULLs equal, are not the same.
+    Copies differ when their payloads (every column but ``id``, NULLs equal) do. Each
+    row is reduced to two 64-bit digests before the shuffle, so only the key, the id
+    and the digests move, and partial aggregation runs before the exchange. Two
+    differing rows pass for equal only if both digests collide (about 2^-128).
     """
-    payload = F.struct(*[F.col(f"`{c}`") for c in warehouse.columns if c != ID_COLUMN])
+    forward, backward = row_digests([c for c in warehouse.columns if c != ID_COLUMN])
     return (
         warehouse.where(F.col(KEY_COLUMN).isNotNull())
+        .select(KEY_COLUMN, ID_COLUMN, F.expr(forward).alias("_h1"), F.expr(backward).alias("_h2"))
         .groupBy(KEY_COLUMN)
         .agg(
             F.count("*").alias("copies"),
             F.min(ID_COLUMN).alias("first_id"),
             F.max(ID_COLUMN).alias("last_id"),
-            F.min(payload).alias("_lo"),
-            F.max(payload).alias("_hi"),
+            ((F.min("_h1") != F.max("_h1")) | (F.min("_h2") != F.max("_h2"))).alias("differing"),
         )
         .where(F.col("copies") > 1)
-        .select(
-            KEY_COLUMN,
-            "copies",
-            "first_id",
-            "last_id",
-            (~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("differing"),
-        )
     )
 
 

@@ -21,22 +21,39 @@ _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COL
 BLANK_LINE = r"^\s*$"
 
 
+def read_feed_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The lines of JSON-lines files as ``(source_path, line)``, blank lines dropped."""
+    lines = spark.read.text(list(paths)).select(
+        F.col("_metadata.file_path").alias("source_path"), F.col("value").alias("line")
+    )
+    return lines.where(~F.col("line").rlike(BLANK_LINE))
+
+
 def read_feed_files(
-    spark: SparkSession, paths: Sequence[str], schema: T.StructType
+    spark: SparkSession,
+    paths: Sequence[str],
+    schema: T.StructType,
+    spread: int | None = None,
 ) -> DataFrame:
     """Reads JSON-lines files (gzip is decoded by the executors) with a declared schema.
 
     Adds ``source_path``, the file each record came from. Records that do not fit the
-    schema keep their text in ``_corrupt_record``; the parsed rows are returned as
-    read, so callers may filter on the corrupt column freely.
+    schema keep their text in ``_corrupt_record``. The files are read as text and each
+    line is parsed against the whole schema: the JSON file reader parses only the
+    fields a query selects, so a narrow query would let a record with a bad value in an
+    unselected field pass as readable. ``spread`` redistributes the lines over that
+    many tasks before parsing, for runs that select a few large files (a gzip file is
+    decoded by one task).
     """
     if CORRUPT_COLUMN not in schema.fieldNames():
         schema = T.StructType(schema.fields + [T.StructField(CORRUPT_COLUMN, T.StringType())])
     if not paths:
         empty = T.StructType([T.StructField("source_path", T.StringType())] + schema.fields)
         return spark.createDataFrame([], empty)
-    df = spark.read.schema(schema).options(**_PARSE_OPTIONS).json(list(paths))
-    return df.select(F.col("_metadata.file_path").alias("source_path"), *[F.col(f"`{c}`") for c in schema.fieldNames()])
+    lines = read_feed_lines(spark, paths)
+    if spread:
+        lines = lines.repartition(spread)
+    return parse_lines_as(lines, schema)
 
 
 def read_jsonl(
@@ -55,14 +72,13 @@ def read_jsonl(
     return reader.json(list(paths))
 
 
-def parse_lines(lines: DataFrame, contract: Contract, line_col: str = "line") -> DataFrame:
-    """Parses raw JSON lines against the contract's raw schema.
+def parse_lines_as(lines: DataFrame, schema: T.StructType, line_col: str = "line") -> DataFrame:
+    """Parses JSON lines with ``schema``, which must hold ``_corrupt_record``.
 
-    Blank lines are dropped. Every other line yields one row with the raw fields and
-    ``_corrupt_record``: the line itself when it is not one JSON object or holds a
+    Blank lines are dropped. Every other line yields one row with the schema's fields:
+    ``_corrupt_record`` is the line itself when it is not one JSON object or holds a
     value of the wrong shape, else NULL. The other input columns are kept in front.
     """
-    schema = contract.raw_schema(with_corrupt=True)
     keep = [c for c in lines.columns if c != line_col]
     parsed = lines.where(~F.col(line_col).rlike(BLANK_LINE)).select(
         *keep, F.from_json(F.col(line_col), schema, _PARSE_OPTIONS).alias("_rec")
@@ -70,6 +86,11 @@ def parse_lines(lines: DataFrame, contract: Contract, line_col: str = "line") ->
     return parsed.select(*keep, "_rec.*")
 
 
+def parse_lines(lines: DataFrame, contract: Contract, line_col: str = "line") -> DataFrame:
+    """Parses raw JSON lines against the contract's raw schema (see :func:`parse_lines_as`)."""
+    return parse_lines_as(lines, contract.raw_schema(with_corrupt=True), line_col)
+
+
 def line_reject_reasons(lines: DataFrame, contract: Contract, line_col: str = "line") -> DataFrame:
     """Non-blank lines that cannot be loaded, with ``reason``.
 
@@ -121,11 +142,16 @@ def infer_line_schema(lines: DataFrame, line_col: str = "line") -> DataFrame:
     )
 
 
-def read_listed_files(spark: SparkSession, selected: DataFrame, schema: T.StructType) -> DataFrame:
+def read_listed_files(
+    spark: SparkSession,
+    selected: DataFrame,
+    schema: T.StructType,
+    spread: int | None = None,
+) -> DataFrame:
     """Reads the files of a selection (a DataFrame with ``path``) with a declared schema.
 
     The selection is bounded by the run's folder and file limits, so only its path
     list is brought to the driver to hand to the file reader.
     """
     paths = [r["path"] for r in selected.select("path").collect()]
-    return read_feed_files(spark, paths, schema)
+    return read_feed_files(spark, paths, schema, spread)

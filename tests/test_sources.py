@@ -63,3 +63,16 @@ def test_inferred_read_merges_schemas(spark, scratch):
     make_tree(scratch)
     df = read_jsonl(spark, [os.path.join(scratch, m) for m in MONTHS[-2:]])
     assert {"posting_id", "sequence_number", "date", "_corrupt_record"} <= set(df.columns)
+
+
+def test_narrow_reads_still_flag_bad_records(spark, scratch):
+    make_tree(scratch)
+    selected = listing.select_feed_files(listing.list_objects(spark, scratch), 6, None)
+    cols = ["source_path", "posting_id", "_corrupt_record"]
+    whole = read_listed_files(spark, selected, NINE.raw_schema())
+    narrow = whole.select(cols).where("_corrupt_record IS NOT NULL")
+    assert sorted(r.posting_id or "" for r in narrow.collect()) == ["", "shape"]
+    spread = read_listed_files(spark, selected, NINE.raw_schema(), spread=5)
+    assert sorted(map(tuple, whole.select(cols).collect()), key=str) == sorted(
+        map(tuple, spread.select(cols).collect()), key=str
+    )
