@@ -20,18 +20,31 @@ def filter_date_window(df: DataFrame, col: str, start, end) -> DataFrame:
 
 
 def new_records(
-    feed: DataFrame, known: DataFrame, key: str = KEY_COLUMN
+    feed: DataFrame,
+    known: DataFrame,
+    key: str = KEY_COLUMN,
+    broadcast_feed_keys: bool = False,
 ) -> DataFrame:
     """Feed rows whose key is not among ``known``'s keys (exact match).
 
     Rows with a NULL key always survive, even when ``known`` holds NULL keys, and
     duplicates survive as well. NULL-key rows bypass the shuffle of the anti join, so a
     large NULL group cannot pile up in one task.
+
+    A left anti join can only broadcast its right side, which here is the large one.
+    With ``broadcast_feed_keys`` (for a feed whose size the caller has checked) the
+    feed's distinct keys are broadcast instead: the known keys stream past them
+    without a shuffle, and only the few that are present meet the feed in the anti
+    join.
     """
     keys = known.select(F.col(key).alias(key)).where(F.col(key).isNotNull())
-    with_key = feed.where(F.col(key).isNotNull()).join(keys, key, "left_anti")
+    with_key = feed.where(F.col(key).isNotNull())
+    if broadcast_feed_keys:
+        feed_keys = F.broadcast(with_key.select(key).distinct())
+        keys = keys.join(feed_keys, key, "left_semi")
+    kept = with_key.join(keys, key, "left_anti")
     without_key = feed.where(F.col(key).isNull())
-    return with_key.unionByName(without_key).select(*feed.columns)
+    return kept.unionByName(without_key).select(*feed.columns)
 
 
 def latest_first(date: Column, sequence: Column) -> list[Column]:

@@ -73,12 +73,16 @@ def load_postings(
     run_dir: str,
     known: DataFrame | None = None,
     origin: tuple[str, ...] = ("source_path",),
+    broadcast_limit: int = 2_000_000,
 ) -> LoadResult:
     """Appends the feed's new, valid postings to ``target``.
 
     ``feed`` holds raw records in the contract's raw schema plus ``_corrupt_record`` and
     the ``origin`` columns that locate each record. ``known`` holds the keys to skip
-    (``posting_id``); by default every key of the target. Writes
+    (``posting_id``); by default every key of the target. When the quarantine pass
+    counts at most ``broadcast_limit`` readable records, their keys are broadcast to
+    the known keys (see :func:`new_records`) instead of shuffling every known key.
+    Writes
     ``run_dir/quarantine``, ``run_dir/checked``, ``run_dir/numbered`` and, when
     a posting breaks the contract, ``run_dir/rejected``.
     """
@@ -102,7 +106,10 @@ def load_postings(
 
     valid = feed.where(F.col(CORRUPT_COLUMN).isNull() & usable_key())
     delta_obs, checked_obs = Observation("delta"), Observation("checked")
-    delta = new_records(valid, known).observe(delta_obs, F.count(F.lit(1)).alias("delta"))
+    small = counts["valid"] <= broadcast_limit
+    delta = new_records(valid, known, broadcast_feed_keys=small).observe(
+        delta_obs, F.count(F.lit(1)).alias("delta")
+    )
     checked = tag_violations(apply_column_rules(dedup_latest(delta), contract), contract).observe(
         checked_obs,
         F.count(F.lit(1)).alias("deduplicated"),
