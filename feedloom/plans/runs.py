@@ -15,7 +15,8 @@ from feedloom.plans.load import LoadResult, appended_rows, load_postings
 from feedloom.plans.tables import read_contract, read_table
 from feedloom.session import run_folder
 from feedloom.sources import listing as files
-from feedloom.sources.warehouse import Warehouse, read_history
+from feedloom.sources.feed import read_listed_files
+from feedloom.sources.warehouse import Warehouse, ensure_table, read_history
 
 log = logging.getLogger(__name__)
 
@@ -43,7 +44,7 @@ def seed_warehouse(spark: SparkSession, snapshot: DataFrame, run_dir: str) -> Wa
 def scheduled_load(
     spark: SparkSession,
     listing: DataFrame,
-    feed_table: DataFrame,
+    feed_table: DataFrame | None,
     target: Warehouse,
     contract: Contract,
     run_dir: str,
@@ -52,15 +53,24 @@ def scheduled_load(
     files_per_folder: int | None = 2,
     lookback_days: int | None = 180,
     ledger_path: str | None = None,
+    spread: int | None = None,
 ) -> LoadResult:
     """One scheduled run: select files, drop known keys, clean, check and append.
 
-    ``lookback_days=None`` compares against every warehouse key. After a successful
-    append the selected paths are added to the ledger at ``ledger_path``.
+    With ``feed_table=None`` the selected files are read from storage (gzipped JSON
+    lines, parsed against the contract's raw schema, ``spread`` as in
+    :func:`read_feed_files`); otherwise ``feed_table`` holds records already read, with
+    their ``source_path``. ``lookback_days=None`` compares against every warehouse key.
+    After a successful append the selected paths are added to the ledger at
+    ``ledger_path``.
     """
     selected = files.select_feed_files(listing, months, files_per_folder)
     bounded = months is not None and files_per_folder is not None
-    feed = feed_of_selection(feed_table, selected, bounded)
+    if feed_table is None:
+        feed = read_listed_files(spark, selected, contract.raw_schema(), spread)
+    else:
+        feed = feed_of_selection(feed_table, selected, bounded)
+    ensure_table(spark, target, contract)
     window = None if lookback_days is None else lookback_window(as_of, lookback_days)
     known = read_history(spark, target, window, columns=(KEY_COLUMN,))
     result = load_postings(spark, feed, target, contract, f"{run_dir}/load", known=known)

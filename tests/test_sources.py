@@ -3,7 +3,6 @@
 import gzip
 import os
 
-from pyspark.sql import functions as F
 
 from feedloom.sources import listing
 from feedloom.sources.feed import read_feed_files, read_jsonl, read_listed_files
@@ -76,3 +75,22 @@ def test_narrow_reads_still_flag_bad_records(spark, scratch):
     assert sorted(map(tuple, whole.select(cols).collect()), key=str) == sorted(
         map(tuple, spread.select(cols).collect()), key=str
     )
+
+
+def test_scheduled_run_reads_selected_files_from_storage(spark, scratch):
+    import datetime as dt
+
+    from feedloom.plans.runs import scheduled_load
+    from feedloom.sources.warehouse import Warehouse
+
+    make_tree(scratch)
+    target = Warehouse(path=f"{scratch}/wh")
+    objects = listing.list_objects(spark, scratch)
+    result = scheduled_load(
+        spark, objects, None, target, NINE, f"{scratch}/run", as_of=dt.date(2023, 9, 15), spread=3
+    )
+    keys = sorted(r.posting_id for r in result.appended.collect())
+    assert keys == sorted(f"{m}-{i}" for m in MONTHS[2:] for i in (0, 1))
+    assert result.counts["corrupt"] == 2
+    quarantined = spark.read.parquet(f"{scratch}/run/load/quarantine").collect()
+    assert all(r.source_path.endswith("2023-08/part-0.jsonl.gz") for r in quarantined)
