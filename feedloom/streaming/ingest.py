@@ -37,6 +37,18 @@ def line_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -
     )
 
 
+def raw_line_stream(spark: SparkSession, drop: str, files_per_trigger: int = 1) -> DataFrame:
+    """A folder of delivered JSON-lines files (gzipped or not) as a stream of lines.
+
+    Each line carries its file as ``path``; the text source gives no line numbers.
+    """
+    return (
+        spark.readStream.option("maxFilesPerTrigger", files_per_trigger)
+        .text(drop)
+        .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))
+    )
+
+
 def stream_feed_ingest(
     spark: SparkSession,
     landing: str,
@@ -47,27 +59,32 @@ def stream_feed_ingest(
     files_per_trigger: int = 1,
     available_now: bool = True,
     processing_time: str | None = None,
+    raw_files: bool = False,
 ) -> StreamingQuery:
     """Starts the ingest; each micro-batch parses, quarantines, checks and appends.
 
     With ``available_now`` the query processes every file present and stops; with
     ``processing_time`` (for example ``"3 hours"``) it keeps running on that interval.
     Each micro-batch writes its quarantine, checked stage and rejects below
-    ``work_dir/<batch id>``.
+    ``work_dir/<batch id>``. With ``raw_files`` the landing folder holds the delivered
+    JSON-lines files themselves and quarantined lines are located by file only.
     """
     ensure_table(spark, target, contract)
+    origin = ("path",) if raw_files else ("path", "line_number")
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        lines = batch.select("path", "line_number", "line")
-        parsed = parse_lines(lines, contract)
+        parsed = parse_lines(batch.select(*origin, "line"), contract)
         load_postings(
-            batch.sparkSession, parsed, target, contract, f"{work_dir}/{batch_id}",
-            origin=("path", "line_number"),
+            batch.sparkSession, parsed, target, contract, f"{work_dir}/{batch_id}", origin=origin
         )
 
+    source = (
+        raw_line_stream(spark, landing, files_per_trigger)
+        if raw_files
+        else line_stream(spark, landing, files_per_trigger)
+    )
     writer = (
-        line_stream(spark, landing, files_per_trigger)
-        .writeStream.foreachBatch(load_batch)
+        source.writeStream.foreachBatch(load_batch)
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(

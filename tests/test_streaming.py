@@ -58,3 +58,22 @@ def test_running_null_profile_survives_restart(spark, scratch):
     assert profile["posting_id"] == (0, 0.0)
     assert profile["salary"] == (3, 50.0)
     assert profile["region"] == (6, 100.0)
+
+
+def test_raw_file_drop(spark, scratch):
+    import gzip
+    import os
+
+    drop = f"{scratch}/drop"
+    os.makedirs(drop)
+    target = Warehouse(path=f"{scratch}/wh")
+    args = (drop, target, NINE, f"{scratch}/ckpt", f"{scratch}/batches")
+    with gzip.open(f"{drop}/a.jsonl.gz", "wt") as f:
+        f.write("\n".join(FILE_A) + "\n")
+    stream_feed_ingest(spark, *args, raw_files=True).awaitTermination()
+    with gzip.open(f"{drop}/b.jsonl.gz", "wt") as f:
+        f.write("\n".join(FILE_B) + "\n")
+    stream_feed_ingest(spark, *args, raw_files=True).awaitTermination()
+    assert sorted(r.posting_id for r in target.read(spark).collect()) == ["k1", "k2", "k4"]
+    quarantined = spark.read.parquet(f"{scratch}/batches/*/quarantine").collect()
+    assert len(quarantined) == 1 and quarantined[0].path.endswith("a.jsonl.gz")
