@@ -26,11 +26,14 @@ RUN_DATE = dt.date(2025, 1, 15)
 def feed_of_selection(feed_table: DataFrame, selected: DataFrame, bounded: bool = True) -> DataFrame:
     """Records of the selected files from a table of already-read records.
 
-    The selection is bounded by the folder and file limits, so it is broadcast.
+    A bounded selection (at most folders x files paths) is brought to the driver once
+    and applied as a literal ``IN`` filter, which reaches the scan and is not
+    recomputed in every branch that reads the feed. An unbounded one stays a join.
     """
-    paths = selected.select(F.col("path").alias("source_path"))
     if bounded:
-        paths = F.broadcast(paths)
+        paths = sorted(r["path"] for r in selected.select("path").collect())
+        return feed_table.where(F.col("source_path").isin(paths) if paths else F.lit(False))
+    paths = selected.select(F.col("path").alias("source_path"))
     return feed_table.join(paths, "source_path", "left_semi")
 
 
