@@ -24,6 +24,7 @@ def new_records(
     known: DataFrame,
     key: str = KEY_COLUMN,
     broadcast_feed_keys: bool = False,
+    null_keys: bool = True,
 ) -> DataFrame:
     """Feed rows whose key is not among ``known``'s keys (exact match).
 
@@ -35,7 +36,8 @@ def new_records(
     With ``broadcast_feed_keys`` (for a feed whose size the caller has checked) the
     feed's distinct keys are broadcast instead: the known keys stream past them
     without a shuffle, and only the few that are present meet the feed in the anti
-    join.
+    join. ``null_keys=False`` tells that the feed holds no NULL key, which saves the
+    scan that carries them past the join.
     """
     keys = known.select(F.col(key).alias(key)).where(F.col(key).isNotNull())
     with_key = feed.where(F.col(key).isNotNull())
@@ -43,6 +45,8 @@ def new_records(
         feed_keys = F.broadcast(with_key.select(key).distinct())
         keys = keys.join(feed_keys, key, "left_semi")
     kept = with_key.join(keys, key, "left_anti")
+    if not null_keys:
+        return kept.select(*feed.columns)
     without_key = feed.where(F.col(key).isNull())
     return kept.unionByName(without_key).select(*feed.columns)
 

@@ -107,7 +107,7 @@ def load_postings(
     valid = feed.where(F.col(CORRUPT_COLUMN).isNull() & usable_key())
     delta_obs, checked_obs = Observation("delta"), Observation("checked")
     small = counts["valid"] <= broadcast_limit
-    delta = new_records(valid, known, broadcast_feed_keys=small).observe(
+    delta = new_records(valid, known, broadcast_feed_keys=small, null_keys=False).observe(
         delta_obs, F.count(F.lit(1)).alias("delta")
     )
     checked = tag_violations(apply_column_rules(dedup_latest(delta), contract), contract).observe(
