@@ -83,3 +83,12 @@ def preview(df: DataFrame, n: int = 20, order_by: Sequence[str] | None = None) -
     if order_by:
         df = df.orderBy(*order_by)
     return df.limit(n)
+
+
+def stage_counts(stages: dict[str, DataFrame]) -> DataFrame:
+    """``stage, rows``: the row count of each named DataFrame, as one small table."""
+    parts = [df.agg(F.lit(name).alias("stage"), F.count(F.lit(1)).alias("rows")) for name, df in stages.items()]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

@@ -9,6 +9,7 @@ from feedloom.contract import KEY_COLUMN
 from feedloom.functions import lookback_window
 from feedloom.operators import audit
 from feedloom.operators.changes import new_records
+from feedloom.operators.profile import stage_counts
 from feedloom.plans.runs import RUN_DATE, SCHEDULED_LOAD_SQL, feed_of_selection, scheduled_load, seed_warehouse
 from feedloom.plans.tables import read_contract, read_table
 from feedloom.session import run_folder
@@ -62,11 +63,9 @@ def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     distinct_keys = F.count_distinct(KEY_COLUMN) + F.coalesce(
         F.max(F.col(KEY_COLUMN).isNull().cast("int")), F.lit(0)
     )
-    return (
-        feed.agg(F.lit("feed").alias("stage"), F.count("*").alias("rows"))
-        .unionByName(history.agg(F.lit("history").alias("stage"), F.count("*").alias("rows")))
-        .unionByName(delta.agg(F.lit("delta").alias("stage"), F.count("*").alias("rows")))
-        .unionByName(delta.agg(F.lit("deduplicated").alias("stage"), distinct_keys.alias("rows")))
+    counts = stage_counts({"feed": feed, "history": history, "delta": delta})
+    return counts.unionByName(
+        delta.agg(F.lit("deduplicated").alias("stage"), distinct_keys.alias("rows"))
     )
 
 

@@ -11,6 +11,7 @@ from feedloom.contract import CORRUPT_COLUMN, DATE_COLUMN, KEY_COLUMN, SEQUENCE_
 from feedloom.functions import lookback_window
 from feedloom.operators.audit import unexpected_fields
 from feedloom.operators.changes import extract_changes, new_records
+from feedloom.operators.profile import preview
 from feedloom.plans.runs import RUN_DATE, feed_of_selection
 from feedloom.plans.tables import read_contract, read_table
 from feedloom.session import run_folder
@@ -36,7 +37,7 @@ def prototype_feed_sample(spark: SparkSession, folder: str) -> DataFrame:
     listing = read_table(spark, folder, "feed_files")
     selected = files.select_feed_files(listing, 6, None)
     feed = feed_of_selection(read_table(spark, folder, "feed_postings"), selected, bounded=False)
-    return feed.limit(20)
+    return preview(feed, 20)
 
 
 def history_in_window(spark: SparkSession, folder: str, as_of: dt.date = RUN_DATE, days: int = 180) -> DataFrame:

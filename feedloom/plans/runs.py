@@ -16,7 +16,7 @@ from feedloom.plans.tables import read_contract, read_table
 from feedloom.session import run_folder
 from feedloom.sources import listing as files
 from feedloom.sources.feed import read_listed_files
-from feedloom.sources.warehouse import Warehouse, ensure_table, read_history
+from feedloom.sources.warehouse import Warehouse, ensure_table, read_history, skip_if_empty
 
 log = logging.getLogger(__name__)
 
@@ -79,7 +79,7 @@ def scheduled_load(
     result = load_postings(spark, feed, target, contract, f"{run_dir}/load", known=known)
     if ledger_path is not None:
         fetched = selected.select("path", F.lit(dt.datetime.now()).alias("fetched_at"))
-        fetched.write.mode("append").parquet(ledger_path)
+        skip_if_empty(fetched, lambda df: df.write.mode("append").parquet(ledger_path))
     log.info("run %s stage counts: %s", as_of, result.counts)
     return result
 

@@ -152,6 +152,18 @@ def max_id(spark: SparkSession, target: Warehouse) -> int:
     return int(value or 0)
 
 
+def skip_if_empty(df: DataFrame, action) -> bool:
+    """Runs ``action(df)`` unless ``df`` has no rows; returns whether it ran.
+
+    Meant for writes to external systems, where an empty write still opens
+    connections or creates files.
+    """
+    if df.isEmpty():
+        return False
+    action(df)
+    return True
+
+
 def write_stage(df: DataFrame, path: str) -> None:
     """Replaces a staged dataset; an empty input still writes its schema."""
     df.write.mode("overwrite").parquet(path)

@@ -16,3 +16,15 @@ def test_duplicate_copies_compare_nulls_by_position(spark):
     df = spark.createDataFrame(rows, "id long, posting_id string, c1 string, c2 string")
     got = {r.posting_id: tuple(r)[1:] for r in warehouse_duplicate_keys(df).collect()}
     assert got == {"k1": (2, 1, 2, True), "k2": (2, 3, 4, False)}
+
+
+def test_stage_counts_and_skip_if_empty(spark):
+    from feedloom.operators.profile import stage_counts
+    from feedloom.sources.warehouse import skip_if_empty
+
+    a = spark.range(5)
+    got = {r.stage: r.rows for r in stage_counts({"all": a, "even": a.where("id % 2 = 0"), "none": a.where("false")}).collect()}
+    assert got == {"all": 5, "even": 3, "none": 0}
+    seen = []
+    assert not skip_if_empty(a.where("false"), seen.append)
+    assert skip_if_empty(a, seen.append) and len(seen) == 1
