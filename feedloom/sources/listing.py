@@ -42,16 +42,14 @@ def folder_of(path: str = "source_path", keep_slash: bool = True) -> "F.Column":
     return F.regexp_extract(F.col(path), pattern, 1)
 
 
-def recent_partitions(listing: DataFrame, months: int | None = 6) -> DataFrame:
+def recent_partitions(listing: DataFrame, months: int = 6) -> DataFrame:
     """The ``months`` greatest folder names as ``(folder, folder_rank)``; rank 1 is the newest.
 
-    Folder names are compared as text, so their date meaning is never parsed. With
-    ``months=None`` every folder is kept.
+    Folder names are compared as text, so their date meaning is never parsed. All
+    folders are kept when there are fewer. The ranking runs over at most ``months``
+    rows: each task keeps its own top ``months`` before they are merged.
     """
-    folders = listing.select("folder").distinct()
-    if months is not None:
-        # Top-k per partition then a merge: never a global sort of the listing.
-        folders = folders.orderBy(F.desc("folder")).limit(months)
+    folders = listing.select("folder").distinct().orderBy(F.desc("folder")).limit(months)
     rank = F.row_number().over(Window.orderBy(F.desc("folder")))
     return folders.select("folder", rank.cast("int").alias("folder_rank"))
 
@@ -78,15 +76,20 @@ def select_feed_files(
     files_per_folder: int | None = 2,
     suffix: str = FEED_SUFFIX,
 ) -> DataFrame:
-    """The run's file list: the first files of each of the most recent folders."""
-    folders = recent_partitions(listing, months).select("folder")
-    if months is not None:
-        folders = F.broadcast(folders)  # at most ``months`` rows
-    return (
-        partition_files(listing, suffix, files_per_folder)
-        .join(folders, "folder", "left_semi")
-        .select("folder", "path", "length")
-    )
+    """The run's file list: the first files of each of the most recent folders.
+
+    ``None`` for either limit keeps every folder or every file. Without a limit no
+    ranking is needed, so none is computed.
+    """
+    if files_per_folder is None:
+        files = listing.where(F.col("path").endswith(suffix)).select("folder", "path", "length")
+    else:
+        files = partition_files(listing, suffix, files_per_folder).select("folder", "path", "length")
+    if months is None:
+        return files
+    # At most ``months`` folders: a bounded broadcast.
+    folders = F.broadcast(recent_partitions(listing, months).select("folder"))
+    return files.join(folders, "folder", "left_semi").select("folder", "path", "length")
 
 
 def unseen_files(selected: DataFrame, ledger: DataFrame) -> DataFrame:
