@@ -94,3 +94,25 @@ def test_scheduled_run_reads_selected_files_from_storage(spark, scratch):
     assert result.counts["corrupt"] == 2
     quarantined = spark.read.parquet(f"{scratch}/run/load/quarantine").collect()
     assert all(r.source_path.endswith("2023-08/part-0.jsonl.gz") for r in quarantined)
+
+
+def test_command_line_load(spark, scratch):
+    from feedloom.cli import main
+
+    import tempfile
+
+    make_tree(scratch)
+    outside = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    contract_path = f"{outside}/contract"
+    rows = [(c.name, c.position, c.raw_type, c.rule, c.rule_arg, c.target_type, c.max_length, c.nullable) for c in NINE.columns]
+    spark.createDataFrame(
+        rows,
+        "column_name string, position int, raw_type string, rule string, rule_arg int, "
+        "target_type string, max_length int, nullable boolean",
+    ).write.parquet(contract_path)
+    args = ["load", "--feed-root", scratch, "--contract", contract_path, "--warehouse", f"{outside}/wh",
+            "--as-of", "2023-09-15", "--files", "all", "--ledger", f"{outside}/ledger"]
+    counts = main(args, spark)
+    assert counts["loaded"] == 18 and counts["corrupt"] == 2
+    assert spark.read.parquet(f"{outside}/ledger").count() == 18
+    assert main(args, spark)["loaded"] == 0
