@@ -172,7 +172,7 @@ shaped AS (
   FROM lines l, contract_columns c
   WHERE c.raw_type IS NOT NULL AND json_valid(l.line) AND json_type(l.line) = 'OBJECT'
   GROUP BY l.path, l.line_number),
-judged AS (
+classified AS (
   SELECT l.path, l.line_number, l.line,
          CASE WHEN NOT json_valid(l.line) OR json_type(l.line) <> 'OBJECT' THEN 'malformed'
               WHEN s.wrong THEN 'wrong_shape' END AS reason
@@ -180,7 +180,7 @@ judged AS (
 """
 
 INCOMING_LINE_REJECTS_SQL = _SHAPED_LINES_SQL + """
-SELECT path, line_number, line, reason FROM judged WHERE reason IS NOT NULL
+SELECT path, line_number, line, reason FROM classified WHERE reason IS NOT NULL
 """
 
 PARSED_INCOMING_LINES_SQL = _SHAPED_LINES_SQL + """
@@ -190,7 +190,7 @@ SELECT path, line_number,
        CASE WHEN reason IS NULL THEN CAST(json_extract(line, '$.sequence_number') AS BIGINT) END
          AS sequence_number,
        CASE WHEN reason IS NOT NULL THEN line END AS _corrupt_record
-FROM judged
+FROM classified
 """
 
 UNDECLARED_FIELDS_SQL = """

@@ -36,7 +36,7 @@ good AS (
   SELECT line, json_extract_string(line, '$.posting_id') AS key,
          {duck_date_rule("json_extract_string(line, '$.date')")} AS d,
          TRY_CAST(json_extract(line, '$.sequence_number') AS BIGINT) AS seq
-  FROM judged WHERE reason IS NULL),
+  FROM classified WHERE reason IS NULL),
 kept AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY key ORDER BY d DESC NULLS LAST, seq DESC NULLS LAST) AS rn
