@@ -74,6 +74,7 @@ def load_postings(
     known: DataFrame | None = None,
     origin: tuple[str, ...] = ("source_path",),
     broadcast_limit: int = 2_000_000,
+    start_id: int | None = None,
 ) -> LoadResult:
     """Appends the feed's new, valid postings to ``target``.
 
@@ -82,6 +83,8 @@ def load_postings(
     (``posting_id``); by default every key of the target. When the quarantine pass
     counts at most ``broadcast_limit`` readable records, their keys are broadcast to
     the known keys (see :func:`new_records`) instead of shuffling every known key.
+    ``start_id`` is the greatest id already used, for a caller that tracks it (a
+    sequence of loads into one warehouse); by default it is read from the table.
     Writes
     ``run_dir/quarantine``, ``run_dir/checked``, ``run_dir/numbered`` and, when
     a posting breaks the contract, ``run_dir/rejected``.
@@ -128,7 +131,7 @@ def load_postings(
     else:
         rejected = spark.createDataFrame([], rejects.schema)
 
-    start = max_id(spark, target)
+    start = max_id(spark, target) if start_id is None else start_id
     if counts["loaded"]:
         good = stage.where(F.size(VIOLATIONS) == 0).drop(VIOLATIONS)
         order = [F.col(DATE_COLUMN).asc_nulls_first(), F.col(KEY_COLUMN).asc_nulls_first()]
@@ -139,7 +142,11 @@ def load_postings(
         numbered = spark.read.parquet(f"{run_dir}/numbered")
         append_rows(spark, cast_to_target(assign_ids(numbered, start), contract), target)
     return LoadResult(
-        appended=target.read(spark).where(F.col("id") > F.lit(start)),
+        # Ids are dense, so this run's rows are exactly those between the two bounds,
+        # however much is appended later.
+        appended=target.read(spark).where(
+            (F.col("id") > F.lit(start)) & (F.col("id") <= F.lit(start + counts["loaded"]))
+        ),
         rejected=rejected,
         quarantine=spark.read.parquet(f"{run_dir}/quarantine"),
         counts=counts,

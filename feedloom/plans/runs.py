@@ -16,7 +16,7 @@ from feedloom.plans.tables import read_contract, read_table
 from feedloom.session import run_folder
 from feedloom.sources import listing as files
 from feedloom.sources.feed import read_listed_files
-from feedloom.sources.warehouse import Warehouse, ensure_table, read_history, skip_if_empty
+from feedloom.sources.warehouse import Warehouse, ensure_table, max_id, read_history, skip_if_empty
 
 log = logging.getLogger(__name__)
 
@@ -57,6 +57,7 @@ def scheduled_load(
     lookback_days: int | None = 180,
     ledger_path: str | None = None,
     spread: int | None = None,
+    start_id: int | None = None,
 ) -> LoadResult:
     """One scheduled run: select files, drop known keys, clean, check and append.
 
@@ -76,7 +77,9 @@ def scheduled_load(
     ensure_table(spark, target, contract)
     window = None if lookback_days is None else lookback_window(as_of, lookback_days)
     known = read_history(spark, target, window, columns=(KEY_COLUMN,))
-    result = load_postings(spark, feed, target, contract, f"{run_dir}/load", known=known)
+    result = load_postings(
+        spark, feed, target, contract, f"{run_dir}/load", known=known, start_id=start_id
+    )
     if ledger_path is not None:
         fetched = selected.select("path", F.lit(dt.datetime.now()).alias("fetched_at"))
         skip_if_empty(fetched, lambda df: df.write.mode("append").parquet(ledger_path))
@@ -162,11 +165,14 @@ def backfill_monthly_runs(spark: SparkSession, folder: str) -> DataFrame:
     feed_table = read_table(spark, folder, "feed_postings")
     target = seed_warehouse(spark, read_table(spark, folder, "warehouse_postings"), run_dir)
     outputs = []
+    # This replay is the warehouse's only writer, so it carries the greatest id along.
+    last_id = max_id(spark, target)
     for as_of in monthly_run_dates(dt.date(2023, 2, 15), dt.date(2025, 1, 15)):
         result = scheduled_load(
             spark, listing_before(listing, as_of), feed_table, target, contract,
-            f"{run_dir}/{as_of.isoformat()}", as_of=as_of,
+            f"{run_dir}/{as_of.isoformat()}", as_of=as_of, start_id=last_id,
         )
+        last_id += result.counts.get("loaded", 0)
         if result.counts.get("loaded"):
             outputs.append(appended_rows(result).select(F.lit(as_of).alias("run_as_of"), "*"))
     if not outputs:
