@@ -85,8 +85,8 @@ def load_postings(
     the known keys (see :func:`new_records`) instead of shuffling every known key.
     ``start_id`` is the greatest id already used, for a caller that tracks it (a
     sequence of loads into one warehouse); by default it is read from the table.
-    Writes
-    ``run_dir/quarantine``, ``run_dir/checked``, ``run_dir/numbered`` and, when
+
+    Writes ``run_dir/quarantine``, ``run_dir/checked``, ``run_dir/numbered`` and, when
     a posting breaks the contract, ``run_dir/rejected``.
     """
     ensure_table(spark, target, contract)
