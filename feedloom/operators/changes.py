@@ -105,14 +105,16 @@ def extract_changes(
     as_of: dt.date,
     lookback_days: int | None = 180,
     key: str = KEY_COLUMN,
+    broadcast_feed_keys: bool = False,
 ) -> DataFrame:
     """Feed rows whose key is absent from the history dated inside the lookback window.
 
     ``history`` needs ``key`` and ``date``. With ``lookback_days=None`` all of the
     history counts. The feed itself is never date-filtered, so a late posting is
-    still found.
+    still found. ``broadcast_feed_keys`` is passed to :func:`new_records`, for a feed
+    whose size the caller has checked.
     """
     if lookback_days is not None:
         start, end = lookback_window(as_of, lookback_days)
         history = filter_date_window(history, DATE_COLUMN, start, end)
-    return new_records(feed, history, key)
+    return new_records(feed, history, key, broadcast_feed_keys=broadcast_feed_keys)
