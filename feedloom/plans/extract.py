@@ -86,7 +86,8 @@ def unknown_feed_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Feed records whose key appears nowhere in the warehouse (NULL keys always kept)."""
     feed = read_table(spark, folder, "feed_postings")
     known = read_table(spark, folder, "warehouse_postings").select(KEY_COLUMN)
-    return new_records(feed, known).select(*DELTA_COLUMNS)
+    small = feed.count() <= BROADCAST_FEED_ROWS
+    return new_records(feed, known, broadcast_feed_keys=small).select(*DELTA_COLUMNS)
 
 
 def quarantine_corrupt_records(spark: SparkSession, folder: str) -> DataFrame:
