@@ -68,16 +68,29 @@ def warehouse_duplicate_keys(warehouse: DataFrame) -> DataFrame:
     )
 
 
-def discarded_posting_updates(feed: DataFrame, warehouse: DataFrame) -> DataFrame:
+def keys_of_interest(warehouse: DataFrame, keys: DataFrame, broadcast_keys: bool) -> DataFrame:
+    """Warehouse rows of the given keys only, when those keys are few enough to broadcast."""
+    rows = warehouse.where(F.col(KEY_COLUMN).isNotNull())
+    if broadcast_keys:
+        rows = rows.join(F.broadcast(keys.select(KEY_COLUMN).distinct()), KEY_COLUMN, "left_semi")
+    return rows
+
+
+def discarded_posting_updates(
+    feed: DataFrame, warehouse: DataFrame, broadcast_feed_keys: bool = False
+) -> DataFrame:
     """Keys held by the warehouse whose feed has newer versions that insert-only loads drop.
 
     A version is newer when its sequence number is above the warehouse's greatest one
-    for the key (any non-NULL one when the warehouse has none).
+    for the key (any non-NULL one when the warehouse has none). With
+    ``broadcast_feed_keys`` (for a feed whose size the caller has checked) only the
+    warehouse rows of feed keys are aggregated.
     """
-    stored = warehouse.where(F.col(KEY_COLUMN).isNotNull()).groupBy(KEY_COLUMN).agg(
+    valid = valid_feed_rows(feed).select(KEY_COLUMN, SEQUENCE_COLUMN)
+    stored = keys_of_interest(warehouse, valid, broadcast_feed_keys).groupBy(KEY_COLUMN).agg(
         F.max(SEQUENCE_COLUMN).alias("warehouse_sequence")
     )
-    joined = valid_feed_rows(feed).select(KEY_COLUMN, SEQUENCE_COLUMN).join(stored, KEY_COLUMN)
+    joined = valid.join(stored, KEY_COLUMN)
     newer = F.col(SEQUENCE_COLUMN).isNotNull() & (
         F.col("warehouse_sequence").isNull() | (F.col(SEQUENCE_COLUMN) > F.col("warehouse_sequence"))
     )
@@ -156,9 +169,15 @@ def approx_distinct_by_folder(feed: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def window_miss_reloads(appended: DataFrame, warehouse: DataFrame, start, end) -> DataFrame:
-    """Appended keys the warehouse already held, with why the window missed them."""
-    stored = warehouse.where(F.col(KEY_COLUMN).isNotNull()).groupBy(KEY_COLUMN).agg(
+def window_miss_reloads(
+    appended: DataFrame, warehouse: DataFrame, start, end, broadcast_keys: bool = False
+) -> DataFrame:
+    """Appended keys the warehouse already held, with why the window missed them.
+
+    With ``broadcast_keys`` (for a load whose row count is known to be small) only the
+    warehouse rows of appended keys are aggregated.
+    """
+    stored = keys_of_interest(warehouse, appended, broadcast_keys).groupBy(KEY_COLUMN).agg(
         F.max(DATE_COLUMN).alias("last_warehouse_date")
     )
     last = F.col("last_warehouse_date")
