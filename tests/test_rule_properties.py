@@ -55,3 +55,17 @@ def test_integer_rule_matches_python(spark, items):
 @given(st.lists(DATEISH, min_size=50, max_size=80))
 def test_date_rule_matches_python(spark, items):
     assert spark_values(spark, items, to_calendar_date) == [date_rule(v) for v in items]
+
+
+LISTISH = st.text(alphabet=st.sampled_from(list("ab, ") + ["ä", "😀"]), max_size=20)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(LISTISH, min_size=40, max_size=60), st.integers(1, 6))
+def test_item_cap_and_clip_match_python(spark, items, n):
+    from feedloom.functions import cap_delimited_list, clip_string
+
+    capped = spark_values(spark, items, lambda c: cap_delimited_list(c, n))
+    assert capped == [",".join(v.split(",")[:n]) for v in items]
+    clipped = spark_values(spark, items, lambda c: clip_string(c, n))
+    assert clipped == [v[:n] for v in items]
