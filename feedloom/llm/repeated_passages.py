@@ -116,21 +116,25 @@ def _list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             known = window_buckets(buckets(_bytes(text)))
             at = np.concatenate([np.arange(e["start"], e["start"] + e["windows"]) for e in ends])
             at = np.unique(at[at < len(known)])
-            rows.append((known[at], known[at], np.full(len(at), doc, np.int64), at, np.ones(len(at), np.int64)))
+            rows.append((np.zeros(len(at), np.uint64), known[at], np.full(len(at), doc, np.int64), at, np.ones(len(at), np.int64)))
         if rows:
             yield _gather(rows, _NAMES)
 
 
-def _repeats(rows: DataFrame) -> DataFrame:
+def _repeats(rows: DataFrame, by_bucket: bool) -> DataFrame:
     """Mark the rows whose content occurred earlier, and the buckets of several contents.
 
+    Fully refined rows have no bucket besides their content and are dealt out by that alone.
+
     Each task has already reduced its rows to one per content, so even a passage that every
     document holds brings few rows together. Contents that occur once are left out.
     """
-    of_bucket, of_content = Window.partitionBy("bucket"), Window.partitionBy("bucket", "content").orderBy("doc", "start")
+    of_content = Window.partitionBy(*["bucket"] * by_bucket, "content").orderBy("doc", "start")
+    of_bucket = Window.partitionBy("bucket")
+    mixed = F.min("content").over(of_bucket) != F.max("content").over(of_bucket) if by_bucket else F.lit(False)
     return (
         rows.withColumn("earliest", F.first(F.struct("doc", "start")).over(of_content))
-        .withColumn("mixed", F.min("content").over(of_bucket) != F.max("content").over(of_bucket))
+        .withColumn("mixed", mixed)
         .withColumn("repeat", F.struct("doc", "start") > F.col("earliest"))
         .filter("mixed or repeat or size(again) > 0")
         .select("doc", "start", "windows", "again", "earliest", "mixed", "repeat")
@@ -172,12 +176,12 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     order = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
     texts = docs.select(order.alias("doc"), "text")
-    marked = staged(_repeats(texts.mapInArrow(_list_runs, _ROWS)), "passage-runs")
+    marked = staged(_repeats(texts.mapInArrow(_list_runs, _ROWS), by_bucket=True), "passage-runs")
     ends = staged(
         marked.filter("mixed and not repeat").groupBy("doc").agg(F.collect_list(F.struct("start", "windows")).alias("ends")),
         "passage-ends",
     )
-    windows = staged(_repeats(texts.join(ends, "doc").select("doc", "text", "ends").mapInArrow(_list_windows, _ROWS)), "passage-windows")
+    windows = staged(_repeats(texts.join(ends, "doc").select("doc", "text", "ends").mapInArrow(_list_windows, _ROWS), by_bucket=False), "passage-windows")
     places = staged(
         _places(marked).unionByName(_places(windows)).groupBy("doc").agg(F.collect_list(F.struct("start", "windows")).alias("places")),
         "passage-places",
