@@ -68,26 +68,21 @@ def warehouse_duplicate_keys(warehouse: DataFrame) -> DataFrame:
     )
 
 
-def keys_of_interest(warehouse: DataFrame, keys: DataFrame, broadcast_keys: bool) -> DataFrame:
-    """Warehouse rows of the given keys only, when those keys are few enough to broadcast."""
+def keys_of_interest(warehouse: DataFrame, keys: DataFrame) -> DataFrame:
+    """Warehouse rows of the given keys only."""
     rows = warehouse.where(F.col(KEY_COLUMN).isNotNull())
-    if broadcast_keys:
-        rows = rows.join(F.broadcast(keys.select(KEY_COLUMN).distinct()), KEY_COLUMN, "left_semi")
-    return rows
+    return rows.join(keys.select(KEY_COLUMN).distinct(), KEY_COLUMN, "left_semi")
 
 
-def discarded_posting_updates(
-    feed: DataFrame, warehouse: DataFrame, broadcast_feed_keys: bool = False
-) -> DataFrame:
+def discarded_posting_updates(feed: DataFrame, warehouse: DataFrame) -> DataFrame:
     """Keys held by the warehouse whose feed has newer versions that insert-only loads drop.
 
     A version is newer when its sequence number is above the warehouse's greatest one
-    for the key (any non-NULL one when the warehouse has none). With
-    ``broadcast_feed_keys`` (for a feed whose size the caller has checked) only the
-    warehouse rows of feed keys are aggregated.
+    for the key (any non-NULL one when the warehouse has none). Equal versions are
+    counted before the join, so a key that fills much of the feed brings few rows to it.
     """
-    valid = valid_feed_rows(feed).select(KEY_COLUMN, SEQUENCE_COLUMN)
-    stored = keys_of_interest(warehouse, valid, broadcast_feed_keys).groupBy(KEY_COLUMN).agg(
+    valid = valid_feed_rows(feed).groupBy(KEY_COLUMN, SEQUENCE_COLUMN).agg(F.count("*").alias("rows"))
+    stored = keys_of_interest(warehouse, valid).groupBy(KEY_COLUMN).agg(
         F.max(SEQUENCE_COLUMN).alias("warehouse_sequence")
     )
     joined = valid.join(stored, KEY_COLUMN)
@@ -99,7 +94,7 @@ def discarded_posting_updates(
         .agg(
             F.first("warehouse_sequence").alias("warehouse_sequence"),
             F.max(SEQUENCE_COLUMN).alias("feed_sequence"),
-            F.count_if(newer).alias("newer_rows"),
+            F.sum(F.when(newer, F.col("rows")).otherwise(0)).alias("newer_rows"),
         )
         .where(F.col("newer_rows") > 0)
     )
@@ -169,15 +164,9 @@ def approx_distinct_by_folder(feed: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def window_miss_reloads(
-    appended: DataFrame, warehouse: DataFrame, start, end, broadcast_keys: bool = False
-) -> DataFrame:
-    """Appended keys the warehouse already held, with why the window missed them.
-
-    With ``broadcast_keys`` (for a load whose row count is known to be small) only the
-    warehouse rows of appended keys are aggregated.
-    """
-    stored = keys_of_interest(warehouse, appended, broadcast_keys).groupBy(KEY_COLUMN).agg(
+def window_miss_reloads(appended: DataFrame, warehouse: DataFrame, start, end) -> DataFrame:
+    """Appended keys the warehouse already held, with why the window missed them."""
+    stored = keys_of_interest(warehouse, appended).groupBy(KEY_COLUMN).agg(
         F.max(DATE_COLUMN).alias("last_warehouse_date")
     )
     last = F.col("last_warehouse_date")

@@ -23,7 +23,6 @@ def new_records(
     feed: DataFrame,
     known: DataFrame,
     key: str = KEY_COLUMN,
-    broadcast_feed_keys: bool = False,
     null_keys: bool = True,
 ) -> DataFrame:
     """Feed rows whose key is not among ``known``'s keys (exact match).
@@ -32,18 +31,15 @@ def new_records(
     duplicates survive as well. NULL-key rows bypass the shuffle of the anti join, so a
     large NULL group cannot pile up in one task.
 
-    A left anti join can only broadcast its right side, which here is the large one.
-    With ``broadcast_feed_keys`` (for a feed whose size the caller has checked) the
-    feed's distinct keys are broadcast instead: the known keys stream past them
-    without a shuffle, and only the few that are present meet the feed in the anti
-    join. ``null_keys=False`` tells that the feed holds no NULL key, which saves the
-    scan that carries them past the join.
+    A left anti join can only broadcast its right side, which here is the large one. So
+    the known keys are first reduced to those that the feed holds, by a semi join whose
+    strategy is left to Spark: it broadcasts the feed's keys when they are small.
+    ``null_keys=False`` tells that the feed holds no NULL key, which saves the scan that
+    carries them past the join.
     """
     keys = known.select(F.col(key).alias(key)).where(F.col(key).isNotNull())
     with_key = feed.where(F.col(key).isNotNull())
-    if broadcast_feed_keys:
-        feed_keys = F.broadcast(with_key.select(key).distinct())
-        keys = keys.join(feed_keys, key, "left_semi")
+    keys = keys.join(with_key.select(key).distinct(), key, "left_semi")
     kept = with_key.join(keys, key, "left_anti")
     if not null_keys:
         return kept.select(*feed.columns)
@@ -105,16 +101,14 @@ def extract_changes(
     as_of: dt.date,
     lookback_days: int | None = 180,
     key: str = KEY_COLUMN,
-    broadcast_feed_keys: bool = False,
 ) -> DataFrame:
     """Feed rows whose key is absent from the history dated inside the lookback window.
 
     ``history`` needs ``key`` and ``date``. With ``lookback_days=None`` all of the
     history counts. The feed itself is never date-filtered, so a late posting is
-    still found. ``broadcast_feed_keys`` is passed to :func:`new_records`, for a feed
-    whose size the caller has checked.
+    still found.
     """
     if lookback_days is not None:
         start, end = lookback_window(as_of, lookback_days)
         history = filter_date_window(history, DATE_COLUMN, start, end)
-    return new_records(feed, history, key, broadcast_feed_keys=broadcast_feed_keys)
+    return new_records(feed, history, key)

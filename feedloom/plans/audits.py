@@ -10,7 +10,6 @@ from feedloom.functions import lookback_window
 from feedloom.operators import audit
 from feedloom.operators.changes import new_records
 from feedloom.operators.profile import stage_counts
-from feedloom.plans.extract import BROADCAST_FEED_ROWS
 from feedloom.plans.runs import RUN_DATE, SCHEDULED_LOAD_SQL, feed_of_selection, scheduled_load, seed_warehouse
 from feedloom.plans.tables import read_contract, read_table
 from feedloom.session import run_folder
@@ -25,10 +24,7 @@ def warehouse_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
 def discarded_posting_updates(spark: SparkSession, folder: str) -> DataFrame:
     """Known postings whose newer feed versions insert-only loads drop."""
     feed = read_table(spark, folder, "feed_postings")
-    small = feed.count() <= BROADCAST_FEED_ROWS
-    return audit.discarded_posting_updates(
-        feed, read_table(spark, folder, "warehouse_postings"), broadcast_feed_keys=small
-    )
+    return audit.discarded_posting_updates(feed, read_table(spark, folder, "warehouse_postings"))
 
 
 def posting_versions(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,8 +98,7 @@ def window_miss_reloads(spark: SparkSession, folder: str) -> DataFrame:
         run_dir,
     )
     start, end = lookback_window(RUN_DATE, 180)
-    small = result.counts["loaded"] <= BROADCAST_FEED_ROWS
-    return audit.window_miss_reloads(result.appended, snapshot, start, end, broadcast_keys=small)
+    return audit.window_miss_reloads(result.appended, snapshot, start, end)
 
 
 # Reference SQL (DuckDB dialect, input tables as views under their names).

@@ -47,20 +47,10 @@ def history_in_window(spark: SparkSession, folder: str, as_of: dt.date = RUN_DAT
     return wh.where(F.col(DATE_COLUMN).between(F.lit(start), F.lit(end))).select("id", KEY_COLUMN, DATE_COLUMN)
 
 
-# Feed records up to which the change check broadcasts the feed's keys.
-BROADCAST_FEED_ROWS = 2_000_000
-
-
 def extract_delta(spark: SparkSession, folder: str, as_of: dt.date = RUN_DATE, days: int = 180) -> DataFrame:
-    """The selected feed's records whose key the windowed history lacks.
-
-    The selected records are counted first (a filtered scan of the read feed); when
-    they are few, their keys are broadcast so that the history's keys need no shuffle.
-    """
+    """The selected feed's records whose key the windowed history lacks."""
     history = read_table(spark, folder, "warehouse_postings").select(KEY_COLUMN, DATE_COLUMN)
-    feed = selected_feed(spark, folder)
-    small = feed.count() <= BROADCAST_FEED_ROWS
-    return extract_changes(feed, history, as_of, days, broadcast_feed_keys=small)
+    return extract_changes(selected_feed(spark, folder), history, as_of, days)
 
 
 def extract_new_postings(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,8 +76,7 @@ def unknown_feed_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Feed records whose key appears nowhere in the warehouse (NULL keys always kept)."""
     feed = read_table(spark, folder, "feed_postings")
     known = read_table(spark, folder, "warehouse_postings").select(KEY_COLUMN)
-    small = feed.count() <= BROADCAST_FEED_ROWS
-    return new_records(feed, known, broadcast_feed_keys=small).select(*DELTA_COLUMNS)
+    return new_records(feed, known).select(*DELTA_COLUMNS)
 
 
 def quarantine_corrupt_records(spark: SparkSession, folder: str) -> DataFrame:

@@ -45,13 +45,10 @@ class LoadResult:
         }
 
 
-def observed(obs: Observation, *names: str) -> dict:
-    """The metrics of an observation; zeros when the optimizer removed an empty input."""
-    try:
-        values = dict(obs.get)
-    except Exception:
-        values = {}
-    return {n: int(values.get(n) or 0) for n in names}
+def parsed_once(spark: SparkSession, feed: DataFrame, run_dir: str) -> DataFrame:
+    """Store records that are parsed from text, so that a load's passes don't parse them again."""
+    write_stage(feed, f"{run_dir}/parsed")
+    return spark.read.schema(feed.schema).parquet(f"{run_dir}/parsed")
 
 
 def usable_key(key: str = KEY_COLUMN):
@@ -73,16 +70,14 @@ def load_postings(
     run_dir: str,
     known: DataFrame | None = None,
     origin: tuple[str, ...] = ("source_path",),
-    broadcast_limit: int = 2_000_000,
     start_id: int | None = None,
 ) -> LoadResult:
     """Appends the feed's new, valid postings to ``target``.
 
     ``feed`` holds raw records in the contract's raw schema plus ``_corrupt_record`` and
     the ``origin`` columns that locate each record. ``known`` holds the keys to skip
-    (``posting_id``); by default every key of the target. When the quarantine pass
-    counts at most ``broadcast_limit`` readable records, their keys are broadcast to
-    the known keys (see :func:`new_records`) instead of shuffling every known key.
+    (``posting_id``); by default every key of the target. What is rejected and appended
+    follows from the stored stage alone, whose rows are counted after it is written.
     ``start_id`` is the greatest id already used, for a caller that tracks it (a
     sequence of loads into one warehouse); by default it is read from the table.
 
@@ -93,37 +88,34 @@ def load_postings(
     if known is None:
         known = target.read(spark).select(KEY_COLUMN)
 
-    feed_obs = Observation("feed")
-    watched = feed.observe(
-        feed_obs,
-        F.count(F.lit(1)).alias("feed"),
-        F.count_if(F.col(CORRUPT_COLUMN).isNotNull()).alias("corrupt"),
-        F.count_if(F.col(CORRUPT_COLUMN).isNull() & ~usable_key()).alias("null_key"),
-    )
-    quarantine = watched.where(quarantine_reason().isNotNull()).select(
+    quarantine = feed.where(quarantine_reason().isNotNull()).select(
         *origin, KEY_COLUMN, CORRUPT_COLUMN, quarantine_reason().alias("reason")
     )
     write_stage(quarantine, f"{run_dir}/quarantine")
-    counts = observed(feed_obs, "feed", "corrupt", "null_key")
+    reason = quarantine_reason()
+    counts = feed.agg(
+        F.count(F.lit(1)).alias("feed"),
+        F.count_if(reason == "corrupt").alias("corrupt"),
+        F.count_if(reason == "null_key").alias("null_key"),
+    ).first().asDict()
     counts["valid"] = counts["feed"] - counts["corrupt"] - counts["null_key"]
 
     valid = feed.where(F.col(CORRUPT_COLUMN).isNull() & usable_key())
-    delta_obs, checked_obs = Observation("delta"), Observation("checked")
-    small = counts["valid"] <= broadcast_limit
-    delta = new_records(valid, known, broadcast_feed_keys=small, null_keys=False).observe(
+    delta_obs = Observation("delta")
+    delta = new_records(valid, known, null_keys=False).observe(
         delta_obs, F.count(F.lit(1)).alias("delta")
     )
-    checked = tag_violations(apply_column_rules(dedup_latest(delta), contract), contract).observe(
-        checked_obs,
-        F.count(F.lit(1)).alias("deduplicated"),
-        F.count_if(F.size(VIOLATIONS) == 0).alias("loaded"),
-    )
-    # One pass with no sort above the observations, so each row is counted once.
+    checked = tag_violations(apply_column_rules(dedup_latest(delta), contract), contract)
     write_stage(checked, f"{run_dir}/checked")
-    counts.update(observed(delta_obs, "delta"))
-    counts.update(observed(checked_obs, "deduplicated", "loaded"))
 
     stage = spark.read.parquet(f"{run_dir}/checked")
+    written = stage.agg(
+        F.count(F.lit(1)).alias("deduplicated"), F.count_if(F.size(VIOLATIONS) == 0).alias("loaded")
+    ).first()
+    counts.update(written.asDict())
+    # Every key of the delta keeps a version, so both are empty together. An empty input may
+    # leave no metrics; they serve the report alone.
+    counts["delta"] = int(delta_obs.get["delta"]) if counts["deduplicated"] else 0
     rejects = violations_of(stage.where(F.size(VIOLATIONS) > 0))
     if counts["deduplicated"] > counts["loaded"]:
         write_stage(rejects, f"{run_dir}/rejected")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,15 +10,13 @@ from pyspark.sql import functions as F
 from feedloom.contract import KEY_COLUMN, Contract
 from feedloom.functions import lookback_window
 from feedloom.operators.profile import null_profile, rank_null_columns
-from feedloom.plans.load import LoadResult, appended_rows, load_postings
+from feedloom.plans.load import LoadResult, appended_rows, load_postings, parsed_once
 from feedloom.plans.tables import read_contract, read_table
 from feedloom.session import run_folder
 from feedloom.sources import listing as files
 from feedloom.sources.feed import read_listed_files
 from feedloom.sources.warehouse import Warehouse, ensure_table, max_id, read_history, skip_if_empty
 
-log = logging.getLogger(__name__)
-
 RUN_DATE = dt.date(2025, 1, 15)
 
 
@@ -65,13 +62,13 @@ def scheduled_load(
     lines, parsed against the contract's raw schema, ``spread`` as in
     :func:`read_feed_files`); otherwise ``feed_table`` holds records already read, with
     their ``source_path``. ``lookback_days=None`` compares against every warehouse key.
-    After a successful append the selected paths are added to the ledger at
-    ``ledger_path``.
+    After a successful append the selected paths that the ledger at ``ledger_path``
+    lacks are added to it. The counts of all stages are printed.
     """
     selected = files.select_feed_files(listing, months, files_per_folder)
     bounded = months is not None and files_per_folder is not None
     if feed_table is None:
-        feed = read_listed_files(spark, selected, contract.raw_schema(), spread)
+        feed = parsed_once(spark, read_listed_files(spark, selected, contract.raw_schema(), spread), run_dir)
     else:
         feed = feed_of_selection(feed_table, selected, bounded)
     ensure_table(spark, target, contract)
@@ -81,9 +78,11 @@ def scheduled_load(
         spark, feed, target, contract, f"{run_dir}/load", known=known, start_id=start_id
     )
     if ledger_path is not None:
-        fetched = selected.select("path", F.lit(dt.datetime.now()).alias("fetched_at"))
+        fetched = selected.select("path", F.lit(dt.datetime.now()).alias("fetched_at")).distinct()
+        if Warehouse(path=ledger_path).exists(spark):
+            fetched = fetched.join(spark.read.parquet(ledger_path), "path", "left_anti")
         skip_if_empty(fetched, lambda df: df.write.mode("append").parquet(ledger_path))
-    log.info("run %s stage counts: %s", as_of, result.counts)
+    print(f"run {as_of} stage counts: history {known.count()}, {result.counts}")
     return result
 
 
@@ -91,6 +90,8 @@ def scheduled_feed_load(spark: SparkSession, folder: str) -> DataFrame:
     """The three-hourly run for 2025-01-15: six folders, two files each, 180-day window."""
     run_dir = run_folder(spark, "scheduled")
     target = seed_warehouse(spark, read_table(spark, folder, "warehouse_postings"), run_dir)
+    ledger = f"{run_dir}/ledger"
+    read_table(spark, folder, "load_ledger").select("path", "fetched_at").write.parquet(ledger)
     result = scheduled_load(
         spark,
         read_table(spark, folder, "feed_files"),
@@ -98,7 +99,7 @@ def scheduled_feed_load(spark: SparkSession, folder: str) -> DataFrame:
         target,
         read_contract(spark, folder),
         run_dir,
-        ledger_path=f"{run_dir}/ledger",
+        ledger_path=ledger,
     )
     return appended_rows(result)
 

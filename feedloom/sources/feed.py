@@ -10,13 +10,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedloom.contract import CORRUPT_COLUMN, Contract
 
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
+_PARSE_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": CORRUPT_COLUMN,
+    "allowSingleQuotes": "false",
+}
+
+# Up to the next number with a fraction or exponent outside strings; the number itself.
+_DECIMAL_NUMBER = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|-?\d++(?![.eE\d]))*+)'
+    r"(-?\d++(?:\.\d++)?(?:[eE][+-]?\d++)?)"
+)
+# Texts that may stand for a boolean, an object or a list.
+_OTHER_SHAPE_TEXT = r"^(true|false|[\[{][\s\S]*)$"
+_OTHER_SHAPE = r"^(BOOLEAN|OBJECT|ARRAY)"
 
 BLANK_LINE = r"^\s*$"
 
@@ -24,7 +37,9 @@ BLANK_LINE = r"^\s*$"
 def read_feed_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The lines of JSON-lines files as ``(source_path, line)``, blank lines dropped."""
     lines = spark.read.text(list(paths)).select(
-        F.col("_metadata.file_path").alias("source_path"), F.col("value").alias("line")
+        # The metadata holds the path as a URI; listings and ledgers hold it plainly.
+        F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("source_path"),
+        F.col("value").alias("line"),
     )
     return lines.where(~F.col("line").rlike(BLANK_LINE))
 
@@ -72,18 +87,67 @@ def read_jsonl(
     return reader.json(list(paths))
 
 
+def is_one_object(line: Column) -> Column:
+    """True when the line is one complete JSON object with nothing after it.
+
+    As the only item of a list, the line has to be read to its end.
+    """
+    items = F.from_json(F.concat(F.lit("["), line, F.lit("]")), "array<map<string,string>>", _PARSE_OPTIONS)
+    return F.json_object_keys(line).isNotNull() & F.coalesce(F.size(items) == 1, F.lit(False))
+
+
+def _texts(schema: T.StructType) -> list[tuple[str, str]]:
+    """Fields that hold text: by themselves, in an object's value, or in a list of objects."""
+    kinds = {"string": "text", "struct<value:string>": "code", "array<struct<value:string>>": "codes"}
+    found = [(f.name, kinds.get(f.dataType.simpleString())) for f in schema.fields if f.name != CORRUPT_COLUMN]
+    return [(name, kind) for name, kind in found if kind]
+
+
+def _has_wrong_text(line: Column, record: Column, schema: T.StructType) -> Column:
+    """True when a text field holds a boolean, an object or a list.
+
+    The parser turns those into text. Only records with a text that looks like one are
+    parsed again, with types that keep the difference.
+    """
+    texts = _texts(schema)
+    if not texts:
+        return F.lit(False)
+
+    def values(parsed: Column) -> Column:
+        single = [parsed[n] if kind == "text" else parsed[n]["value"] for n, kind in texts if kind != "codes"]
+        lists = [F.coalesce(parsed[n]["value"], F.array()) for n, kind in texts if kind == "codes"]
+        return F.concat(F.array(*single), *lists)
+
+    types = {"text": "variant", "code": "struct<value: variant>", "codes": "array<struct<value: variant>>"}
+    exact = F.from_json(line, ", ".join(f"`{n}` {types[kind]}" for n, kind in texts), _PARSE_OPTIONS)
+    suspicious = F.exists(values(record), lambda x: F.coalesce(x.rlike(_OTHER_SHAPE_TEXT), F.lit(False)))
+    wrong = F.exists(values(exact), lambda x: F.coalesce(F.schema_of_variant(x).rlike(_OTHER_SHAPE), F.lit(False)))
+    return F.when(suspicious, wrong).otherwise(False)
+
+
 def parse_lines_as(lines: DataFrame, schema: T.StructType, line_col: str = "line") -> DataFrame:
     """Parses JSON lines with ``schema``, which must hold ``_corrupt_record``.
 
     Blank lines are dropped. Every other line yields one row with the schema's fields:
     ``_corrupt_record`` is the line itself when it is not one JSON object or holds a
-    value of the wrong shape, else NULL. The other input columns are kept in front.
+    value of the wrong shape, else NULL. A number in a text field keeps its literal text.
+    The other input columns are kept in front.
     """
     keep = [c for c in lines.columns if c != line_col]
-    parsed = lines.where(~F.col(line_col).rlike(BLANK_LINE)).select(
-        *keep, F.from_json(F.col(line_col), schema, _PARSE_OPTIONS).alias("_rec")
+    line, record = F.col(line_col), F.col("_rec")
+    quoted = F.regexp_replace(line, _DECIMAL_NUMBER, '$1"$2"')
+    parsed = lines.where(~line.rlike(BLANK_LINE)).select(
+        *keep, line.alias("_line"), F.from_json(quoted, schema, _PARSE_OPTIONS).alias("_rec")
+    )
+    line = F.col("_line")
+    corrupt = record[CORRUPT_COLUMN].isNotNull() | ~is_one_object(line) | _has_wrong_text(line, record, schema)
+    return parsed.select(
+        *keep,
+        *[
+            F.when(corrupt, line).alias(n) if n == CORRUPT_COLUMN else record[n].alias(n)
+            for n in schema.fieldNames()
+        ],
     )
-    return parsed.select(*keep, "_rec.*")
 
 
 def parse_lines(lines: DataFrame, contract: Contract, line_col: str = "line") -> DataFrame:
@@ -97,34 +161,30 @@ def line_reject_reasons(lines: DataFrame, contract: Contract, line_col: str = "l
     ``malformed`` when the line is not one complete JSON object, else ``wrong_shape``
     (a value whose shape does not fit the contract's raw type).
     """
-    schema = T.StructType([T.StructField(CORRUPT_COLUMN, T.StringType())] + contract.raw_schema(False).fields)
-    checked = lines.where(~F.col(line_col).rlike(BLANK_LINE)).select(
-        *lines.columns,
-        F.from_json(F.col(line_col), schema, _PARSE_OPTIONS)
-        .getField(CORRUPT_COLUMN)
-        .isNotNull()
-        .alias("_corrupt"),
-    )
-    reason = F.when(F.json_object_keys(F.col(line_col)).isNull(), "malformed").otherwise(
-        "wrong_shape"
-    )
-    return checked.where("_corrupt").select(*lines.columns, reason.alias("reason"))
+    original = F.struct(*lines.columns).alias("_input")
+    checked = parse_lines(lines.select(original, F.col(line_col).alias("_text")), contract, "_text")
+    reason = F.when(is_one_object(F.col(CORRUPT_COLUMN)), "wrong_shape").otherwise("malformed")
+    return checked.where(F.col(CORRUPT_COLUMN).isNotNull()).select("_input.*", reason.alias("reason"))
 
 
 def line_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """One row per top-level key of every line that is a JSON object.
 
     Output ``(key, value)`` where ``value`` is a variant, NULL when the key holds
-    JSON null. Lines that are not complete JSON objects yield nothing.
+    JSON null. Lines that are not complete JSON objects yield nothing. Of a key that a
+    line repeats, the last value counts.
     """
-    objects = lines.select(F.try_parse_json(F.col(line_col)).alias("_v")).where(
-        F.col("_v").isNotNull() & F.schema_of_variant("_v").startswith("OBJECT")
+    line = F.col(line_col)
+    entries = F.map_entries(F.from_json(line, "map<string,variant>", _PARSE_OPTIONS))
+    objects = lines.where(is_one_object(line)).select(entries.alias("_entries"))
+    names = F.transform("_entries", lambda e: e["key"])
+    last = F.transform(
+        F.array_distinct(names),
+        lambda k: F.element_at(F.filter("_entries", lambda e: e["key"] == k), -1),
     )
-    return objects.lateralJoin(
-        objects.sparkSession.tvf.variant_explode(F.col("_v").outer())
-    ).select(
-        F.col("key"),
-        F.when(~F.is_variant_null("value"), F.col("value")).alias("value"),
+    once = F.when(F.size(F.array_distinct(names)) == F.size("_entries"), F.col("_entries")).otherwise(last)
+    return objects.select(F.inline(once)).select(
+        "key", F.when(~F.is_variant_null("value"), F.col("value")).alias("value")
     )
 
 

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedloom.contract import CORRUPT_COLUMN, ID_COLUMN, Contract
 from feedloom.functions.columns import quote, sql_string
-from feedloom.plans.load import RESULT_COLUMNS, load_postings
+from feedloom.plans.load import RESULT_COLUMNS, load_postings, parsed_once
 from feedloom.sources.feed import parse_lines
 from feedloom.sources.warehouse import Warehouse, ensure_table
 
@@ -73,10 +73,9 @@ def stream_feed_ingest(
     origin = ("path",) if raw_files else ("path", "line_number")
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_lines(batch.select(*origin, "line"), contract)
-        load_postings(
-            batch.sparkSession, parsed, target, contract, f"{work_dir}/{batch_id}", origin=origin
-        )
+        session, run_dir = batch.sparkSession, f"{work_dir}/{batch_id}"
+        parsed = parsed_once(session, parse_lines(batch.select(*origin, "line"), contract), run_dir)
+        load_postings(session, parsed, target, contract, run_dir, origin=origin)
 
     source = (
         raw_line_stream(spark, landing, files_per_trigger)

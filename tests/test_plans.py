@@ -46,16 +46,11 @@ def test_profile_is_one_aggregation(spark, data_dir):
     assert text.count("Exchange") <= 1
 
 
-def test_small_feed_probes_known_keys_without_shuffling_them(spark, data_dir):
+def test_known_keys_are_reduced_to_the_feeds_before_the_anti_join(spark, data_dir):
     from feedloom.operators.changes import new_records
 
     folder = os.path.join(data_dir, "sf0.001")
     feed = read_table(spark, folder, "feed_postings")
     known = read_table(spark, folder, "warehouse_postings").select("posting_id")
-    plain = new_records(feed, known)
-    probed = new_records(feed, known, broadcast_feed_keys=True)
-    assert sorted(map(tuple, plain.select("posting_id", "sequence_number").collect()), key=str) == sorted(
-        map(tuple, probed.select("posting_id", "sequence_number").collect()), key=str
-    )
-    plan = probed._jdf.queryExecution().optimizedPlan().toString()
+    plan = new_records(feed, known)._jdf.queryExecution().optimizedPlan().toString()
     assert "LeftSemi" in plan and "LeftAnti" in plan
