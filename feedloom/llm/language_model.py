@@ -34,7 +34,7 @@ WIDTH, COMPONENTS = 8, 32
 #: The network learns from about this many documents of the training part, in so many steps.
 TRAINING_DOCUMENTS, STEPS, BATCH = 2_000, 3_000, 64
 #: Words whose corpus share is part of the model; others are known by their subwords alone.
-FREQUENT_WORDS = 1 << 20
+FREQUENT_WORDS = 1 << 17
 WORD_SHARE = 0.8
 #: Distinct words a task remembers with their subwords.
 _REMEMBERED = 1_000_000
