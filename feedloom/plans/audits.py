@@ -101,6 +101,31 @@ def window_miss_reloads(spark: SparkSession, folder: str) -> DataFrame:
     return audit.window_miss_reloads(result.appended, snapshot, start, end)
 
 
+def load_ledger_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Files whose loaded rows and ledger entry disagree, as a failed run leaves them."""
+    stored = read_table(spark, folder, "warehouse_postings").select(F.col("id").alias("warehouse_id"), F.lit(True).alias("stored"))
+    logged = read_table(spark, folder, "load_log").select(F.col("source_path").alias("path"), "warehouse_id").distinct()
+    rows = logged.join(stored, "warehouse_id", "left").groupBy("path").agg(
+        F.count("stored").alias("loaded_rows"), F.count_if(F.col("stored").isNull()).alias("lost_rows")
+    )
+    ledger = read_table(spark, folder, "load_ledger").select("path", F.lit(True).alias("in_ledger")).distinct()
+    listed = read_table(spark, folder, "feed_files").select("path", F.lit(True).alias("listed")).distinct()
+    loaded, lost = F.col("loaded_rows"), F.col("lost_rows")
+    gap = (
+        F.when(F.col("in_ledger").isNull(), F.when(loaded > 0, "not_in_ledger"))
+        .when(loaded == 0, "not_loaded")
+        .when(lost > 0, "partly_loaded")
+    )
+    return (
+        rows.join(ledger, "path", "full")
+        .fillna(0, ["loaded_rows", "lost_rows"])
+        .withColumn("gap", gap)
+        .where("gap IS NOT NULL")
+        .join(listed, "path", "left")
+        .select("path", "gap", "loaded_rows", "lost_rows", F.coalesce("listed", F.lit(False)).alias("listed"))
+    )
+
+
 # Reference SQL (DuckDB dialect, input tables as views under their names).
 
 _DATE_TEXT = r"^\s*(\d{4})(?:-(\d{1,2})(?:-(\d{1,2}))?)?(?:[T ].*)?\s*$"
@@ -197,3 +222,17 @@ SELECT column_name, rule, rule_arg,
        CAST(max(length(raw)) AS INTEGER) AS max_raw_chars
 FROM raw GROUP BY column_name, rule, rule_arg
 """
+
+LOAD_LEDGER_GAPS_SQL = """
+WITH counted AS (
+  SELECT p.path, EXISTS (SELECT 1 FROM load_ledger l WHERE l.path = p.path) AS known,
+    (SELECT count(DISTINCT warehouse_id) FROM load_log g WHERE g.source_path = p.path
+       AND warehouse_id IN (SELECT id FROM warehouse_postings)) AS loaded_rows,
+    (SELECT count(DISTINCT warehouse_id) FROM load_log g WHERE g.source_path = p.path
+       AND warehouse_id NOT IN (SELECT id FROM warehouse_postings)) AS lost_rows
+  FROM (SELECT path FROM load_ledger UNION SELECT source_path FROM load_log) p
+)
+SELECT path, CASE WHEN NOT known THEN 'not_in_ledger' WHEN loaded_rows = 0 THEN 'not_loaded' ELSE 'partly_loaded' END AS gap,
+  loaded_rows, lost_rows, path IN (SELECT path FROM feed_files) AS listed
+FROM counted WHERE CASE WHEN known THEN loaded_rows = 0 OR lost_rows > 0 ELSE loaded_rows > 0 END
+"""

@@ -11,6 +11,7 @@ import duckdb
 TABLES = (
     "feed_files",
     "load_ledger",
+    "load_log",
     "feed_postings",
     "feed_lines",
     "warehouse_postings",

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from feedloom.plans import audits, extract, files, incoming, profiles, runs, transform
+from feedloom.plans import audits, extract, files, incoming, market, profiles, runs, transform
 from tests.compare import duck, rows_equal
 
 CASES = {
@@ -43,6 +43,8 @@ CASES = {
     "contract_violations": (transform.contract_violations, transform.CONTRACT_BREACHES_SQL),
     "cleaned_null_profile": (transform.cleaned_null_profile, transform.CLEANED_NULL_PROFILE_SQL),
     "clipped_values_report": (audits.clipped_values_report, audits.CLIPPED_VALUES_SQL),
+    "load_ledger_gaps": (audits.load_ledger_gaps, audits.LOAD_LEDGER_GAPS_SQL),
+    "salary_benchmarks": (market.salary_benchmarks, market.SALARY_BENCHMARKS_SQL),
     "unexpected_fields_report": (extract.unexpected_fields_report, extract.UNDECLARED_FIELDS_SQL),
 }
 # Two versions of one key with equal date and sequence number are interchangeable;
