@@ -2,9 +2,9 @@
 
 The network reads the subwords before a position with one attention head and mixes a number of
 learned subword distributions by what it read. It is trained here in numpy on a bounded sample.
-A word's probability is that of its subwords, averaged with the word's share of the corpus if it
-is one of the most frequent words; those shares and the unigram baseline count all documents
-of the training part.
+It predicts the first subword of a word. The rest of the word is predicted twice, by the network
+and by how often each of the most frequent words follows its first subword, and both are
+averaged. Words that the text has used already get some extra probability. The shares and the unigram baseline count all documents of the training part.
 """
 
 from __future__ import annotations
@@ -34,8 +34,10 @@ WIDTH, COMPONENTS = 8, 32
 #: The network learns from about this many documents of the training part, in so many steps.
 TRAINING_DOCUMENTS, STEPS, BATCH = 2_000, 3_000, 64
 #: Words whose corpus share is part of the model; others are known by their subwords alone.
-FREQUENT_WORDS = 1 << 17
-WORD_SHARE = 0.8
+FREQUENT_WORDS, LONGEST_FREQUENT_WORD = 1 << 17, 64
+WORD_SHARE = 0.6
+#: Weight of the words used so far in a long text; half of it after ``REUSE_WORDS`` words.
+REUSE, REUSE_WORDS = 0.15, 100
 #: Distinct words a task remembers with their subwords.
 _REMEMBERED = 1_000_000
 
@@ -51,6 +53,7 @@ class Network:
     value: np.ndarray  # width, component
     last: np.ndarray  # subword, component: what the latest subword says by itself
     emit: np.ndarray  # subword, component: the distributions, columns add up to 1
+    begin: np.ndarray  # component: its share of subwords that begin a word
 
 
 def attend(net: Network, read: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -70,8 +73,8 @@ def attend(net: Network, read: np.ndarray) -> tuple[np.ndarray, ...]:
     return mixture, weights, x, q, k, v
 
 
-def train(sequences: list[np.ndarray], seed: int = 11) -> Network:
-    """Train on id sequences that start and end with ``END``.
+def train(sequences: list[np.ndarray], begins_word: np.ndarray, seed: int = 11) -> Network:
+    """Train on id sequences that end with ``END``; ``begins_word`` marks ids that begin a word.
 
     The weights follow the gradient (Adagrad). The distributions are re-estimated from the
     subwords that each of them explained so far, recent batches counting more.
@@ -85,6 +88,7 @@ def train(sequences: list[np.ndarray], seed: int = 11) -> Network:
     net = Network(
         normal(size, WIDTH), normal(CONTEXT, WIDTH), normal(WIDTH, WIDTH), normal(WIDTH, WIDTH),
         normal(WIDTH, COMPONENTS), normal(size, COMPONENTS), np.zeros((size, COMPONENTS), f),
+        np.zeros(COMPONENTS, f),
     )
     explained = (unigram[:, None] * random.gamma(1.0, 1.0, (size, COMPONENTS)) * 1000).astype(f)
     squares = {n: np.full_like(getattr(net, n), 1e-3) for n in ("embed", "place", "query", "key", "value", "last")}
@@ -128,25 +132,27 @@ def train(sequences: list[np.ndarray], seed: int = 11) -> Network:
         update("embed", d_embed, used)
         update("last", d_last, used)
     estimate()
+    net.begin = net.emit[begins_word].sum(axis=0)
     return net
 
 
 def subword_probabilities(net: Network, ids: np.ndarray, windows_at_once: int = 64) -> np.ndarray:
-    """Probability of every id after the first, given those before it.
+    """Two rows for every id after the first: its probability given those before it, and the
+    probability that a word begins there.
 
     Windows overlap: each scores its last positions, and the first window all of them.
     """
     n = len(ids) - 1
-    out = np.empty(n, np.float32)
+    out = np.empty((2, n), np.float32)
     head = min(n, CONTEXT)
-    out[:head] = _windows(net, ids[None, :head], ids[None, 1 : head + 1])[0]
+    out[:, :head] = _windows(net, ids[None, :head], ids[None, 1 : head + 1])[:, 0]
     starts = np.arange(CONTEXT, n, STRIDE) - (CONTEXT - STRIDE)
     padded = np.concatenate([ids, np.full(CONTEXT, END)])
     for low in range(0, len(starts), windows_at_once):
         at = starts[low : low + windows_at_once, None] + np.arange(CONTEXT)
-        scored = _windows(net, padded[at], padded[at + 1])[:, CONTEXT - STRIDE :].ravel()
+        scored = _windows(net, padded[at], padded[at + 1])[:, :, CONTEXT - STRIDE :].reshape(2, -1)
         first = at[0, CONTEXT - STRIDE]
-        out[first : first + len(scored)] = scored[: n - first]
+        out[:, first : first + scored.shape[1]] = scored[:, : n - first]
     return out
 
 
@@ -164,9 +170,18 @@ def _windows(net: Network, read: np.ndarray, target: np.ndarray) -> np.ndarray:
     mixture += net.last.take(read.ravel(), axis=0)
     np.exp(np.minimum(mixture, 60, out=mixture), out=mixture)
     ones = np.ones(COMPONENTS, np.float32)
-    total = mixture @ ones
+    total, begin = mixture @ ones, mixture @ net.begin
     mixture *= net.emit.take(target.ravel(), axis=0)
-    return ((mixture @ ones) / total).reshape(count, length)
+    return (np.stack([mixture @ ones, begin]) / total).reshape(2, count, length)
+
+
+def reused(words: np.ndarray) -> np.ndarray:
+    """How often each word occurs before its own position."""
+    order = np.argsort(words, kind="stable")
+    _, first, uses = np.unique(words[order], return_index=True, return_counts=True)
+    before = np.empty(len(words), np.int64)
+    before[order] = np.arange(len(words)) - np.repeat(first, uses)
+    return before
 
 
 def split_words(text: str | None) -> list[bytes]:
@@ -190,9 +205,14 @@ class Subwords:
         import tiktoken
 
         pairs = (line.split() for line in ranks.splitlines() if line)
-        self.encoding = tiktoken.Encoding(
-            "subwords", pat_str=PATTERN, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens={}
-        )
+        self.ranks = {base64.b64decode(a): int(b) for a, b in pairs}
+        self.encoding = tiktoken.Encoding("subwords", pat_str=PATTERN, mergeable_ranks=self.ranks, special_tokens={})
+
+    def begins_word(self) -> np.ndarray:
+        """True for ids that begin a word or end a text; words are encoded with a space before them."""
+        begins = np.zeros(END + 1, bool)
+        begins[[END, *(i for subword, i in self.ranks.items() if subword.startswith(b" "))]] = True
+        return begins
 
     def ids(self, word: bytes) -> list[int]:
         return self.encoding.encode_ordinary(" " + word.decode("utf-8", "replace"))
@@ -206,8 +226,10 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text in batch["text"].to_pylist():
             counts.update(split_words(text))
         keys = _word_keys(list(counts))
+        spelled = [w if len(w) <= LONGEST_FREQUENT_WORD else None for w in counts]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.append(keys, END_KEY)), pa.array([*counts.values(), batch.num_rows], pa.int64())], ["word", "n"]
+            [pa.array(np.append(keys, END_KEY)), pa.array([*spelled, b""], pa.binary()), pa.array([*counts.values(), batch.num_rows], pa.int64())],
+            ["word", "spelled", "n"],
         )
 
 
@@ -219,8 +241,18 @@ def _word_keys(distinct: list[bytes]) -> np.ndarray:
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
-    """Occurrences of every distinct word of column text, and of the end of texts."""
-    return docs.select("text").mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    """Occurrences of every distinct word of column text, and of the end of texts.
+
+    Words too long to be among the frequent ones are not spelled out.
+    """
+    counted = docs.select("text").mapInArrow(_count_words, "word long, spelled binary, n long")
+    return counted.groupBy("word", "spelled").agg(F.sum("n").alias("n"))
+
+
+def shares_of_first_subword(words: list[bytes], n: np.ndarray, subwords: Subwords) -> np.ndarray:
+    """How often each word is the one meant when its first subword begins a word."""
+    first = np.array([subwords.ids(w)[0] if w else END for w in words], np.int64)
+    return n / np.maximum(np.bincount(first, n, END + 1)[first], 1)
 
 
 def score_texts(docs: DataFrame, learn_from: DataFrame, vocabulary: str) -> DataFrame:
@@ -234,8 +266,10 @@ def score_texts(docs: DataFrame, learn_from: DataFrame, vocabulary: str) -> Data
         ranks = file.read()
     counts = staged(word_counts(learn_from), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas().sort_values("word")
+    frequent = counts.filter("spelled is not null").orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas().sort_values("word")
+    frequent_n = frequent["n"].to_numpy(np.int64)
     subwords = Subwords(ranks)
+    shares = shares_of_first_subword([bytes(w) for w in frequent["spelled"]], frequent_n, subwords)
     sample = training_sample(learn_from, TRAINING_DOCUMENTS).select("text").toPandas()["text"]
     remembered: dict[bytes, list[int]] = {}
     sequences = []
@@ -245,26 +279,27 @@ def score_texts(docs: DataFrame, learn_from: DataFrame, vocabulary: str) -> Data
             ids += remembered.get(w) or remembered.setdefault(w, subwords.ids(w))
         sequences.append(np.array([*ids, END]))
     model = spark.sparkContext.broadcast(
-        (ranks, vars(train(sequences)), frequent["word"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64))
+        (ranks, vars(train(sequences, subwords.begins_word())), frequent["word"].to_numpy(np.int64), frequent_n, shares)
     )
     unit = total + 0.1 * (distinct + 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranks, weights, common, common_n = model.value
+        ranks, weights, common, common_n, common_share = model.value
         net, encoder, index = Network(**weights), Subwords(ranks), {}
         ids_of: list[list[int]] = []
-        lengths, seen, keys = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        lengths, seen, keys, share = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
 
-        def count_of(key: np.ndarray) -> np.ndarray:
+        def known_of(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            """Counts and shares of frequent words, 0 for others."""
             if not len(common):
-                return np.zeros(len(key), np.int64)
+                return np.zeros(len(key), np.int64), np.zeros(len(key))
             at = np.minimum(np.searchsorted(common, key), len(common) - 1)
-            return np.where(common[at] == key, common_n[at], 0)
+            return np.where(common[at] == key, common_n[at], 0), np.where(common[at] == key, common_share[at], 0.0)
 
-        end_count = int(count_of(np.array([END_KEY]))[0])
+        end_count, end_share = known_of(np.array([END_KEY]))
         for batch in batches:
             if len(index) > _REMEMBERED:
-                index, ids_of, lengths, seen, keys = {}, [], lengths[:0], seen[:0], keys[:0]
+                index, ids_of, lengths, seen, keys, share = {}, [], lengths[:0], seen[:0], keys[:0], share[:0]
             texts = [split_words(t) for t in batch["text"].to_pylist()]
             new = [w for w in dict.fromkeys(w for t in texts for w in t) if w not in index]
             if new:
@@ -273,7 +308,8 @@ def score_texts(docs: DataFrame, learn_from: DataFrame, vocabulary: str) -> Data
                 new_keys = _word_keys(new)
                 ids_of += new_ids
                 lengths = np.append(lengths, [len(i) for i in new_ids])
-                keys, seen = np.append(keys, new_keys), np.append(seen, count_of(new_keys))
+                new_seen, new_share = known_of(new_keys)
+                keys, seen, share = np.append(keys, new_keys), np.append(seen, new_seen), np.append(share, new_share)
             rows = []
             for doc, text in zip(batch["doc_id"].to_pylist(), texts):
                 at = np.fromiter(map(index.__getitem__, text), np.int64, len(text))
@@ -281,11 +317,17 @@ def score_texts(docs: DataFrame, learn_from: DataFrame, vocabulary: str) -> Data
                 for i in at.tolist():
                     ids += ids_of[i]
                 ids.append(END)
-                p = np.log10(subword_probabilities(net, np.array(ids)).astype(np.float64))
+                p, begin = subword_probabilities(net, np.array(ids)).astype(np.float64)
                 first = np.append(np.cumsum(lengths[at]) - lengths[at], len(p) - 1)
-                by_word = np.add.reduceat(p, first)
+                # A word is known to begin at its first subword, and has to end before the next word.
+                starts, ends = p[first] / begin[first], np.append(begin[first[1:]], 1.0)
+                by_word = np.add.reduceat(np.log10(p), first) + np.log10(ends / begin[first])
                 n = np.append(seen[at], end_count)
-                mixed = np.log10((1 - WORD_SHARE) * 10.0**np.maximum(by_word, -300) + WORD_SHARE * n / max(total, 1))
+                by_share = starts * np.append(share[at], end_share)
+                predicted = (1 - WORD_SHARE) * 10.0**np.maximum(by_word, -300) + WORD_SHARE * by_share
+                read = np.arange(len(n))
+                reuse = REUSE / (read + REUSE_WORDS)
+                mixed = np.log10((1 - reuse * read) * predicted + reuse * np.append(reused(at), 0))
                 known = n > 0
                 rare = keys[at][~known[:-1]]
                 rows.append((doc, len(n), int(known.sum()), float(np.log10((n[known] + 0.1) / unit).sum()), float(mixed.sum()), not known[-1], rare))

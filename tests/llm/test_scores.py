@@ -79,16 +79,36 @@ def test_language_model_counts_and_probabilities(spark, monkeypatch):
         assert r.score < 0
 
 
+def test_reused_words_are_counted_before_their_position():
+    assert language_model.reused(np.array([4, 7, 4, 4, 7, 1])).tolist() == [0, 0, 1, 2, 1, 0]
+    assert language_model.reused(np.zeros(0, np.int64)).tolist() == []
+
+
 def test_attention_scores_add_up_and_see_no_later_subword(monkeypatch):
     monkeypatch.setattr(language_model, "STEPS", 60)
     rng = np.random.default_rng(0)
     language = [np.append(rng.integers(5, 25, 60), language_model.END) for _ in range(20)]
-    net = language_model.train(language)
+    begins = np.arange(language_model.END + 1) % 2 == 0
+    net = language_model.train(language, begins)
     read = np.array([[language_model.END, 7, 9]])
     every = np.arange(language_model.END + 1)
     mixture = language_model.attend(net, read)[0][0, -1]
     assert (net.emit[every] @ mixture).sum() == pytest.approx(1, abs=1e-3)
+    begin = language_model.subword_probabilities(net, np.array([language_model.END, 7, 9, 8]))[1]
+    assert begin[-1] == pytest.approx((net.emit[every[begins]] @ mixture).sum(), abs=1e-3)
     ids = np.concatenate([[language_model.END], language[0]])
     changed = np.append(ids[:-1], 3)
     a, b = (language_model.subword_probabilities(net, x) for x in (ids, changed))
-    assert np.allclose(a[:-1], b[:-1]) and len(a) == len(ids) - 1
+    assert np.allclose(a[0, :-1], b[0, :-1]) and a.shape == (2, len(ids) - 1)
+
+
+def test_model_predicts_held_out_texts_better_than_word_shares(spark):
+    """Two made-up languages: only context tells which one's words come next."""
+    rng = random.Random(9)
+    syllables = (["sch", "ein", "ung", "der"], ["eau", "oui", "tre", "qu"])
+    vocabularies = [["".join(rng.choices(own, k=4)) for _ in range(150)] for own in syllables]
+    rows = [(i, " ".join(rng.choices(vocabularies[i % 2], k=60)), None, None, 0, "") for i in range(200)]
+    docs = documents(spark, rows)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], language_model.VOCABULARY)
+    held_out = language_model.score_texts(docs, docs.filter("doc_id < 160"), path).filter("doc_id >= 160").collect()
+    assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
