@@ -4,9 +4,11 @@ Equal sets are one node. For the others the join is aware of sizes:
 
 * Light sets list all subsets that a partner may share with them: two sets whose Jaccard
   similarity reaches the threshold have a common subset that lacks few elements of either.
-* Heavy sets would have too many subsets. They are cut into a few parts by the hashes of their
-  shingles, with more parts than a similar pair has differing elements, so that a pair shares a
-  whole part. Each part has an inverted list of the sets that hold it.
+* Heavy sets would have too many subsets. They are cut into parts by the hashes of their
+  shingles. Every differing shingle spoils one part at most, so a similar pair shares one of the
+  parts that come first in a common order, if those outnumber its differing shingles. Parts of
+  many shingles come first, because unrelated sets hardly share them. Each part has an inverted
+  list of the sets that hold it.
 
 The boundary is the size where listing subsets costs more than scanning lists. Sets that meet
 form clusters, and every cluster is compared exactly, in blocks of bounded size.
@@ -16,7 +18,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import combinations
-from math import comb
+from functools import cache
+from math import comb, exp, sqrt
 
 import numpy as np
 import pandas as pd
@@ -28,8 +31,6 @@ from feedloom.llm.components import connected_components
 from feedloom.llm.hashing import mix, shingles, words
 from feedloom.llm.tables import staged, table
 
-#: Equal parts that may be empty without leaving a similar pair unnoticed.
-SPARE_PARTS = 2
 #: Reading an entry of an inverted list and comparing its set, over the cost of a subset.
 LIST_COST = 4
 #: Sizes of heavy sets fall into classes that grow by this factor; a class shares its parts.
@@ -44,30 +45,45 @@ def shingle_set(text: str | None, size: int) -> np.ndarray:
     return np.unique(shingles(parsed.hashes(starts, ends), min(size, max(len(starts), 1))))
 
 
-def _parts(largest: int, percent: int) -> int:
-    """Parts for sets up to a size: more than the differing elements of a similar pair."""
-    return (100 - percent) * 2 * largest // (100 + percent) + 1 + SPARE_PARTS
+def _differing(size: int, percent: int) -> int:
+    """Most elements that are in only one of two similar sets, the smaller or larger of this size."""
+    return (size + size * 100 // percent) * (100 - percent) // (100 + percent)
 
 
-_boundaries: dict[int, int] = {}
+@cache
+def _parts(largest: int, percent: int) -> int:
+    """Parts for a size class: so many that its sets fill more of them than a similar pair spoils."""
+    parts = _differing(largest, percent) + 1
+    while True:
+        load = largest / parts
+        filled, spread = parts * (1 - exp(-load)), sqrt(parts * exp(-load) * (1 - (1 + load) * exp(-load)))
+        if filled - 3 * spread > _differing(largest, percent) or parts > 4 * largest:
+            return parts
+        parts += 1 + parts // 50
 
 
+@cache
 def boundary(percent: int) -> int:
     """The smallest size at which scanning lists is cheaper than listing subsets."""
-    if percent not in _boundaries:
-        size = 1
-        while sum(comb(size, k) for k in range((100 - percent) * size // 100 + 1)) <= LIST_COST * _parts(size, percent):
-            size += 1
-        _boundaries[percent] = size
-    return _boundaries[percent]
+    size = 1
+    while sum(comb(size, k) for k in range((100 - percent) * size // 100 + 1)) <= LIST_COST * (_differing(size, percent) + 1):
+        size += 1
+    return size
 
 
 def size_class(size: int, percent: int) -> tuple[int, int]:
     """Number of a heavy set's size class, and the largest size in it."""
-    number, end = 0, boundary(percent)
-    while size >= end:
-        number, end = number + 1, int(end * CLASS_GROWTH) + 1
-    return number, end - 1
+    number = 0
+    while size > _class_end(number, percent):
+        number += 1
+    return number, _class_end(number, percent)
+
+
+@cache
+def _class_end(number: int, percent: int) -> int:
+    """The largest size in a class."""
+    before = _class_end(number - 1, percent) if number else boundary(percent) - 1
+    return int((before + 1) * CLASS_GROWTH)
 
 
 def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
@@ -82,19 +98,21 @@ def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
             found.append(mix(total - np.array(left_out, np.uint64)))
     largest_partner = n * 100 // percent
     if largest_partner >= boundary(percent):
-        classes = {size_class(max(n, boundary(percent)), percent), size_class(largest_partner, percent)}
-        for number, largest in sorted(classes):
-            parts = _parts(largest, percent)
+        needed, scarce = _differing(n, percent) + 1, False
+        first, last = (size_class(max(s, boundary(percent)), percent)[0] for s in (n, largest_partner))
+        for number in range(first, last + 1):
+            parts = _parts(_class_end(number, percent), percent)
             part = ((elements >> np.uint64(20)) % np.uint64(parts)).astype(np.int64)
             sums = np.zeros(parts, np.uint64)
             np.add.at(sums, part, scrambled)
-            filled = np.bincount(part, minlength=parts) > 0
-            tags = mix(np.arange(parts, dtype=np.uint64) + np.uint64((number + 1) << 32))
-            found.append(mix(sums + tags)[filled])
-            # Sets that agree in more empty parts than are spare may agree in nothing else.
-            empty = np.flatnonzero(~filled)
-            if len(empty) > SPARE_PARTS:
-                found.append(np.array([mix(tags[list(c)]).sum(dtype=np.uint64) for c in combinations(empty, SPARE_PARTS + 1)], np.uint64))
+            held = np.bincount(part, minlength=parts)
+            filled = np.flatnonzero(held)
+            keys = mix(sums[filled] + mix(filled.astype(np.uint64) + np.uint64((number + 1) << 32)))
+            found.append(keys[np.lexsort((keys, -held[filled]))[:needed]])
+            scarce |= len(filled) < needed
+        if scarce:
+            # Two sets that both fill too few parts may share none; they meet in single elements.
+            found.append(mix(np.sort(scrambled)[: n - -(-n * percent // 100) + 1] + np.uint64(0x2545F491)))
     return np.unique(np.concatenate(found))
 
 

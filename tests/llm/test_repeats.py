@@ -61,6 +61,22 @@ def test_similar_groups_match_the_comparison_of_all_pairs(spark):
         assert {d: (r.n_shingles, r.component_id) for d, r in found.items()} == {d: (len(sets[d]), group[d]) for d in sets}
 
 
+def test_only_related_sets_share_signatures():
+    """Similar sets at the very threshold always meet; unrelated ones of any content don't."""
+    rng = np.random.default_rng(4)
+    draw = lambda n: rng.integers(0, 1 << 64, n, np.uint64)
+    for percent in (60, 80, 90):
+        for n in [*range(1, 60), *rng.integers(60, 3_000, 150).tolist()]:
+            a = draw(n)
+            differ = (100 - percent) * n // (100 + percent)
+            smaller, edited = a[: -(-n * percent // 100)], np.append(a[differ:], draw(differ))
+            for b in (smaller, edited):
+                assert np.intersect1d(jaccard_join.signatures(a, percent), jaccard_join.signatures(b, percent)).size
+    keys = np.concatenate([jaccard_join.signatures(draw(n), 80) for n in rng.integers(100, 400, 1_000)])
+    assert len(np.unique(keys)) == len(keys)
+    assert len(jaccard_join.signatures(draw(35_000), 80)) < 35_000
+
+
 def test_large_clusters_are_compared_block_by_block(spark, monkeypatch):
     whole = by_id(jaccard_join.similar_groups(documents(spark), 2, 60))
     monkeypatch.setattr(jaccard_join, "BLOCK_DOCUMENTS", 3)
