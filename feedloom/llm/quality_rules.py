@@ -2,8 +2,9 @@
 
 Fixed cut-offs punish languages with long words or sources with many symbols. Here every
 (language, source) group gets its own fences, read from quantile sketches of its documents.
-Sketches merge, so small groups fall back on the merged sketch of their language and then of
-the corpus without another pass over the texts. All steps are built-in Spark functions.
+Few documents say little about their group, so its fences widen towards those of its language
+and of the corpus, the more the smaller it is. Sketches merge, so the wider fences need no other
+pass over the texts. All steps are built-in Spark functions.
 """
 
 from __future__ import annotations
@@ -15,8 +16,8 @@ from feedloom.llm.tables import BETWEEN_WORDS, WORD, let, staged, table
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-#: Groups with fewer documents use the sketch of the next wider group.
-MIN_GROUP = 200
+#: With so many documents, a group's fences lie halfway between its own and wider ones.
+HALF_WIDENED = 200
 #: A fence lies this many interquartile ranges outside the quartiles ...
 FENCE_RANGES = 3.0
 #: ... and at least this far, so that groups of nearly equal documents keep their outliers.
@@ -119,22 +120,23 @@ def group_fences(measured: DataFrame) -> DataFrame:
         return df.select(*[F.col(k).alias(f"{name}_{k}") for k in keys], F.struct("n", *RATIOS).alias(name))
 
     own, lang, all_ = packed(sketches, "own"), packed(by_lang, "wide"), packed(overall, "corpus")
-    chosen = (
-        own.join(lang, F.col("own_lang").eqNullSafe(F.col("wide_lang")))
-        .join(F.broadcast(all_))  # one row
-        .withColumn(
-            "s",
-            F.when(F.col("own.n") >= MIN_GROUP, F.col("own"))
-            .when(F.col("wide.n") >= MIN_GROUP, F.col("wide"))
-            .otherwise(F.col("corpus")),
-        )
-    )
+    together = own.join(lang, F.col("own_lang").eqNullSafe(F.col("wide_lang"))).join(F.broadcast(all_))  # one row
+
+    def fence(ratio: str, group: str) -> tuple[Column, Column]:
+        q = lambda p: F.kll_sketch_get_quantile_double(F.col(f"{group}.{ratio}"), F.lit(p))
+        reach = F.greatest(F.lit(RATIOS[ratio]), FENCE_RANGES * (q(0.75) - q(0.25)))
+        return q(0.25) - reach, q(0.75) + reach
+
     fences = []
-    for k, least in RATIOS.items():
-        q = lambda p, k=k: F.kll_sketch_get_quantile_double(F.col(f"s.{k}"), F.lit(p))
-        reach = F.greatest(F.lit(least), FENCE_RANGES * (q(0.75) - q(0.25)))
-        fences += [(q(0.25) - reach).alias(f"{k}_low"), (q(0.75) + reach).alias(f"{k}_high")]
-    return chosen.select(F.col("own_lang").alias("fence_lang"), F.col("own_source").alias("fence_source"), *fences)
+    for k in RATIOS:
+        low, high = fence(k, "corpus")
+        for group in ("wide", "own"):
+            share = HALF_WIDENED / (HALF_WIDENED + F.col(f"{group}.n"))
+            own_low, own_high = fence(k, group)
+            low = own_low - share * F.greatest(own_low - low, F.lit(0.0))
+            high = own_high + share * F.greatest(high - own_high, F.lit(0.0))
+        fences += [low.alias(f"{k}_low"), high.alias(f"{k}_high")]
+    return together.select(F.col("own_lang").alias("fence_lang"), F.col("own_source").alias("fence_source"), *fences)
 
 
 def judge(measured: DataFrame) -> DataFrame:

@@ -40,6 +40,18 @@ def test_rules_keep_columns_and_reject_outliers_of_a_group(spark):
     assert quality_rules.keep_good_documents(documents(spark, [])).count() == 0
 
 
+def test_small_groups_have_fences_of_their_own(spark):
+    """A source that writes many symbols keeps its documents, however few they are."""
+    rng = random.Random(3)
+    marked = lambda mark: " ".join(w + mark for w in sentence(rng, 80).split())
+    rows = [(i, sentence(rng, 80), "en", "plain", 0, "") for i in range(400)]
+    rows += [(1000 + i, marked("$$$"), "en", "prices", 0, "") for i in range(40)]
+    rows += [(2000 + i, marked("$$$"), "en", "few prices", 0, "") for i in range(3)]
+    rows += [(3000, marked("$" * 20), "en", "prices", 0, "")]
+    kept = {r.doc_id for r in quality_rules.keep_good_documents(documents(spark, rows)).collect()}
+    assert kept == {r[0] for r in rows} - {3000}
+
+
 def test_languages_of_new_texts(spark):
     syllables = {"xx": ["sch", "ein", "ung"], "yy": ["eau", "oui", "tre"]}
     rng = random.Random(5)
