@@ -3,19 +3,23 @@
 The network reads the subwords before a position with one attention head and mixes a number of
 learned subword distributions by what it read. It is trained here in numpy on a bounded sample.
 It predicts the first subword of a word. The rest of the word is predicted twice, by the network
-and by how often each of the most frequent words follows its first subword, and both are
-averaged. Words that the text has used already get some extra probability. The shares and the unigram baseline count all documents of the training part.
+and by how often each word is the one that its first subword begins, and both are averaged. Words
+that the text has used already get some extra probability. The shares and the unigram baseline
+count all words of all documents of the training part. Tasks hold the counts of the most frequent
+words; the other words of a text meet theirs in a join, with the same result.
 """
 
 from __future__ import annotations
 
 import base64
 import os
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,8 +37,9 @@ CONTEXT, STRIDE = 16, 12
 WIDTH, COMPONENTS = 8, 32
 #: The network learns from about this many documents of the training part, in so many steps.
 TRAINING_DOCUMENTS, STEPS, BATCH = 2_000, 3_000, 64
-#: Words whose corpus share is part of the model; others are known by their subwords alone.
-FREQUENT_WORDS, LONGEST_FREQUENT_WORD = 1 << 17, 64
+#: Words whose counts every task holds; it saves their way through the join.
+FREQUENT_WORDS = 1 << 17
+#: Weight of the corpus shares of whole words against the network.
 WORD_SHARE = 0.6
 #: Weight of the words used so far in a long text; half of it after ``REUSE_WORDS`` words.
 REUSE, REUSE_WORDS = 0.15, 100
@@ -218,19 +223,25 @@ class Subwords:
         return self.encoding.encode_ordinary(" " + word.decode("utf-8", "replace"))
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    from collections import Counter
+def _count_words(ranks: Broadcast):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        subwords, first = Subwords(ranks.value), {}
+        for batch in batches:
+            counts: Counter[bytes] = Counter()
+            for text in batch["text"].to_pylist():
+                counts.update(split_words(text))
+            if len(first) > _REMEMBERED:
+                first = {}
+            for w in counts:
+                if w not in first:
+                    first[w] = subwords.ids(w)[0]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.append(_word_keys(list(counts)), END_KEY)), pa.array([*map(first.get, counts), END], pa.int64()),
+                 pa.array([*counts.values(), batch.num_rows], pa.int64())],
+                ["word", "first", "n"],
+            )
 
-    for batch in batches:
-        counts: Counter[bytes] = Counter()
-        for text in batch["text"].to_pylist():
-            counts.update(split_words(text))
-        keys = _word_keys(list(counts))
-        spelled = [w if len(w) <= LONGEST_FREQUENT_WORD else None for w in counts]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.append(keys, END_KEY)), pa.array([*spelled, b""], pa.binary()), pa.array([*counts.values(), batch.num_rows], pa.int64())],
-            ["word", "spelled", "n"],
-        )
+    return count
 
 
 def _word_keys(distinct: list[bytes]) -> np.ndarray:
@@ -240,19 +251,17 @@ def _word_keys(distinct: list[bytes]) -> np.ndarray:
     return Text(np.frombuffer(b"".join(distinct), np.uint8)).hashes(starts, ends).view(np.int64)
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """Occurrences of every distinct word of column text, and of the end of texts.
-
-    Words too long to be among the frequent ones are not spelled out.
-    """
-    counted = docs.select("text").mapInArrow(_count_words, "word long, spelled binary, n long")
-    return counted.groupBy("word", "spelled").agg(F.sum("n").alias("n"))
+def word_counts(docs: DataFrame, ranks: Broadcast) -> DataFrame:
+    """Occurrences of every distinct word of column text, and of the end of texts, with the first subword."""
+    counted = docs.select("text").mapInArrow(_count_words(ranks), "word long, first long, n long")
+    return counted.groupBy("word", "first").agg(F.sum("n").alias("n"))
 
 
-def shares_of_first_subword(words: list[bytes], n: np.ndarray, subwords: Subwords) -> np.ndarray:
-    """How often each word is the one meant when its first subword begins a word."""
-    first = np.array([subwords.ids(w)[0] if w else END for w in words], np.int64)
-    return n / np.maximum(np.bincount(first, n, END + 1)[first], 1)
+def with_shares(counts: DataFrame) -> DataFrame:
+    """Word, n and share: how often each word is the one meant when its first subword begins a word."""
+    # One row per subword at most.
+    totals = counts.groupBy("first").agg(F.sum("n").alias("first_n"))
+    return counts.join(F.broadcast(totals), "first").select("word", "n", (F.col("n") / F.col("first_n")).alias("share"))
 
 
 def score_texts(docs: DataFrame, learn_from: DataFrame, vocabulary: str) -> DataFrame:
@@ -264,12 +273,12 @@ def score_texts(docs: DataFrame, learn_from: DataFrame, vocabulary: str) -> Data
     spark = docs.sparkSession
     with open(vocabulary, "rb") as file:
         ranks = file.read()
-    counts = staged(word_counts(learn_from), "word-counts")
+    shared_ranks = spark.sparkContext.broadcast(ranks)
+    counts = staged(with_shares(staged(word_counts(learn_from, shared_ranks), "word-counts")), "word-shares")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = counts.filter("spelled is not null").orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas().sort_values("word")
-    frequent_n = frequent["n"].to_numpy(np.int64)
+    # The end of texts comes first: every text has one.
+    frequent = counts.orderBy(F.col("word") != END_KEY, F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas().sort_values("word")
     subwords = Subwords(ranks)
-    shares = shares_of_first_subword([bytes(w) for w in frequent["spelled"]], frequent_n, subwords)
     sample = training_sample(learn_from, TRAINING_DOCUMENTS).select("text").toPandas()["text"]
     remembered: dict[bytes, list[int]] = {}
     sequences = []
@@ -279,13 +288,13 @@ def score_texts(docs: DataFrame, learn_from: DataFrame, vocabulary: str) -> Data
             ids += remembered.get(w) or remembered.setdefault(w, subwords.ids(w))
         sequences.append(np.array([*ids, END]))
     model = spark.sparkContext.broadcast(
-        (ranks, vars(train(sequences, subwords.begins_word())), frequent["word"].to_numpy(np.int64), frequent_n, shares)
+        (vars(train(sequences, subwords.begins_word())), *(frequent[c].to_numpy(t) for c, t in (("word", np.int64), ("n", np.int64), ("share", float))))
     )
     unit = total + 0.1 * (distinct + 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranks, weights, common, common_n, common_share = model.value
-        net, encoder, index = Network(**weights), Subwords(ranks), {}
+        weights, common, common_n, common_share = model.value
+        net, encoder, index = Network(**weights), Subwords(shared_ranks.value), {}
         ids_of: list[list[int]] = []
         lengths, seen, keys, share = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
 
@@ -323,39 +332,48 @@ def score_texts(docs: DataFrame, learn_from: DataFrame, vocabulary: str) -> Data
                 starts, ends = p[first] / begin[first], np.append(begin[first[1:]], 1.0)
                 by_word = np.add.reduceat(np.log10(p), first) + np.log10(ends / begin[first])
                 n = np.append(seen[at], end_count)
-                by_share = starts * np.append(share[at], end_share)
-                predicted = (1 - WORD_SHARE) * 10.0**np.maximum(by_word, -300) + WORD_SHARE * by_share
                 read = np.arange(len(n))
                 reuse = REUSE / (read + REUSE_WORDS)
-                mixed = np.log10((1 - reuse * read) * predicted + reuse * np.append(reused(at), 0))
+                # The probability of a word is ``fixed`` and ``by_share`` times its share.
+                fixed = (1 - reuse * read) * (1 - WORD_SHARE) * 10.0**np.maximum(by_word, -300) + reuse * np.append(reused(at), 0)
+                by_share = (1 - reuse * read) * WORD_SHARE * starts
                 known = n > 0
-                rare = keys[at][~known[:-1]]
-                rows.append((doc, len(n), int(known.sum()), float(np.log10((n[known] + 0.1) / unit).sum()), float(mixed.sum()), not known[-1], rare))
+                here = np.append(known[:-1], True)
+                mixed = np.log10(fixed + by_share * np.append(share[at], end_share))[here].sum()
+                rare = (keys[at][~here[:-1]], fixed[~here], by_share[~here])
+                rows.append((doc, len(n), int(known.sum()), float(np.log10((n[known] + 0.1) / unit).sum()), float(mixed), not known[-1], rare))
             doc, tokens, known, base, mixed, no_end, rare = zip(*rows) if rows else [[]] * 7
+            ends = np.cumsum([0, *(len(r[0]) for r in rare)])
+            columns = [pa.array(np.concatenate(c)) for c in zip(*rare)] or [pa.array([], t) for t in (pa.int64(), pa.float64(), pa.float64())]
+            words = pa.StructArray.from_arrays(columns, ["word", "fixed", "by_share"])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(doc, batch.schema.field("doc_id").type), pa.array(tokens, pa.int64()), pa.array(known, pa.int64()),
-                 pa.array(base, pa.float64()), pa.array(mixed, pa.float64()), pa.array(no_end, pa.bool_()), pa.array(rare, pa.list_(pa.int64()))],
+                 pa.array(base, pa.float64()), pa.array(mixed, pa.float64()), pa.array(no_end, pa.bool_()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), words)],
                 ["doc_id", "n_tokens", "n_known", "base_score", "score", "no_end", "rare"],
             )
 
     id_type = dict(docs.dtypes)["doc_id"]
     scored = staged(
         docs.select("doc_id", "text")
-        .mapInArrow(score, f"doc_id {id_type}, n_tokens long, n_known long, base_score double, score double, no_end boolean, rare array<long>"),
+        .mapInArrow(score, f"doc_id {id_type}, n_tokens long, n_known long, base_score double, score double, no_end boolean, rare array<struct<word: long, fixed: double, by_share: double>>")
+        .withColumn("row", F.monotonically_increasing_id()),
         "language-scores",
     )
     # Words beyond the frequent ones meet their counts in a join.
     token = lambda n: F.log10((F.coalesce(n, F.lit(0)) + 0.1) / F.lit(float(unit)))
     rest = (
-        scored.select("doc_id", F.explode("rare").alias("word")).join(counts, "word", "left")
-        .groupBy(F.col("doc_id").alias("rare_id"))
-        .agg(F.sum(token(F.col("n"))).alias("rare_score"), F.count("n").alias("rare_known"))
+        scored.select("row", F.inline("rare")).join(counts, "word", "left")
+        .groupBy(F.col("row").alias("rare_row"))
+        .agg(
+            F.sum(token(F.col("n"))).alias("rare_base"), F.count("n").alias("rare_known"),
+            F.sum(F.log10(F.col("fixed") + F.col("by_share") * F.coalesce("share", F.lit(0.0)))).alias("rare_score"),
+        )
     )
-    return scored.join(rest, F.col("doc_id") == F.col("rare_id"), "left").select(
+    return scored.join(rest, F.col("row") == F.col("rare_row"), "left").select(
         "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(int(total)).cast("long").alias("train_tokens"),
-        (F.col("base_score") + F.coalesce("rare_score", F.lit(0.0)) + F.when(F.col("no_end"), token(F.lit(0))).otherwise(0.0)).alias("base_score"),
-        "score",
+        (F.col("base_score") + F.coalesce("rare_base", F.lit(0.0)) + F.when(F.col("no_end"), token(F.lit(0))).otherwise(0.0)).alias("base_score"),
+        (F.col("score") + F.coalesce("rare_score", F.lit(0.0))).alias("score"),
     )
 
 

@@ -91,6 +91,17 @@ def test_language_model_counts_and_probabilities(spark, monkeypatch):
         assert r.score < 0
 
 
+def test_scores_do_not_depend_on_which_words_tasks_hold(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "STEPS", 60)
+    docs = documents(spark)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], language_model.VOCABULARY)
+    scores = []
+    for held in (1 << 17, 5):
+        monkeypatch.setattr(language_model, "FREQUENT_WORDS", held)
+        scores.append({r.doc_id: r.score for r in language_model.score_texts(docs, docs.filter("doc_id % 2 = 0"), path).collect()})
+    assert scores[0] == pytest.approx(scores[1])
+
+
 def test_reused_words_are_counted_before_their_position():
     assert language_model.reused(np.array([4, 7, 4, 4, 7, 1])).tolist() == [0, 0, 1, 2, 1, 0]
     assert language_model.reused(np.zeros(0, np.int64)).tolist() == []
