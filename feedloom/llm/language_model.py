@@ -1,7 +1,8 @@
 """Scores documents with a small causal self-attention model on subword ids.
 
 The network reads the subwords before a position with one attention head and mixes a number of
-learned subword distributions by what it read. It is trained here in numpy on a bounded sample.
+learned subword distributions by what it read. Its attention weights are trained here in numpy on
+a bounded sample; the distributions are then learned from all successive subwords of the corpus.
 It predicts the first subword of a word. The rest of the word is predicted twice, by the network
 and by how often each word is the one that its first subword begins, and both are averaged. Words
 that the text has used already get some extra probability. The shares and the unigram baseline
@@ -35,7 +36,7 @@ END = 50_256
 #: Positions that the attention sees, and how many of them a window scores; the rest is context.
 CONTEXT, STRIDE = 16, 12
 WIDTH, COMPONENTS = 8, 32
-#: The network learns from about this many documents of the training part, in so many steps.
+#: The attention weights come from about this many documents of the training part, in so many steps.
 TRAINING_DOCUMENTS, STEPS, BATCH = 2_000, 3_000, 64
 #: Words whose counts every task holds; it saves their way through the join.
 FREQUENT_WORDS = 1 << 17
@@ -225,19 +226,24 @@ class Subwords:
 
 def _count_words(ranks: Broadcast):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        subwords, first = Subwords(ranks.value), {}
+        subwords, ids_of = Subwords(ranks.value), {}
         for batch in batches:
             counts: Counter[bytes] = Counter()
+            if len(ids_of) > _REMEMBERED:
+                ids_of = {}
+            ids = [END]
             for text in batch["text"].to_pylist():
-                counts.update(split_words(text))
-            if len(first) > _REMEMBERED:
-                first = {}
-            for w in counts:
-                if w not in first:
-                    first[w] = subwords.ids(w)[0]
+                words = split_words(text)
+                counts.update(words)
+                for w in words:
+                    ids += ids_of.get(w) or ids_of.setdefault(w, subwords.ids(w))
+                ids.append(END)
+            stream = np.array(ids)
+            pairs, uses = np.unique(stream[:-1] * (END + 1) + stream[1:], return_counts=True)
+            first = [*(ids_of[w][0] for w in counts), END, *[None] * len(pairs)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.append(_word_keys(list(counts)), END_KEY)), pa.array([*map(first.get, counts), END], pa.int64()),
-                 pa.array([*counts.values(), batch.num_rows], pa.int64())],
+                [pa.array(np.concatenate([_word_keys(list(counts)), [END_KEY], pairs])), pa.array(first, pa.int64()),
+                 pa.array([*counts.values(), batch.num_rows, *uses.tolist()], pa.int64())],
                 ["word", "first", "n"],
             )
 
@@ -252,7 +258,11 @@ def _word_keys(distinct: list[bytes]) -> np.ndarray:
 
 
 def word_counts(docs: DataFrame, ranks: Broadcast) -> DataFrame:
-    """Occurrences of every distinct word of column text, and of the end of texts, with the first subword."""
+    """Occurrences of every distinct word of column text, and of the end of texts, with the first subword.
+
+    Rows without a first subword count pairs of successive subwords: word is the earlier id times
+    ``END + 1`` plus the later one.
+    """
     counted = docs.select("text").mapInArrow(_count_words(ranks), "word long, first long, n long")
     return counted.groupBy("word", "first").agg(F.sum("n").alias("n"))
 
@@ -260,10 +270,51 @@ def word_counts(docs: DataFrame, ranks: Broadcast) -> DataFrame:
 def with_shares(counts: DataFrame) -> DataFrame:
     """Word, n and share: how often each word is the one meant when its first subword begins a word."""
     # One row per subword at most.
+    counts = counts.filter("first is not null")
     totals = counts.groupBy("first").agg(F.sum("n").alias("first_n"))
     return counts.join(F.broadcast(totals), "first").select("word", "n", (F.col("n") / F.col("first_n")).alias("share"))
 
 
+def learn_distributions(net: Network, counts: DataFrame, begins_word: np.ndarray) -> None:
+    """Estimate the network's distributions from all successive subwords in ``word_counts``.
+
+    Each pair counts for the distributions that explain it, given what its earlier subword says
+    by itself. Tasks add up their pairs, so one row per subword reaches the driver.
+    """
+    names = [f"c{i}" for i in range(COMPONENTS)]
+    alone = attend(net, np.arange(END + 1)[:, None])[0][:, 0]
+    model = counts.sparkSession.sparkContext.broadcast((alone, net.emit))
+
+    def explain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        mixture, emit = model.value
+        explained = np.zeros((END + 1, COMPONENTS))
+        for batch in batches:
+            before, after = np.divmod(batch["word"].to_numpy(), END + 1)
+            order = np.argsort(after, kind="stable")
+            before, after, n = before[order], after[order], batch["n"].to_numpy()[order]
+            share = mixture[before].astype(float) * emit[after]
+            share *= (n / share.sum(axis=1))[:, None]
+            subword, start = np.unique(after, return_index=True)
+            if len(subword):
+                explained[subword] += np.add.reduceat(share, start, axis=0)
+        used = np.flatnonzero(explained.any(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(used), *map(pa.array, explained[used].T.copy())], ["subword", *names])
+
+    found = (
+        counts.filter("first is null").select("word", "n")
+        .mapInArrow(explain, ", ".join(["subword long", *(f"{c} double" for c in names)]))
+        .groupBy("subword").agg(*[F.sum(c).alias(c) for c in names]).toPandas()
+    )
+    if found.empty:
+        return
+    explained = np.zeros((END + 1, COMPONENTS))
+    explained[found["subword"]] = found[names]
+    unigram = explained.sum(axis=1) + 0.01
+    explained += 50 * (unigram / unigram.sum())[:, None]
+    net.emit = (explained / explained.sum(axis=0)).astype(np.float32)
+    net.begin = net.emit[begins_word].sum(axis=0)
+
+
 def score_texts(docs: DataFrame, learn_from: DataFrame, vocabulary: str) -> DataFrame:
     """One row per document: doc_id, n_tokens, n_known, train_tokens, base_score and score.
 
@@ -274,7 +325,8 @@ def score_texts(docs: DataFrame, learn_from: DataFrame, vocabulary: str) -> Data
     with open(vocabulary, "rb") as file:
         ranks = file.read()
     shared_ranks = spark.sparkContext.broadcast(ranks)
-    counts = staged(with_shares(staged(word_counts(learn_from, shared_ranks), "word-counts")), "word-shares")
+    counted = staged(word_counts(learn_from, shared_ranks), "word-counts")
+    counts = staged(with_shares(counted), "word-shares")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     # The end of texts comes first: every text has one.
     frequent = counts.orderBy(F.col("word") != END_KEY, F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas().sort_values("word")
@@ -287,8 +339,10 @@ def score_texts(docs: DataFrame, learn_from: DataFrame, vocabulary: str) -> Data
         for w in split_words(text):
             ids += remembered.get(w) or remembered.setdefault(w, subwords.ids(w))
         sequences.append(np.array([*ids, END]))
+    net = train(sequences, subwords.begins_word())
+    learn_distributions(net, counted, subwords.begins_word())
     model = spark.sparkContext.broadcast(
-        (vars(train(sequences, subwords.begins_word())), *(frequent[c].to_numpy(t) for c, t in (("word", np.int64), ("n", np.int64), ("share", float))))
+        (vars(net), *(frequent[c].to_numpy(t) for c, t in (("word", np.int64), ("n", np.int64), ("share", float))))
     )
     unit = total + 0.1 * (distinct + 1)
 

@@ -135,3 +135,19 @@ def test_model_predicts_held_out_texts_better_than_word_shares(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], language_model.VOCABULARY)
     held_out = language_model.score_texts(docs, docs.filter("doc_id < 160"), path).filter("doc_id >= 160").collect()
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
+
+
+def test_model_learns_from_texts_outside_its_sample(spark, monkeypatch):
+    """New words of a made-up language that the sample lacks score nearly as if it were there."""
+    monkeypatch.setattr(language_model, "STEPS", 300)
+    rng = random.Random(9)
+    syllables = (["sch", "ein", "ung", "der"], ["eau", "oui", "tre", "qu"])
+    rows = [(i, " ".join("".join(rng.choices(syllables[i % 2], k=5)) for _ in range(60)), None, None, 0, "") for i in range(200)]
+    docs = documents(spark, rows)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], language_model.VOCABULARY)
+    scores = []
+    for sample in ("true", "doc_id % 2 = 0"):
+        monkeypatch.setattr(language_model, "training_sample", lambda docs, n, sample=sample: docs.filter(sample))
+        found = language_model.score_texts(docs, docs.filter("doc_id < 160"), path).filter("doc_id >= 160 and doc_id % 2 = 1")
+        scores.append(sum(r.score for r in found.collect()))
+    assert scores[1] > 1.15 * scores[0]
