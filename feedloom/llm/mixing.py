@@ -172,20 +172,30 @@ def text_size(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def _row_hash() -> Column:
+    missing = F.lit("\0none")
+    return F.xxhash64("doc_id", F.coalesce("source", missing), F.coalesce("text", missing))
+
+
+def _number(row_hash: str) -> Column:
+    """Numbers rows of equal id, source and text from 1; they are interchangeable."""
+    return F.row_number().over(Window.partitionBy(row_hash).orderBy(row_hash))
+
+
 def mix_plan(docs: DataFrame) -> DataFrame:
-    """One row per document: doc_id, source, size, source_size, target, copies and taken.
+    """One row per document: doc_id, source, size, source_size, target, copies, taken and row_hash.
 
     NULL texts have size 0, NULL sources form a source of their own, and rows that share a
-    doc_id are drawn each for itself but in a fixed order, so reruns agree.
+    doc_id, even equal ones, are drawn each for itself but in a fixed order, so reruns agree.
     """
-    sized = staged(docs.select("doc_id", "source", text_size(F.col("text")).alias("size")), "mix-sizes")
+    sized = staged(docs.select("doc_id", "source", text_size(F.col("text")).alias("size"), _row_hash().alias("row_hash")), "mix-sizes")
     targets = staged(source_targets(sized), "mix-targets")
-    # Repeated ids need distinct keys to find their own result again.
+    # Equal rows need distinct keys to find their own result again.
     keyed = sized.withColumn("source_hash", F.xxhash64(F.coalesce("source", F.lit("\0none")))).withColumn(
-        "doc_order", F.xxhash64("doc_id", "source_hash", "size")
+        "doc_order", F.xxhash64("row_hash", _number("row_hash"))
     )
     wanted = keyed.join(targets, keyed.source.eqNullSafe(targets.source)).select(
-        "doc_id", keyed.source, "source_hash", "doc_order", "size", "source_size", "target",
+        "doc_id", keyed.source, "source_hash", "doc_order", "row_hash", "size", "source_size", "target",
         F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0).alias("rate"),
     )
     fraction = F.col("rate") - F.floor("rate")
@@ -194,19 +204,22 @@ def mix_plan(docs: DataFrame) -> DataFrame:
     ).select("doc_order", "p")
     copies = (F.floor("rate") + F.col("p")).cast("int")
     return wanted.join(drawn, "doc_order").select(
-        "doc_id", "source", "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken")
+        "doc_id", "source", "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken"), "row_hash"
     )
 
 
 def mix_documents(docs: DataFrame) -> DataFrame:
     """The mix itself: every document as often as it is taken, numbered in ``mix_copy``."""
-    plan = mix_plan(docs).filter("copies > 0").select(F.col("doc_id").alias("mix_id"), F.col("source").alias("mix_source"), F.col("size").alias("mix_size"), "copies").distinct()
-    same = (
-        F.col("doc_id").eqNullSafe(F.col("mix_id"))
-        & F.col("source").eqNullSafe(F.col("mix_source"))
-        & (text_size(F.col("text")) == F.col("mix_size"))
+    # Equal rows share a list with the copies of each; only such rows have more than one entry.
+    plan = mix_plan(docs).groupBy(F.col("row_hash").alias("mix_row")).agg(F.sort_array(F.collect_list("copies"), asc=False).alias("mix_copies"))
+    taken = docs.withColumn("mix_hash", _row_hash()).join(plan.filter("mix_copies[0] > 0"), F.col("mix_hash") == F.col("mix_row"))
+    copies = F.get("mix_copies", F.col("mix_number") - 1)
+    return (
+        taken.withColumn("mix_number", _number("mix_hash"))
+        .filter(copies > 0)
+        .withColumn("mix_copy", F.explode(F.sequence(F.lit(1), copies)))
+        .drop("mix_hash", "mix_row", "mix_copies", "mix_number")
     )
-    return docs.join(plan, same).withColumn("mix_copy", F.explode(F.sequence(F.lit(1), "copies"))).drop(*plan.columns)
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -66,3 +66,12 @@ def test_mix_meets_its_targets_and_repeats_itself(spark, monkeypatch):
     mixed = mixing.mix_documents(docs)
     assert mixed.columns == [*docs.columns, "mix_copy"] and mixed.count() == sum(r.copies for r in plan)
     assert mixing.mix_documents(documents(spark, [])).count() == 0
+
+
+def test_equal_rows_are_drawn_each_for_itself(spark):
+    rows = [(None, "w " * 9, None, "a", 0, "")] * 300 + [(i, "w " * 3, None, "b", 0, "") for i in range(300)]
+    docs = documents(spark, rows)
+    plan = [r for r in mixing.mix_plan(docs).collect() if r.source == "a"]
+    assert len(plan) == 300 and abs(sum(r.taken for r in plan) - plan[0].target) <= 3
+    mixed = mixing.mix_documents(docs)
+    assert mixed.filter("source = 'a'").count() == sum(r.copies for r in plan)
