@@ -85,10 +85,11 @@ class WarcReader(DataSourceReader):
             record["payload_digest"] = (record["payload_digest"] or "").removeprefix("sha1:") or None
             if all(record[c] in values for c, values in self.wanted.items()):
                 if headers.get("content-type", "").startswith("application/http") and length:
-                    stream.readline()  # the status line
+                    status = stream.readline()
                     http, used = _header_lines(stream)
-                    record["payload_bytes"] = int(http["content-length"])
-                    length -= len(_STATUS) + used
+                    length -= len(status) + used
+                    # Chunked responses don't name their length.
+                    record["payload_bytes"] = int(http.get("content-length", length))
                 else:
                     record["payload_bytes"] = length
                 if with_payload and record["record_type"] != "revisit":

@@ -75,3 +75,15 @@ def test_equal_rows_are_drawn_each_for_itself(spark):
     assert len(plan) == 300 and abs(sum(r.taken for r in plan) - plan[0].target) <= 3
     mixed = mixing.mix_documents(docs)
     assert mixed.filter("source = 'a'").count() == sum(r.copies for r in plan)
+
+
+def test_archives_of_other_writers_are_read(spark, scratch):
+    """Made-up responses with another status and without a length of their own."""
+    bodies = {"a": b"HTTP/1.1 404 Not Found\r\nContent-Length: 4\r\n\r\ngone", "b": b"HTTP/1.0 200 Fine\r\nTransfer-Encoding: chunked\r\n\r\n2\r\nok\r\n0\r\n\r\n", "c": b"HTTP/1.1 200 OK\r\nContent-Length: 3\r\n\r\nend"}
+    with open(f"{scratch}/crawl.warc", "wb") as file:
+        for name, body in bodies.items():
+            head = f"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:{name}>\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: {len(body)}\r\n\r\n"
+            file.write(head.encode() + body + b"\r\n\r\n")
+    found = {r.record_id: (r.payload_bytes, bytes(r.payload)) for r in warc.read_archives(spark, scratch).collect()}
+    payloads = {f"<urn:{n}>": b.split(b"\r\n\r\n", 1)[1] for n, b in bodies.items()}
+    assert found == {n: (len(p), p) for n, p in payloads.items()}
