@@ -15,8 +15,6 @@ from feedloom.llm.tables import held_out, table
 
 NGRAMS = (1, 2, 3)
 BUCKETS = 1 << 16
-#: The model learns from about this many labelled documents, picked by a hash of their id.
-TRAINING_DOCUMENTS = 20_000
 SMOOTHING = 0.5
 UNDETERMINED = "und"
 _LETTER = re.compile(r"[^\W\d_]")
@@ -107,5 +105,5 @@ def identified_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of every document; a fifth of the documents is held out of training."""
     docs = table(spark, folder, "documents").select("doc_id", "text", "lang")
     outside = held_out(F.col("doc_id"), 5, 0)
-    model = train(training_sample(docs.filter(~outside & F.col("lang").isNotNull()), TRAINING_DOCUMENTS))
+    model = train(docs.filter(~outside & F.col("lang").isNotNull()))
     return predict(docs, *model).select("doc_id", outside.alias("held_out"), "lang_pred", "score")

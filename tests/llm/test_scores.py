@@ -64,6 +64,16 @@ def test_languages_of_new_texts(spark):
     assert found[0][1] > 0.9 and found[2][1] == 0
 
 
+def test_a_rare_language_is_learned_from_few_texts_among_many(spark, scratch):
+    rare = "doc_id in (1, 2)"
+    docs = spark.range(200_000).selectExpr("id as doc_id").selectExpr(
+        "doc_id", f"if({rare}, 'eau oui tre quoi', 'schein ungen') as text", f"if({rare}, 'yy', 'xx') as lang"
+    )
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    found = language_id.identified_languages(spark, scratch).filter(rare).collect()
+    assert [r.lang_pred for r in found] == ["yy", "yy"]
+
+
 def test_classifier_separates_held_out_texts(spark):
     rng = random.Random(7)
     make = lambda good: sentence(rng, 40) if good else " ".join(w + "%%" for w in sentence(rng, 40).split())
