@@ -20,6 +20,7 @@ found by an aggregation and a join, neither of which gathers the blocks of an an
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -49,17 +50,33 @@ class Words:
         inside[1:-1] = SPACED[raw]
         edges = np.flatnonzero(np.diff(inside))
         self.starts, self.ends = edges[::2], edges[1::2]
-        words = Text(raw).hashes(self.starts, self.ends)
-        self.up, self.down = _powers(len(words) + 1)
-        self.sums = np.zeros(len(words) + 1, np.uint64)
-        np.cumsum(words * self.up[: len(words)], out=self.sums[1:])
 
     def __len__(self) -> int:
         return len(self.starts)
 
+    @cached_property
+    def sums(self) -> np.ndarray:
+        """Running sums over the hashes of the words."""
+        words = Text(np.frombuffer(self.data, np.uint8)).hashes(self.starts, self.ends)
+        return np.append(np.uint64(0), np.cumsum(words * _powers(len(words))[0][: len(words)]))
+
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Hashes of the word sequences [start, end), whatever stands between the words."""
-        return mix((self.sums[ends] - self.sums[starts]) * self.down[starts] + (ends - starts).astype(np.uint64))
+        down = _powers(len(self) + 1)[1]
+        return mix((self.sums[ends] - self.sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+
+    def without(self, factors: list[tuple[int, int, int, int]]) -> bytes:
+        """The words outside the factors, parted by one space."""
+        kept = np.ones(len(self), bool)
+        for start, length, *_ in factors:
+            kept[start : start + length] = False
+        text = np.append(np.frombuffer(self.data, np.uint8), np.uint8(32))
+        text[self.ends] = 32
+        # +1 where a kept word begins, -1 behind the space that follows it.
+        change = np.zeros(len(text) + 1, np.int8)
+        change[self.starts[kept]] += 1
+        change[self.ends[kept] + 1] -= 1
+        return text[np.cumsum(change[:-1], dtype=np.int8) > 0].tobytes()[:-1]
 
 
 _BASE = 0xD1342543DE82EF95
@@ -150,11 +167,14 @@ def _copies(indexed: DataFrame) -> DataFrame:
 
 
 def _ends(indexed: DataFrame) -> DataFrame:
-    """The blocks of every document whose anchor has several contents, as lists by document."""
-    several = indexed.groupBy("anchor").agg(F.min("content").alias("low"), F.max("content").alias("high")).filter("low < high").select("anchor")
-    # Only the first place of a content can hold windows that are not known to be copied.
-    first = indexed.join(several, "anchor").groupBy("anchor", "content").agg(F.min(F.struct(F.col("spots")[0].alias("spot"), "windows")).alias("first"))
-    return first.groupBy(F.col("first.spot.doc").alias("doc")).agg(
+    """The blocks of every document whose anchor has several contents, as lists by document.
+
+    Only the first place of a content can hold windows that are not known to be copied.
+    """
+    first = indexed.filter("anchor is not null").groupBy("anchor", "content").agg(F.min(F.struct(F.col("spots")[0].alias("spot"), "windows")).alias("first"))
+    # Counting the column itself keeps both uses of the table alike, so Spark computes it once.
+    several = first.groupBy("anchor").agg(F.count("first").alias("contents")).filter("contents > 1").select("anchor")
+    return first.join(several, "anchor").groupBy(F.col("first.spot.doc").alias("doc")).agg(
         F.collect_list(F.struct(F.col("first.spot.start").alias("start"), F.col("first.windows").alias("windows"))).alias("ends")
     )
 
@@ -198,12 +218,8 @@ def _factorize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc, text, found in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), batch["found"].to_pylist()):
             words = Words(text)
             factors = parse(words, found or [])
-            copied = np.zeros(len(words), bool)
-            for start, length, *_ in factors:
-                copied[start : start + length] = True
-            kept = [words.data[a:b] for a, b in zip(words.starts[~copied].tolist(), words.ends[~copied].tolist())]
             named = [dict(zip(("start", "words", "source_doc", "source_start"), f)) for f in factors]
-            rows.append({"doc_id": doc, "n_words": len(words), "factors": named, "kept_text": b" ".join(kept).decode("utf-8", "replace")})
+            rows.append({"doc_id": doc, "n_words": len(words), "factors": named, "kept_text": words.without(factors).decode("utf-8", "replace")})
         yield pa.RecordBatch.from_pylist(rows, _PARSED)
 
 
