@@ -31,7 +31,7 @@ NEXT = {(START, "s"): SYSTEM, (START, "u"): USER, (SYSTEM, "u"): USER, (USER, "a
 COMPLETE = (START, ASSISTANT)
 INSERT, REROLE, DELETE, CUT_SHORT = 3, 3, 4, 3
 #: Turns of a block.
-BLOCK = 32
+BLOCK = 12
 
 WHITE_SPACE = " \t\n\x0b\f\r"
 _FAULTS = ("", "blank", "duplicate", "truncated")
