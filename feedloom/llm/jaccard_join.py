@@ -11,7 +11,9 @@ Equal sets are one node. For the others the join is aware of sizes:
   list of the sets that hold it.
 
 The boundary is the size where listing subsets costs more than scanning lists. Sets that meet
-form clusters, and every cluster is compared exactly, in blocks of bounded size.
+form clusters. Every set of a cluster is compared with the cluster's first one, which settles most
+groups of near copies in one pass. Only the sets that are left are compared with the whole cluster,
+in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from math import comb, exp, sqrt
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedloom.llm.components import connected_components
@@ -159,6 +161,46 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
         label = least
 
 
+def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Entries of the inverted lists: signature and set, one for each signature of a batch.
+
+    Sets of the same batch that share a signature meet here, as rows with both sets, so a signature
+    that very many sets hold sends one entry per batch.
+    """
+    for batch in batches:
+        lists = batch["signatures"]
+        signature = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+        held = np.repeat(batch["set_key"].to_numpy(zero_copy_only=False), lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+        order = np.lexsort((held, signature))
+        signature, held = signature[order], held[order]
+        new = np.ones(len(signature), bool)
+        new[1:] = signature[1:] != signature[:-1]
+        first = held[np.flatnonzero(new)]
+        met = np.unique(np.stack([held, first[np.cumsum(new) - 1]], axis=1)[~new], axis=0) if len(held) else np.zeros((0, 2), np.int64)
+        met = met[met[:, 0] != met[:, 1]]
+        # Sets that have met need no list; a key of their own keeps them apart.
+        own = mix(met[:, 0].astype(np.uint64) + mix(met[:, 1].astype(np.uint64))).view(np.int64)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.append(signature[new], own)), pa.array(np.append(first, met[:, 0])), pa.concat_arrays([pa.nulls(len(first), pa.int64()), pa.array(met[:, 1], pa.int64())])],
+            ["signature", "a", "b"],
+        )
+
+
+def _compare_with_first(size: int, percent: int):
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            similar, last, first = [], None, None
+            for text, first_text in zip(batch["text"].to_pylist(), batch["first_text"].to_pylist()):
+                if first is None or first_text != last:
+                    last, first = first_text, shingle_set(first_text, size)
+                own = shingle_set(text, size)
+                common = len(np.intersect1d(own, first, assume_unique=True))
+                similar.append(100 * common >= percent * (len(own) + len(first) - common))
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in ("a", "b", "component")), pa.array(similar, pa.bool_())], ["a", "b", "component", "similar"])
+
+    return compare
+
+
 def _compare(size: int, percent: int):
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("a")
@@ -169,6 +211,35 @@ def _compare(size: int, percent: int):
     return compare
 
 
+def _blocks(documents: Column, shingles: Column) -> Column:
+    return F.greatest(F.ceil(documents / BLOCK_DOCUMENTS), F.ceil(shingles / BLOCK_SHINGLES))
+
+
+def _links(texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Links a, b that connect all similar sets of every cluster; texts has component, a, n_shingles and text."""
+    first = texts.groupBy("component").agg(F.min_by(F.struct("a", "text"), "a").alias("first"))
+    compared = staged(
+        texts.join(first, "component").select("a", F.col("first.a").alias("b"), "component", "text", F.col("first.text").alias("first_text"))
+        .mapInArrow(_compare_with_first(shingle_words, percent), "a long, b long, component long, similar boolean"),
+        "compared-sets",
+    )
+    left = compared.filter("not similar").select("a", F.lit(True).alias("left")).distinct()
+    members = texts.select("a", "component", "n_shingles").join(left, "a", "left")
+    apart = F.col("left").isNotNull()
+    # Sets that are left form blocks, each of which meets every block of the whole cluster.
+    blocks = members.groupBy("component").agg(
+        _blocks(F.count_if(apart), F.sum(F.when(apart, F.col("n_shingles")))).alias("rows"),
+        _blocks(F.count("*"), F.sum("n_shingles")).alias("columns"),
+    ).filter("rows > 0")
+    number = F.xxhash64("a")
+    across = F.transform(F.sequence(F.lit(0).cast("long"), F.col("rows") - 1), lambda i: F.struct(i.alias("i"), F.pmod(number, F.col("columns")).alias("j")))
+    down = F.transform(F.sequence(F.lit(0).cast("long"), F.col("columns") - 1), lambda j: F.struct(F.pmod(number, F.col("rows")).alias("i"), j.alias("j")))
+    pairs = F.when(apart, F.array_distinct(F.concat(across, down))).otherwise(across)
+    tasks = members.join(blocks, "component").select("a", "component", F.explode(pairs).alias("pair"))
+    rest = texts.select("a", "text").join(staged(tasks, "cluster-blocks"), "a").groupBy("component", "pair")
+    return compared.filter("similar and a <> b").select("a", "b").unionByName(rest.applyInPandas(_compare(shingle_words, percent), "a long, b long"))
+
+
 def similar_groups(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """One row per document: doc_id, n_shingles and component_id.
 
@@ -182,38 +253,18 @@ def similar_groups(docs: DataFrame, shingle_words: int, percent: int) -> DataFra
         ),
         "shingle-sets",
     )
-    sets = described.filter("n_shingles > 0 and doc_id is not null").groupBy("set_key", "n_shingles").agg(
-        F.min("doc_id").alias("a"), F.min_by("signatures", "doc_id").alias("signatures")
-    )
-    sets = staged(sets, "distinct-sets")
-    entries = sets.select("a", F.explode("signatures").alias("signature"))
-    lists = entries.groupBy("signature").agg(F.min("a").alias("b"), F.max("a").alias("last")).filter("b < last")
-    met = entries.join(lists, "signature").filter("a <> b").select("a", "b")
-    clusters = staged(connected_components(met), "clusters")
-
-    members = clusters.join(sets.select(F.col("a").alias("node"), "n_shingles"), "node")
-    blocks = members.groupBy("component").agg(
-        F.greatest(F.ceil(F.count("*") / BLOCK_DOCUMENTS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks")
-    )
-    # Every pair of blocks meets in one task; a cluster of one block is a task by itself.
-    block = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda i: (i != block) | (F.col("blocks") == 1))
-    tasks = staged(
-        clusters.join(blocks, "component").select(
-            F.col("node").alias("doc_id"), "component", F.explode(F.transform(others, lambda i: F.struct(F.least(i, block).alias("i"), F.greatest(i, block).alias("j")))).alias("pair")
-        ),
-        "cluster-blocks",
-    )
-    texts = docs.select("doc_id", "text").join(tasks, "doc_id").dropDuplicates(["doc_id", "component", "pair"])
-    links = texts.select(F.col("doc_id").cast("long").alias("a"), "component", "pair", "text").groupBy("component", "pair").applyInPandas(
-        _compare(shingle_words, percent), "a long, b long"
-    )
-    groups = sets.select("set_key", "n_shingles", "a").join(
-        connected_components(links).withColumnRenamed("node", "a"), "a", "left"
-    )
-    groups = groups.select("set_key", "n_shingles", F.coalesce("component", "a").alias("component_id"))
-    return described.drop("signatures").join(groups, ["set_key", "n_shingles"], "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+    known = described.filter("n_shingles > 0 and doc_id is not null")
+    entries = known.select("set_key", "signatures").mapInArrow(_meet, "signature long, a long, b long")
+    least = F.min("a").over(Window.partitionBy("signature"))
+    clusters = connected_components(entries.select("a", F.coalesce("b", least).alias("b")).filter("a <> b"))
+
+    sets = known.groupBy("set_key").agg(F.min("doc_id").alias("a"), F.first("n_shingles").alias("n_shingles"))
+    members = staged(clusters.join(sets, F.col("node") == F.col("set_key")).select("a", "component", "n_shingles"), "clusters")
+    texts = docs.select(F.col("doc_id").cast("long").alias("a"), "text").join(members, "a").dropDuplicates(["a"])
+    groups = connected_components(_links(staged(texts, "cluster-texts"), shingle_words, percent))
+    groups = sets.join(groups, F.col("a") == F.col("node"), "left").select("set_key", F.coalesce("component", "a").alias("component"))
+    return described.join(groups, "set_key", "left").select(
+        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id")
     )
 
 

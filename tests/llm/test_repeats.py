@@ -1,12 +1,14 @@
 """Operators on repeated text against brute-force versions."""
 
 import hashlib
+import random
 from collections import Counter, defaultdict
 
+import corpus_pipeline
 import numpy as np
 
 from feedloom.llm import jaccard_join, line_dedup, repeated_passages
-from tests.llm.rows import corpus, documents
+from tests.llm.rows import corpus, documents, sentence
 
 
 def by_id(frame):
@@ -83,6 +85,30 @@ def test_large_clusters_are_compared_block_by_block(spark, monkeypatch):
     assert by_id(jaccard_join.similar_groups(documents(spark), 2, 60)) == whole
 
 
+def test_chains_of_near_copies_keep_together(spark):
+    """Each text resembles its neighbours alone, so most of the cluster is unlike its first text."""
+    words = sentence(random.Random(7), 400).split()
+    rows = [(i, " ".join(words[i * 6 : i * 6 + 100]), None, None, 0, "") for i in range(50)] + [(None, "a b c d", None, None, 0, "")]
+    found = jaccard_join.similar_groups(documents(spark, rows), 3, 80).collect()
+    assert {r.component_id for r in found if r.doc_id is not None} == {0}
+    assert [r.component_id for r in found if r.doc_id is None] == [None]
+
+
+def test_the_pipeline_runs_over_a_folder(spark, scratch):
+    """All five stages on made-up documents: copies, junk and benchmark passages go, the others stay."""
+    rng = random.Random(9)
+    clean = {i: "\n".join(sentence(rng, 40) + "." for _ in range(4)) for i in range(0, 60, 2)}
+    question = sentence(rng, 30)
+    rows = [(i, t, "en", f"s{i % 4}", len(t), "") for i, t in clean.items()]
+    rows += [(101, clean[0].replace(".", " end."), "en", "s1", 0, ""), (103, clean[2] + "\n" + question, "en", "s1", 0, ""), (105, "short", "en", "s2", 0, "")]
+    documents(spark, rows).write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([("q1", question)], "item_id string, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    result = corpus_pipeline.run(spark, scratch)
+    assert result.columns[:2] == ["doc_id", "text"]
+    left = {r.doc_id for r in result.collect()}
+    assert left and left <= set(clean)
+
+
 def test_repeated_passages_match_a_search_of_every_window(spark):
     seen, expected = set(), {}
     for doc, text, *_ in sorted(corpus()):
