@@ -31,9 +31,9 @@ def quote(name: str) -> str:
 
 
 def sql_string(text: str) -> str:
-    """A Python string as a raw SQL string literal: backslashes are kept as written."""
+    """A Python string as a SQL string literal: backslashes are kept as written."""
     if "'" in text:
-        raise ValueError("raw SQL literals cannot hold a single quote")
+        return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
     return "r'" + text + "'"
 
 

@@ -10,7 +10,7 @@ from feedloom.functions import lookback_window
 from feedloom.operators import audit
 from feedloom.operators.changes import new_records
 from feedloom.operators.profile import stage_counts
-from feedloom.plans.runs import RUN_DATE, SCHEDULED_LOAD_SQL, feed_of_selection, scheduled_load, seed_warehouse
+from feedloom.plans.runs import RUN_DATE, SCHEDULED_LOAD_SQL, feed_of_selection, scheduled_load, run_warehouse
 from feedloom.plans.tables import read_contract, read_table
 from feedloom.session import run_folder
 from feedloom.sources import listing as files
@@ -71,7 +71,7 @@ def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 def feed_row_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Where every feed row of a scheduled run went: one count per outcome."""
     run_dir = run_folder(spark, "reconcile")
-    target = seed_warehouse(spark, read_table(spark, folder, "warehouse_postings"), run_dir)
+    target = run_warehouse(folder, run_dir)
     result = scheduled_load(
         spark,
         read_table(spark, folder, "feed_files"),
@@ -88,7 +88,7 @@ def window_miss_reloads(spark: SparkSession, folder: str) -> DataFrame:
     """Postings the scheduled run appends again because their stored date is outside the window."""
     run_dir = run_folder(spark, "reloads")
     snapshot = read_table(spark, folder, "warehouse_postings")
-    target = seed_warehouse(spark, snapshot, run_dir)
+    target = run_warehouse(folder, run_dir)
     result = scheduled_load(
         spark,
         read_table(spark, folder, "feed_files"),

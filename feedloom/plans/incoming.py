@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.plans.extract import _SHAPED_LINES_SQL
 from feedloom.plans.load import appended_rows, load_postings, parsed_once
-from feedloom.plans.runs import duck_date_rule, seed_warehouse
+from feedloom.plans.runs import duck_date_rule, run_warehouse
 from feedloom.plans.tables import read_contract, read_table
 from feedloom.plans.transform import BREACH_SQL, CLEANED_VALUE_SQL
 from feedloom.session import run_folder
@@ -21,7 +21,7 @@ def incoming_batch_load(spark: SparkSession, folder: str) -> DataFrame:
     """
     run_dir = run_folder(spark, "incoming")
     contract = read_contract(spark, folder)
-    target = seed_warehouse(spark, read_table(spark, folder, "warehouse_postings"), run_dir)
+    target = run_warehouse(folder, run_dir)
     lines = read_table(spark, folder, "feed_lines").select("path", "line_number", "line")
     parsed = parsed_once(spark, parse_lines(lines, contract), run_dir)
     result = load_postings(spark, parsed, target, contract, run_dir, origin=("path", "line_number"))

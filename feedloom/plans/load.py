@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.contract import CORRUPT_COLUMN, DATE_COLUMN, KEY_COLUMN, SEQUENCE_COLUMN, Contract
@@ -101,10 +101,7 @@ def load_postings(
     counts["valid"] = counts["feed"] - counts["corrupt"] - counts["null_key"]
 
     valid = feed.where(F.col(CORRUPT_COLUMN).isNull() & usable_key())
-    delta_obs = Observation("delta")
-    delta = new_records(valid, known, null_keys=False).observe(
-        delta_obs, F.count(F.lit(1)).alias("delta")
-    )
+    delta = new_records(valid, known, null_keys=False)
     checked = tag_violations(apply_column_rules(dedup_latest(delta), contract), contract)
     write_stage(checked, f"{run_dir}/checked")
 
@@ -113,9 +110,9 @@ def load_postings(
         F.count(F.lit(1)).alias("deduplicated"), F.count_if(F.size(VIOLATIONS) == 0).alias("loaded")
     ).first()
     counts.update(written.asDict())
-    # Every key of the delta keeps a version, so both are empty together. An empty input may
-    # leave no metrics; they serve the report alone.
-    counts["delta"] = int(delta_obs.get["delta"]) if counts["deduplicated"] else 0
+    # Every key of the delta keeps one version, so the stored keys tell which feed rows were new.
+    versions = valid.select(KEY_COLUMN).join(stage.select(KEY_COLUMN), KEY_COLUMN, "left_semi")
+    counts["delta"] = versions.count() if counts["deduplicated"] else 0
     rejects = violations_of(stage.where(F.size(VIOLATIONS) > 0))
     if counts["deduplicated"] > counts["loaded"]:
         write_stage(rejects, f"{run_dir}/rejected")
@@ -136,7 +133,7 @@ def load_postings(
     return LoadResult(
         # Ids are dense, so this run's rows are exactly those between the two bounds,
         # however much is appended later.
-        appended=target.read(spark).where(
+        appended=target.read_appended(spark).where(
             (F.col("id") > F.lit(start)) & (F.col("id") <= F.lit(start + counts["loaded"]))
         ),
         rejected=rejected,

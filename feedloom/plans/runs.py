@@ -34,11 +34,9 @@ def feed_of_selection(feed_table: DataFrame, selected: DataFrame, bounded: bool
     return feed_table.join(paths, "source_path", "left_semi")
 
 
-def seed_warehouse(spark: SparkSession, snapshot: DataFrame, run_dir: str) -> Warehouse:
-    """A writable warehouse for this run, starting as a copy of ``snapshot``."""
-    target = Warehouse(path=f"{run_dir}/warehouse")
-    snapshot.write.mode("errorifexists").parquet(target.path)
-    return target
+def run_warehouse(folder: str, run_dir: str) -> Warehouse:
+    """The folder's warehouse for one run: stored rows stay where they are, new ones go to ``run_dir``."""
+    return Warehouse(path=f"{run_dir}/warehouse", base=(f"{folder.rstrip('/')}/warehouse_postings.parquet",))
 
 
 def scheduled_load(
@@ -89,7 +87,7 @@ def scheduled_load(
 def scheduled_feed_load(spark: SparkSession, folder: str) -> DataFrame:
     """The three-hourly run for 2025-01-15: six folders, two files each, 180-day window."""
     run_dir = run_folder(spark, "scheduled")
-    target = seed_warehouse(spark, read_table(spark, folder, "warehouse_postings"), run_dir)
+    target = run_warehouse(folder, run_dir)
     ledger = f"{run_dir}/ledger"
     read_table(spark, folder, "load_ledger").select("path", "fetched_at").write.parquet(ledger)
     result = scheduled_load(
@@ -117,7 +115,7 @@ def trial_month_load(spark: SparkSession, folder: str) -> DataFrame:
     profile = null_profile(read).select("Labels", "Null_Counts", "Null_Percentages")
     rank_null_columns(profile, "Null_Counts").show(20, truncate=False)
     rank_null_columns(profile, "Null_Percentages").show(20, truncate=False)
-    target = seed_warehouse(spark, read_table(spark, folder, "warehouse_postings"), run_dir)
+    target = run_warehouse(folder, run_dir)
     result = scheduled_load(
         spark, listing, feed_table, target, read_contract(spark, folder), run_dir,
         months=1, files_per_folder=1, lookback_days=30,
@@ -128,7 +126,7 @@ def trial_month_load(spark: SparkSession, folder: str) -> DataFrame:
 def load_clean_postings(spark: SparkSession, folder: str) -> DataFrame:
     """The load job over the whole feed: every key the warehouse lacks, at any date."""
     run_dir = run_folder(spark, "load")
-    target = seed_warehouse(spark, read_table(spark, folder, "warehouse_postings"), run_dir)
+    target = run_warehouse(folder, run_dir)
     feed = read_table(spark, folder, "feed_postings")
     # Records that failed to parse still compete as versions of their key here.
     readable = feed.withColumn("_corrupt_record", F.lit(None).cast("string"))
@@ -164,7 +162,7 @@ def backfill_monthly_runs(spark: SparkSession, folder: str) -> DataFrame:
     contract = read_contract(spark, folder)
     listing = read_table(spark, folder, "feed_files")
     feed_table = read_table(spark, folder, "feed_postings")
-    target = seed_warehouse(spark, read_table(spark, folder, "warehouse_postings"), run_dir)
+    target = run_warehouse(folder, run_dir)
     outputs = []
     # This replay is the warehouse's only writer, so it carries the greatest id along.
     last_id = max_id(spark, target)

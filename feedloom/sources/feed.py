@@ -22,9 +22,9 @@ _PARSE_OPTIONS = {
     "allowSingleQuotes": "false",
 }
 
-# Up to the next number with a fraction or exponent outside strings; the number itself.
+# Up to the next number outside strings that has a fraction or exponent or is -0; the number itself.
 _DECIMAL_NUMBER = (
-    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|-?\d++(?![.eE\d]))*+)'
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?!-0(?!\d))-?\d++(?![.eE\d]))*+)'
     r"(-?\d++(?:\.\d++)?(?:[eE][+-]?\d++)?)"
 )
 # Texts that may stand for a boolean, an object or a list.
@@ -34,11 +34,15 @@ _OTHER_SHAPE = r"^(BOOLEAN|OBJECT|ARRAY)"
 BLANK_LINE = r"^\s*$"
 
 
+def plain_path(uri: Column) -> Column:
+    """A file's path as listings and ledgers hold it; Spark's metadata encodes it as a URI."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
 def read_feed_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The lines of JSON-lines files as ``(source_path, line)``, blank lines dropped."""
     lines = spark.read.text(list(paths)).select(
-        # The metadata holds the path as a URI; listings and ledgers hold it plainly.
-        F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("source_path"),
+        plain_path(F.col("_metadata.file_path")).alias("source_path"),
         F.col("value").alias("line"),
     )
     return lines.where(~F.col("line").rlike(BLANK_LINE))
@@ -135,7 +139,10 @@ def parse_lines_as(lines: DataFrame, schema: T.StructType, line_col: str = "line
     """
     keep = [c for c in lines.columns if c != line_col]
     line, record = F.col(line_col), F.col("_rec")
-    quoted = F.regexp_replace(line, _DECIMAL_NUMBER, '$1"$2"')
+    integers = "|".join(f.name for f in schema.fields if isinstance(f.dataType, T.LongType))
+    # In an integer field -0 is a plain zero; in a text field it keeps its two characters.
+    plain = F.regexp_replace(line, rf'("(?:{integers})"\s*+:\s*+)-0(?![\d.eE])', "$10") if integers else line
+    quoted = F.regexp_replace(plain, _DECIMAL_NUMBER, '$1"$2"')
     parsed = lines.where(~line.rlike(BLANK_LINE)).select(
         *keep, line.alias("_line"), F.from_json(quoted, schema, _PARSE_OPTIONS).alias("_rec")
     )
@@ -167,24 +174,24 @@ def line_reject_reasons(lines: DataFrame, contract: Contract, line_col: str = "l
     return checked.where(F.col(CORRUPT_COLUMN).isNotNull()).select("_input.*", reason.alias("reason"))
 
 
-def line_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
+def line_fields(lines: DataFrame, line_col: str = "line", keep: Sequence[str] = ()) -> DataFrame:
     """One row per top-level key of every line that is a JSON object.
 
-    Output ``(key, value)`` where ``value`` is a variant, NULL when the key holds
+    Output the columns to ``keep`` and ``(key, value)`` where ``value`` is a variant, NULL when the key holds
     JSON null. Lines that are not complete JSON objects yield nothing. Of a key that a
     line repeats, the last value counts.
     """
     line = F.col(line_col)
     entries = F.map_entries(F.from_json(line, "map<string,variant>", _PARSE_OPTIONS))
-    objects = lines.where(is_one_object(line)).select(entries.alias("_entries"))
+    objects = lines.where(is_one_object(line)).select(*keep, entries.alias("_entries"))
     names = F.transform("_entries", lambda e: e["key"])
     last = F.transform(
         F.array_distinct(names),
         lambda k: F.element_at(F.filter("_entries", lambda e: e["key"] == k), -1),
     )
     once = F.when(F.size(F.array_distinct(names)) == F.size("_entries"), F.col("_entries")).otherwise(last)
-    return objects.select(F.inline(once)).select(
-        "key", F.when(~F.is_variant_null("value"), F.col("value")).alias("value")
+    return objects.select(*keep, F.inline(once)).select(
+        *keep, "key", F.when(~F.is_variant_null("value"), F.col("value")).alias("value")
     )
 
 

@@ -1,6 +1,7 @@
 """The warehouse table and the Parquet stages between jobs.
 
-A :class:`Warehouse` is either a Parquet folder (any Hadoop URI) or a JDBC table.
+A :class:`Warehouse` is either a Parquet folder (any Hadoop URI) or a JDBC table. A Parquet
+warehouse can stand on read-only folders, whose rows it shows without copying them.
 It is append-only: rows are added by column name and never updated or deleted.
 """
 
@@ -20,7 +21,8 @@ from feedloom.contract import DATE_COLUMN, ID_COLUMN, KEY_COLUMN, Contract
 class Warehouse:
     """Where loaded postings live.
 
-    ``path`` names a Parquet folder. For a JDBC table pass ``jdbc_url`` and ``table``
+    ``path`` names the Parquet folder that receives appended rows. ``base`` names folders
+    whose rows belong to the table too but are never written to. For a JDBC table pass ``jdbc_url`` and ``table``
     plus connection ``options`` (user, password, driver, ...); those are handed to
     Spark and never logged. ``partition_column`` with bounds and ``num_partitions``
     make reads parallel. A new JDBC table declares its text columns with their
@@ -29,6 +31,7 @@ class Warehouse:
     """
 
     path: str | None = None
+    base: tuple[str, ...] = ()
     jdbc_url: str | None = None
     table: str | None = None
     options: dict = field(default_factory=dict)
@@ -73,8 +76,19 @@ class Warehouse:
     def read(self, spark: SparkSession) -> DataFrame:
         if self.is_jdbc:
             return self._jdbc_reader(spark).load()
+        if self.base:
+            return spark.read.schema(self._base_schema(spark)).parquet(*self.base, self.path)
         return spark.read.parquet(self.path)
 
+    def _base_schema(self, spark: SparkSession) -> T.StructType:
+        return spark.read.parquet(*self.base).schema
+
+    def read_appended(self, spark: SparkSession) -> DataFrame:
+        """The rows outside the read-only folders; all rows where there are none."""
+        if self.base:
+            return spark.read.schema(self._base_schema(spark)).parquet(self.path)
+        return self.read(spark)
+
 
 def ensure_table(spark: SparkSession, target: Warehouse, contract: Contract) -> bool:
     """Creates the table from the contract when it is absent; returns True if it did.
@@ -83,7 +97,8 @@ def ensure_table(spark: SparkSession, target: Warehouse, contract: Contract) ->
     """
     if target.exists(spark):
         return False
-    empty = spark.createDataFrame([], contract.target_schema(with_id=True))
+    schema = target._base_schema(spark) if target.base else contract.target_schema(with_id=True)
+    empty = spark.createDataFrame([], schema)
     if target.is_jdbc:
         writer = (
             empty.write.format("jdbc")

@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from feedloom.contract import CORRUPT_COLUMN, ID_COLUMN, Contract
 from feedloom.functions.columns import quote, sql_string
 from feedloom.plans.load import RESULT_COLUMNS, load_postings, parsed_once
-from feedloom.sources.feed import parse_lines
+from feedloom.sources.feed import parse_lines, plain_path
 from feedloom.sources.warehouse import Warehouse, ensure_table
 
 LINE_SCHEMA = "path string, line_number bigint, arrived_at timestamp, line string"
@@ -45,7 +45,7 @@ def raw_line_stream(spark: SparkSession, drop: str, files_per_trigger: int = 1)
     return (
         spark.readStream.option("maxFilesPerTrigger", files_per_trigger)
         .text(drop)
-        .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))
+        .select(plain_path(F.col("_metadata.file_path")).alias("path"), F.col("value").alias("line"))
     )
 
 
@@ -94,7 +94,7 @@ def stream_feed_ingest(
 
 def appended_since(spark: SparkSession, target: Warehouse, last_id: int) -> DataFrame:
     """Rows the warehouse gained above ``last_id``: ``posting_id, id, date, sequence_number``."""
-    return target.read(spark).where(F.col(ID_COLUMN) > F.lit(last_id)).select(*RESULT_COLUMNS)
+    return target.read_appended(spark).where(F.col(ID_COLUMN) > F.lit(last_id)).select(*RESULT_COLUMNS)
 
 
 def stream_null_profile(

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from feedloom.operators.profile import null_profile
 from feedloom.functions import (
     blanks_to_null,
     cap_delimited_list,
@@ -105,3 +106,9 @@ def test_lookback_window(spark, as_of, days, window):
     assert lookback_window(as_of, days) == window
     start, end = lookback_window_columns(F.lit(as_of), days)
     assert tuple(spark.range(1).select(start, end).first()) == window
+
+
+def test_null_profile_takes_any_column_name(spark):
+    names = ["it's", "back\\slash'", "`tick`"]
+    table = spark.createDataFrame([(None, 1, 2), (None, None, 3)], ", ".join(f"`{n.replace('`', '``')}` int" for n in names))
+    assert {r.Labels: r.Null_Counts for r in null_profile(table).collect()} == dict(zip(names, (2, 1, 0)))

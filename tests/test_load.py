@@ -1,6 +1,7 @@
 """Loads: quarantine, rejects, ids, reruns and retries."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -101,3 +102,16 @@ def test_ids_dense_across_many_partitions(spark, scratch):
     assert sorted(r.id for r in rows) == list(range(1, 3001))
     by_id = sorted(rows, key=lambda r: r.id)
     assert all(a.date <= b.date for a, b in zip(by_id, by_id[1:]))
+
+
+def test_stored_rows_stay_in_their_folder(spark, scratch):
+    """A table on a read-only folder shows its rows, continues its ids and appends elsewhere."""
+    stored = Warehouse(path=f"{scratch}/stored")
+    load_postings(spark, feed(spark).where("posting_id < 'c'"), stored, NINE, f"{scratch}/r1", origin=("line_number",))
+    before = sorted(os.listdir(stored.path))
+    table = Warehouse(path=f"{scratch}/new", base=(stored.path,))
+    result = load_postings(spark, feed(spark), table, NINE, f"{scratch}/r2", origin=("line_number",))
+    assert sorted((r.posting_id, r.id) for r in result.appended.collect()) == [("c3", 2), ("g7", 3)]
+    assert sorted(r.posting_id for r in table.read(spark).collect()) == ["a1", "c3", "g7"]
+    assert sorted(os.listdir(stored.path)) == before and spark.read.parquet(table.path).count() == 2
+    assert result.outcome_counts()["known"] == 2 and result.outcome_counts()["superseded"] == 0

@@ -42,3 +42,9 @@ def test_numbers_in_text_fields_keep_their_literal_text(spark):
 def test_repeated_keys_count_once_with_their_last_value(spark):
     lines = spark.createDataFrame([('{"a":1,"b":null,"a":null}',), ('{"a":2,"b":3} x',)], "line string")
     assert sorted((r.key, r.value is None) for r in line_fields(lines).collect()) == [("a", True), ("b", True)]
+
+
+def test_negative_zero_keeps_its_text(spark):
+    lines = spark.createDataFrame([('{"posting_id":"a","salary":-0}',), ('{"posting_id":"b","salary":-05}',), ('{"posting_id":"c","salary":-10,"sequence_number":-0}',)], "line string")
+    found = {r.posting_id: (r.salary, r.sequence_number) for r in parse_lines(lines, NINE).collect() if r._corrupt_record is None}
+    assert found == {"a": ("-0", None), "c": ("-10", 0)}
