@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedloom.operators.drift import schema_drift
 from feedloom.plans.extract import _SHAPED_LINES_SQL
 from feedloom.plans.load import appended_rows, load_postings, parsed_once
 from feedloom.plans.runs import duck_date_rule, run_warehouse
@@ -28,6 +29,11 @@ def incoming_batch_load(spark: SparkSession, folder: str) -> DataFrame:
     return appended_rows(result)
 
 
+def feed_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields and types in each delivery folder against the contract's raw schema."""
+    return schema_drift(read_table(spark, folder, "feed_lines").select("path", "line"), read_contract(spark, folder))
+
+
 # Reference SQL (DuckDB dialect, input tables as views under their names): readable
 # lines with a key the warehouse lacks, the latest version per key, the contract's
 # rules and checks on every cell, and ids above the warehouse's greatest.

@@ -45,6 +45,8 @@ CASES = {
     "clipped_values_report": (audits.clipped_values_report, audits.CLIPPED_VALUES_SQL),
     "load_ledger_gaps": (audits.load_ledger_gaps, audits.LOAD_LEDGER_GAPS_SQL),
     "salary_benchmarks": (market.salary_benchmarks, market.SALARY_BENCHMARKS_SQL),
+    "open_postings_by_month": (market.open_postings_by_month, market.OPEN_POSTINGS_BY_MONTH_SQL),
+    "skill_demand_by_profession": (market.skill_demand_by_profession, market.SKILL_DEMAND_BY_PROFESSION_SQL),
     "unexpected_fields_report": (extract.unexpected_fields_report, extract.UNDECLARED_FIELDS_SQL),
 }
 # Two versions of one key with equal date and sequence number are interchangeable;
