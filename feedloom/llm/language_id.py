@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,7 +16,8 @@ NGRAMS = (1, 2, 3)
 BUCKETS = 1 << 16
 SMOOTHING = 0.5
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+#: N-grams looked up at once, which bounds the memory that a very long text takes.
+CHUNK = 1 << 18
 
 
 def ngram_buckets(text: str) -> np.ndarray:
@@ -76,11 +76,12 @@ def predict(docs: DataFrame, langs: list[str], log_probability: np.ndarray) -> D
         for batch in batches:
             names, scores = [], []
             for text in batch["text"].to_pylist():
-                if not langs or text is None or not _LETTER.search(text):
+                if not langs or text is None or not any(map(str.isalpha, text)):
                     names.append(UNDETERMINED)
                     scores.append(0.0)
                     continue
-                total = model.value[ngram_buckets(text)].sum(axis=0, dtype=np.float64)
+                found = ngram_buckets(text)
+                total = sum(model.value[found[i : i + CHUNK]].sum(axis=0, dtype=np.float64) for i in range(0, len(found), CHUNK))
                 best = int(total.argmax())
                 names.append(langs[best])
                 scores.append(float(1 / np.exp(total - total[best]).sum()))

@@ -29,29 +29,17 @@ TWO_SIDED = {"word_length"}
 def _repeated_words(words: Column) -> Column:
     """Words inside 3-word windows that occur at least twice in the text.
 
-    Window hashes and positions are packed into one long and sorted, so equal windows become
-    neighbours in O(n log n) whatever the text's length.
+    Windows are sorted by a 64-bit hash, so equal ones become neighbours in O(n log n) whatever
+    the text's length.
     """
+    windows = F.transform(
+        F.sequence(F.lit(0), F.size(words) - 3),
+        lambda i: F.struct(F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)).alias("hash"), i.alias("start")),
+    )
 
-    def starts_of_repeats(w: Column, bits: Column) -> Column:
-        packed = F.transform(
-            F.sequence(F.lit(0), F.size(w) - 3),
-            lambda i: F.coalesce(
-                F.call_function("shiftleft", F.xxhash64(F.get(w, i), F.get(w, i + 1), F.get(w, i + 2)), bits)
-                .bitwiseOR(i.cast("long")),
-                F.lit(0).cast("long"),
-            ),
-        )
-
-        def same(x: Column, y: Column) -> Column:
-            return F.call_function("shiftrightunsigned", x.bitwiseXOR(y), bits) == 0
-
-        repeated = let(
-            F.sort_array(packed),
-            lambda s: F.filter(s, lambda x, i: same(F.get(s, i - 1), x) | same(F.get(s, i + 1), x)),
-        )
-        low = F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1
-        return let(low, lambda mask: F.sort_array(F.transform(repeated, lambda x: x.bitwiseAND(mask))))
+    def repeated(s: Column) -> Column:
+        again = F.filter(s, lambda x, i: (F.get(s, i - 1)["hash"] == x["hash"]) | (F.get(s, i + 1)["hash"] == x["hash"]))
+        return F.sort_array(F.transform(again, lambda x: x["start"]))
 
     def covered(starts: Column) -> Column:
         return F.aggregate(
@@ -60,9 +48,7 @@ def _repeated_words(words: Column) -> Column:
             lambda total, x: total + x,
         )
 
-    # The position takes as many low bits as the number of words needs.
-    starts = let(F.length(F.bin(F.size(words))), lambda bits: starts_of_repeats(words, bits))
-    return F.when(F.size(words) < 3, F.lit(0).cast("long")).otherwise(let(starts, covered))
+    return F.when(F.size(words) < 3, F.lit(0).cast("long")).otherwise(let(let(F.sort_array(windows), repeated), covered))
 
 
 def text_metrics(text: Column) -> Column:

@@ -30,8 +30,6 @@ from feedloom.llm.tables import staged, table
 
 LENGTH = 100
 BUCKET_BYTES = 32
-#: Low bits of a sort key that hold the position, for texts of up to 128 MB.
-_POSITION_BITS = 27
 NO_ID = (1 << 63) - 1
 
 _SPOT = pa.struct([("doc", pa.int64()), ("start", pa.int32())])
@@ -67,12 +65,13 @@ def runs(text: Text) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     windows = len(text.data) - LENGTH + 1
     if windows <= 0:
         return np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    bucket, low = buckets(text), np.uint64((1 << _POSITION_BITS) - 1)
-    least, span, width = (bucket & ~low) | np.arange(len(bucket), dtype=np.uint64), 1, LENGTH - BUCKET_BYTES + 1
-    while span * 2 <= width:
-        least, span = np.minimum(least[:-span], least[span:]), span * 2
-    least = np.minimum(least[:windows], least[width - span : width - span + windows])
-    chosen = (least & low).astype(np.int64)
+    bucket = buckets(text)
+    least, chosen, span, width = bucket, np.arange(len(bucket), dtype=np.int32), 1, LENGTH - BUCKET_BYTES + 1
+    while span < width:
+        step = min(span, width - span)
+        later = least[step:] < least[:-step]
+        least, chosen = np.where(later, least[step:], least[:-step]), np.where(later, chosen[step:], chosen[:-step])
+        span += step
     first = np.concatenate([[0], np.flatnonzero(np.diff(chosen)) + 1])
     end = np.append(first[1:], windows)
     return bucket[chosen[first]], text.hashes(first, end + LENGTH - 1), first, end - first

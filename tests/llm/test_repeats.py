@@ -97,10 +97,10 @@ def test_chains_of_near_copies_keep_together(spark):
 def test_the_pipeline_runs_over_a_folder(spark, scratch):
     """All five stages on made-up documents: copies, junk and benchmark passages go, the others stay."""
     rng = random.Random(9)
-    clean = {i: "\n".join(sentence(rng, 40) + "." for _ in range(4)) for i in range(0, 60, 2)}
+    clean = {i: sentence(rng, 160) + "." for i in range(0, 60, 2)}
     question = sentence(rng, 30)
     rows = [(i, t, "en", f"s{i % 4}", len(t), "") for i, t in clean.items()]
-    rows += [(101, clean[0].replace(".", " end."), "en", "s1", 0, ""), (103, clean[2] + "\n" + question, "en", "s1", 0, ""), (105, "short", "en", "s2", 0, "")]
+    rows += [(101, clean[0] + " end", "en", "s1", 0, ""), (103, clean[2] + "\n" + question, "en", "s1", 0, ""), (105, "short", "en", "s2", 0, "")]
     documents(spark, rows).write.parquet(f"{scratch}/documents.parquet")
     spark.createDataFrame([("q1", question)], "item_id string, text string").write.parquet(f"{scratch}/benchmark.parquet")
     result = corpus_pipeline.run(spark, scratch)

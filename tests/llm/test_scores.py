@@ -161,3 +161,9 @@ def test_model_learns_from_texts_outside_its_sample(spark, monkeypatch):
         found = language_model.score_texts(docs, docs.filter("doc_id < 160"), path).filter("doc_id >= 160 and doc_id % 2 = 1")
         scores.append(sum(r.score for r in found.collect()))
     assert scores[1] > 1.15 * scores[0]
+
+
+def test_signs_without_letters_have_no_language(spark):
+    docs = documents(spark, [(i, t, None, None, 0, "") for i, t in enumerate(["² ½ Ⅷ", "12 %", "½ a"])])
+    found = language_id.predict(docs, ["x", "y"], np.zeros((language_id.BUCKETS, 2), np.float32)).collect()
+    assert {r.doc_id: r.lang_pred for r in found} == {0: "und", 1: "und", 2: "x"}
