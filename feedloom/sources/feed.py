@@ -33,6 +33,9 @@ _OTHER_SHAPE = r"^(BOOLEAN|OBJECT|ARRAY)"
 
 BLANK_LINE = r"^\s*$"
 
+#: Compressed bytes whose lines one task parses.
+TASK_BYTES = 16 << 20
+
 
 def plain_path(uri: Column) -> Column:
     """A file's path as listings and ledgers hold it; Spark's metadata encodes it as a URI."""
@@ -218,7 +221,12 @@ def read_listed_files(
     """Reads the files of a selection (a DataFrame with ``path``) with a declared schema.
 
     The selection is bounded by the run's folder and file limits, so only its path
-    list is brought to the driver to hand to the file reader.
+    list is brought to the driver to hand to the file reader. A gzip file is decoded by one
+    task; when the largest one exceeds ``TASK_BYTES``, its lines are spread over as many tasks
+    as the files' total length calls for, unless ``spread`` says otherwise.
     """
-    paths = [r["path"] for r in selected.select("path").collect()]
-    return read_feed_files(spark, paths, schema, spread)
+    files = selected.select("path", "length").collect()
+    lengths = [r["length"] or 0 for r in files]
+    if spread is None and max(lengths, default=0) > TASK_BYTES:
+        spread = -(-sum(lengths) // TASK_BYTES)
+    return read_feed_files(spark, [r["path"] for r in files], schema, spread)

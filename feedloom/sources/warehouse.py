@@ -24,8 +24,8 @@ class Warehouse:
     ``path`` names the Parquet folder that receives appended rows. ``base`` names folders
     whose rows belong to the table too but are never written to. For a JDBC table pass ``jdbc_url`` and ``table``
     plus connection ``options`` (user, password, driver, ...); those are handed to
-    Spark and never logged. ``partition_column`` with bounds and ``num_partitions``
-    make reads parallel. A new JDBC table declares its text columns with their
+    Spark and never logged. With ``num_partitions`` reads run in parallel, each over a range
+    of ``partition_column`` (a number or date). Bounds that are not given are asked from the database. A new JDBC table declares its text columns with their
     ``VARCHAR`` widths; ``varchar_columns`` limits that to the named columns, for
     databases that refuse NULL in the ``VARCHAR`` columns Spark writes.
     """
@@ -35,9 +35,9 @@ class Warehouse:
     jdbc_url: str | None = None
     table: str | None = None
     options: dict = field(default_factory=dict)
-    partition_column: str | None = None
-    lower_bound: int | None = None
-    upper_bound: int | None = None
+    partition_column: str | None = ID_COLUMN
+    lower_bound: object = None
+    upper_bound: object = None
     num_partitions: int | None = None
     varchar_columns: tuple[str, ...] | None = None
 
@@ -53,15 +53,24 @@ class Warehouse:
             .option("fetchsize", 10000)
             .options(**self.options)
         )
-        if self.partition_column and self.num_partitions:
-            reader = (
-                reader.option("partitionColumn", self.partition_column)
-                .option("lowerBound", self.lower_bound)
-                .option("upperBound", self.upper_bound)
-                .option("numPartitions", self.num_partitions)
-            )
         return reader
 
+    def _read_ranges(self, spark: SparkSession) -> DataFrame:
+        """The table in ranges of the partition column; one range when it is empty."""
+        table = self._jdbc_reader(spark).load()
+        if not (self.partition_column and self.num_partitions):
+            return table
+        low, high = self.lower_bound, self.upper_bound
+        if low is None or high is None:
+            # Spark reads a name in the case in which the database reports it.
+            name = next(c for c in table.columns if c.lower() == self.partition_column.lower())
+            quoted = self._jdbc_reader(spark).option("dbtable", f'(SELECT MIN("{name}") AS LOW, MAX("{name}") AS HIGH FROM {self.table}) BOUNDS')
+            low, high = quoted.load().first()
+        if low is None:
+            return table
+        ranges = {"partitionColumn": self.partition_column, "lowerBound": str(low), "upperBound": str(high), "numPartitions": self.num_partitions}
+        return self._jdbc_reader(spark).options(**ranges).load()
+
     def exists(self, spark: SparkSession) -> bool:
         try:
             self.read(spark).schema
@@ -75,7 +84,7 @@ class Warehouse:
 
     def read(self, spark: SparkSession) -> DataFrame:
         if self.is_jdbc:
-            return self._jdbc_reader(spark).load()
+            return self._read_ranges(spark)
         if self.base:
             return spark.read.schema(self._base_schema(spark)).parquet(*self.base, self.path)
         return spark.read.parquet(self.path)

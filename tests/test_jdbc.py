@@ -22,6 +22,9 @@ def test_jdbc_load_and_rerun(spark, scratch):
     assert sorted(r.posting_id for r in first.appended.collect()) == ["a1", "c3", "g7"]
     again = load_postings(spark, feed, target, NINE, f"{scratch}/r2", origin=("line_number",))
     assert again.counts["loaded"] == 0
+    ranges = Warehouse(jdbc_url=target.jdbc_url, table=target.table, options=target.options, num_partitions=2).read(spark)
+    assert ranges.rdd.getNumPartitions() == 2
+    assert sorted(r.id for r in ranges.select("id").collect()) == [1, 2, 3]
     import datetime as dt
 
     window = read_history(spark, target, (dt.date(2023, 5, 1), dt.date(2023, 5, 31)), columns=("posting_id",))
