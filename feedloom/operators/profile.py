@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from feedloom.contract import KEY_COLUMN
 from feedloom.functions.columns import quote, sql_string
 
 ROWS = "__profile_rows__"
@@ -85,10 +86,19 @@ def preview(df: DataFrame, n: int = 20, order_by: Sequence[str] | None = None) -
     return df.limit(n)
 
 
-def stage_counts(stages: dict[str, DataFrame]) -> DataFrame:
-    """``stage, rows``: the row count of each named DataFrame, as one small table."""
-    parts = [df.agg(F.lit(name).alias("stage"), F.count(F.lit(1)).alias("rows")) for name, df in stages.items()]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+def stage_counts(feed: DataFrame, history: DataFrame, key: str = KEY_COLUMN) -> DataFrame:
+    """``stage, rows`` for the stages of a change check, with one scan of each table.
+
+    ``feed`` and ``history`` count rows. ``delta`` counts feed rows whose key is NULL or not in the
+    history, ``deduplicated`` their distinct keys, NULL being one. Both tables are first reduced to
+    one row per key, so a hot key costs no more than others.
+    """
+    per_key = lambda df, name: df.groupBy(F.col(key).alias("key")).agg(F.count("*").alias(name))
+    keys = per_key(feed, "feed").join(per_key(history, "history"), "key", "full")
+    new = F.col("feed").isNotNull() & F.col("history").isNull()
+    total = lambda rows: F.coalesce(F.sum(rows), F.lit(0))
+    wide = keys.agg(
+        total(F.col("feed")).alias("feed"), total(F.col("history")).alias("history"),
+        total(F.when(new, F.col("feed"))).alias("delta"), F.count_if(new).alias("deduplicated"),
+    )
+    return unpivot_metrics(wide, "stage", "rows")

@@ -5,12 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.contract import KEY_COLUMN
 from feedloom.functions import lookback_window
 from feedloom.operators import audit
-from feedloom.operators.changes import new_records
 from feedloom.operators.profile import stage_counts
-from feedloom.plans.runs import RUN_DATE, SCHEDULED_LOAD_SQL, feed_of_selection, scheduled_load, run_warehouse
+from feedloom.plans.runs import RUN_DATE, SCHEDULED_LOAD_SQL, feed_of_selection, run_warehouse, scheduled_load
 from feedloom.plans.tables import read_contract, read_table
 from feedloom.session import run_folder
 from feedloom.sources import listing as files
@@ -58,14 +56,7 @@ def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     history = read_table(spark, folder, "warehouse_postings").where(
         F.col("date").between(F.lit(start), F.lit(end))
     )
-    delta = new_records(feed, history.select(KEY_COLUMN))
-    distinct_keys = F.count_distinct(KEY_COLUMN) + F.coalesce(
-        F.max(F.col(KEY_COLUMN).isNull().cast("int")), F.lit(0)
-    )
-    counts = stage_counts({"feed": feed, "history": history, "delta": delta})
-    return counts.unionByName(
-        delta.agg(F.lit("deduplicated").alias("stage"), distinct_keys.alias("rows"))
-    )
+    return stage_counts(feed, history)
 
 
 def feed_row_reconciliation(spark: SparkSession, folder: str) -> DataFrame:

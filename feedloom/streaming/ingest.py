@@ -23,6 +23,7 @@ from feedloom.contract import CORRUPT_COLUMN, ID_COLUMN, Contract
 from feedloom.functions.columns import quote, sql_string
 from feedloom.plans.load import RESULT_COLUMNS, load_postings, parsed_once
 from feedloom.sources.feed import parse_lines, plain_path
+from feedloom.sources.keys import KeyTable
 from feedloom.sources.warehouse import Warehouse, ensure_table
 
 LINE_SCHEMA = "path string, line_number bigint, arrived_at timestamp, line string"
@@ -60,6 +61,7 @@ def stream_feed_ingest(
     available_now: bool = True,
     processing_time: str | None = None,
     raw_files: bool = False,
+    keys: KeyTable | None = None,
 ) -> StreamingQuery:
     """Starts the ingest; each micro-batch parses, quarantines, checks and appends.
 
@@ -67,7 +69,8 @@ def stream_feed_ingest(
     ``processing_time`` (for example ``"3 hours"``) it keeps running on that interval.
     Each micro-batch writes its quarantine, checked stage and rejects below
     ``work_dir/<batch id>``. With ``raw_files`` the landing folder holds the delivered
-    JSON-lines files themselves and quarantined lines are located by file only.
+    JSON-lines files themselves and quarantined lines are located by file only. With
+    ``keys`` a micro-batch looks its keys up there instead of scanning the warehouse.
     """
     ensure_table(spark, target, contract)
     origin = ("path",) if raw_files else ("path", "line_number")
@@ -75,7 +78,11 @@ def stream_feed_ingest(
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         session, run_dir = batch.sparkSession, f"{work_dir}/{batch_id}"
         parsed = parsed_once(session, parse_lines(batch.select(*origin, "line"), contract), run_dir)
-        load_postings(session, parsed, target, contract, run_dir, origin=origin)
+        known, last_id = None, None
+        if keys is not None:
+            last_id = keys.catch_up(session, target)
+            known = keys.read(session)
+        load_postings(session, parsed, target, contract, run_dir, known=known, origin=origin, start_id=last_id)
 
     source = (
         raw_line_stream(spark, landing, files_per_trigger)

@@ -18,13 +18,19 @@ def test_duplicate_copies_compare_nulls_by_position(spark):
     assert got == {"k1": (2, 1, 2, True), "k2": (2, 3, 4, False)}
 
 
-def test_stage_counts_and_skip_if_empty(spark):
+def test_stage_counts(spark):
     from feedloom.operators.profile import stage_counts
+
+    keys = lambda values: spark.createDataFrame([(v,) for v in values], "posting_id string")
+    count = lambda feed, history: {r.stage: r.rows for r in stage_counts(keys(feed), keys(history)).collect()}
+    got = count(["a", "a", "b", "c", "c", None, None, ""], ["a", "a", "z", None])
+    assert got == {"feed": 8, "history": 4, "delta": 6, "deduplicated": 4}
+    assert count([], []) == {"feed": 0, "history": 0, "delta": 0, "deduplicated": 0}
+
+
+def test_skip_if_empty(spark):
     from feedloom.sources.warehouse import skip_if_empty
 
-    a = spark.range(5)
-    got = {r.stage: r.rows for r in stage_counts({"all": a, "even": a.where("id % 2 = 0"), "none": a.where("false")}).collect()}
-    assert got == {"all": 5, "even": 3, "none": 0}
-    seen = []
+    a, seen = spark.range(5), []
     assert not skip_if_empty(a.where("false"), seen.append)
     assert skip_if_empty(a, seen.append) and len(seen) == 1
