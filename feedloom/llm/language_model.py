@@ -1,8 +1,9 @@
 """Scores documents with a small causal self-attention model on subword ids.
 
 The network reads the subwords before a position with one attention head and mixes a number of
-learned subword distributions by what it read. Its attention weights are trained here in numpy on
-a bounded sample; the distributions are then learned from all successive subwords of the corpus.
+learned subword distributions by what it read. It starts from a small sample, trained in numpy.
+The distributions are then learned from all successive subwords of the corpus, and every task goes
+on training the attention weights on windows drawn in proportion to its texts.
 It predicts the first subword of a word. The rest of the word is predicted twice, by the network
 and by how often each word is the one that its first subword begins, and both are averaged. Words
 that the text has used already get some extra probability. The shares and the unigram baseline
@@ -14,12 +15,14 @@ from __future__ import annotations
 
 import base64
 import os
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,16 +39,20 @@ END = 50_256
 #: Positions that the attention sees, and how many of them a window scores; the rest is context.
 CONTEXT, STRIDE = 16, 12
 WIDTH, COMPONENTS = 8, 32
-#: The attention weights come from about this many documents of the training part, in so many steps.
+#: The network starts from about this many documents of the training part, in so many steps.
 TRAINING_DOCUMENTS, STEPS, BATCH = 2_000, 3_000, 64
+#: Tasks then train on one window for so many windows' worth of words.
+WORDS_PER_TRAINED = 16
 #: Words whose counts every task holds; it saves their way through the join.
 FREQUENT_WORDS = 1 << 17
 #: Weight of the corpus shares of whole words against the network.
 WORD_SHARE = 0.6
 #: Weight of the words used so far in a long text; half of it after ``REUSE_WORDS`` words.
 REUSE, REUSE_WORDS = 0.15, 100
-#: Distinct words a task remembers with their subwords.
-_REMEMBERED = 1_000_000
+#: Distinct words a task remembers with their subwords, and bytes of text it scores at once.
+_REMEMBERED, _PIECE = 1_000_000, 4_000_000
+#: Weights that follow the gradient.
+_ATTENTION = ("embed", "place", "query", "key", "value", "last")
 
 
 @dataclass
@@ -60,6 +67,7 @@ class Network:
     last: np.ndarray  # subword, component: what the latest subword says by itself
     emit: np.ndarray  # subword, component: the distributions, columns add up to 1
     begin: np.ndarray  # component: its share of subwords that begin a word
+    squares: dict[str, np.ndarray]  # squared gradients so far; they shorten further steps
 
 
 def attend(net: Network, read: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -79,11 +87,46 @@ def attend(net: Network, read: np.ndarray) -> tuple[np.ndarray, ...]:
     return mixture, weights, x, q, k, v
 
 
+def descend(net: Network, windows: np.ndarray) -> np.ndarray:
+    """One step of the attention weights along the gradient (Adagrad).
+
+    Returns how much of every predicted subword each distribution explains.
+    """
+    f = np.float32
+    read, target = windows[:, :-1], windows[:, 1:]
+    mixture, weights, x, q, k, v = attend(net, read)
+    share = mixture * net.emit[target]
+    share /= share.sum(axis=2, keepdims=True)
+
+    def update(name: str, gradient: np.ndarray, rows: np.ndarray | slice = slice(None)) -> None:
+        net.squares[name][rows] += gradient**2
+        getattr(net, name)[rows] -= f(0.1) * gradient / np.sqrt(net.squares[name][rows])
+
+    error = (mixture - share) / BATCH
+    d_v = weights.transpose(0, 2, 1) @ error
+    d_weights = error @ v.transpose(0, 2, 1)
+    d_scores = weights * (d_weights - (d_weights * weights).sum(axis=2, keepdims=True))
+    d_q, d_k = d_scores @ k, d_scores.transpose(0, 2, 1) @ q
+    d_x = d_q @ net.query.T + d_k @ net.key.T + d_v @ net.value.T
+    flat = x.reshape(-1, WIDTH).T
+    used, at = np.unique(read, return_inverse=True)
+    d_embed, d_last = np.zeros((len(used), WIDTH), f), np.zeros((len(used), COMPONENTS), f)
+    np.add.at(d_embed, at.ravel(), d_x.reshape(-1, WIDTH))
+    np.add.at(d_last, at.ravel(), error.reshape(-1, COMPONENTS))
+    update("query", flat @ d_q.reshape(-1, WIDTH))
+    update("key", flat @ d_k.reshape(-1, WIDTH))
+    update("value", flat @ d_v.reshape(-1, COMPONENTS))
+    update("place", d_x.sum(axis=0), slice(0, read.shape[1]))
+    update("embed", d_embed, used)
+    update("last", d_last, used)
+    return share
+
+
 def train(sequences: list[np.ndarray], begins_word: np.ndarray, seed: int = 11) -> Network:
     """Train on id sequences that end with ``END``; ``begins_word`` marks ids that begin a word.
 
-    The weights follow the gradient (Adagrad). The distributions are re-estimated from the
-    subwords that each of them explained so far, recent batches counting more.
+    The distributions are re-estimated from the subwords that each of them explained so far,
+    recent batches counting more.
     """
     random = np.random.default_rng(seed)
     size, f = END + 1, np.float32
@@ -94,19 +137,15 @@ def train(sequences: list[np.ndarray], begins_word: np.ndarray, seed: int = 11)
     net = Network(
         normal(size, WIDTH), normal(CONTEXT, WIDTH), normal(WIDTH, WIDTH), normal(WIDTH, WIDTH),
         normal(WIDTH, COMPONENTS), normal(size, COMPONENTS), np.zeros((size, COMPONENTS), f),
-        np.zeros(COMPONENTS, f),
+        np.zeros(COMPONENTS, f), {},
     )
     explained = (unigram[:, None] * random.gamma(1.0, 1.0, (size, COMPONENTS)) * 1000).astype(f)
-    squares = {n: np.full_like(getattr(net, n), 1e-3) for n in ("embed", "place", "query", "key", "value", "last")}
+    net.squares = {n: np.full_like(getattr(net, n), 1e-3) for n in _ATTENTION}
 
     def estimate() -> None:
         net.emit = explained + 50 * unigram[:, None].astype(f)
         net.emit /= net.emit.sum(axis=0)
 
-    def update(name: str, gradient: np.ndarray, rows: np.ndarray | slice = slice(None)) -> None:
-        squares[name][rows] += gradient**2
-        getattr(net, name)[rows] -= f(0.1) * gradient / np.sqrt(squares[name][rows])
-
     length = min(CONTEXT, len(stream) - 1)
     for step in range(STEPS):
         if step % 10 == 0:
@@ -114,90 +153,90 @@ def train(sequences: list[np.ndarray], begins_word: np.ndarray, seed: int = 11)
             explained *= f(0.9)
         starts = random.integers(0, len(stream) - length, BATCH)
         windows = stream[starts[:, None] + np.arange(length + 1)]
-        read, target = windows[:, :-1], windows[:, 1:]
-        mixture, weights, x, q, k, v = attend(net, read)
-        share = mixture * net.emit[target]
-        share /= share.sum(axis=2, keepdims=True)
-        np.add.at(explained, target.ravel(), share.reshape(-1, COMPONENTS))
-
-        error = (mixture - share) / BATCH
-        d_v = weights.transpose(0, 2, 1) @ error
-        d_weights = error @ v.transpose(0, 2, 1)
-        d_scores = weights * (d_weights - (d_weights * weights).sum(axis=2, keepdims=True))
-        d_q, d_k = d_scores @ k, d_scores.transpose(0, 2, 1) @ q
-        d_x = d_q @ net.query.T + d_k @ net.key.T + d_v @ net.value.T
-        flat = x.reshape(-1, WIDTH).T
-        used, at = np.unique(read, return_inverse=True)
-        d_embed, d_last = np.zeros((len(used), WIDTH), f), np.zeros((len(used), COMPONENTS), f)
-        np.add.at(d_embed, at.ravel(), d_x.reshape(-1, WIDTH))
-        np.add.at(d_last, at.ravel(), error.reshape(-1, COMPONENTS))
-        update("query", flat @ d_q.reshape(-1, WIDTH))
-        update("key", flat @ d_k.reshape(-1, WIDTH))
-        update("value", flat @ d_v.reshape(-1, COMPONENTS))
-        update("place", d_x.sum(axis=0), slice(0, length))
-        update("embed", d_embed, used)
-        update("last", d_last, used)
+        share = descend(net, windows)
+        np.add.at(explained, windows[:, 1:].ravel(), share.reshape(-1, COMPONENTS))
     estimate()
     net.begin = net.emit[begins_word].sum(axis=0)
     return net
 
 
-def subword_probabilities(net: Network, ids: np.ndarray, windows_at_once: int = 64) -> np.ndarray:
+def subword_probabilities(
+    net: Network, ids: np.ndarray, openings: np.ndarray | None = None, windows_at_once: int = 256
+) -> np.ndarray:
     """Two rows for every id after the first: its probability given those before it, and the
     probability that a word begins there.
 
-    Windows overlap: each scores its last positions, and the first window all of them.
+    Texts follow each other; ``openings`` are the positions of the ``END`` before each of them.
+    Windows overlap within a text: each scores its last positions, and the first one all of them.
     """
     n = len(ids) - 1
-    out = np.empty((2, n), np.float32)
-    head = min(n, CONTEXT)
-    out[:, :head] = _windows(net, ids[None, :head], ids[None, 1 : head + 1])[:, 0]
-    starts = np.arange(CONTEXT, n, STRIDE) - (CONTEXT - STRIDE)
-    padded = np.concatenate([ids, np.full(CONTEXT, END)])
-    for low in range(0, len(starts), windows_at_once):
-        at = starts[low : low + windows_at_once, None] + np.arange(CONTEXT)
-        scored = _windows(net, padded[at], padded[at + 1])[:, :, CONTEXT - STRIDE :].reshape(2, -1)
-        first = at[0, CONTEXT - STRIDE]
-        out[:, first : first + scored.shape[1]] = scored[:, : n - first]
-    return out
-
-
-def _windows(net: Network, read: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """``attend`` for scoring: sums are divided once at the end instead of every weight."""
+    openings = np.zeros(1, np.int64) if openings is None else openings
+    ends = np.append(openings[1:], n)
+    out = np.empty((2, n + CONTEXT), np.float32)
+    windows = np.lib.stride_tricks.sliding_window_view(np.append(ids, np.full(2 * CONTEXT, END)), CONTEXT + 1)
+    further = np.maximum(-((openings + CONTEXT - ends) // STRIDE), 0)
+    number = np.arange(further.sum()) - np.repeat(np.cumsum(further) - further, further)
+    later = np.repeat(openings, further) + STRIDE * (number + 1)
+    # The last window of a text may run into the first positions of the next, which are written after it.
+    for low in range(0, len(later), windows_at_once):
+        starts = later[low : low + windows_at_once]
+        out[:, starts[:, None] + np.arange(CONTEXT - STRIDE, CONTEXT)] = _windows(net, windows[starts], STRIDE)
+    for low in range(0, len(openings), windows_at_once):
+        starts = openings[low : low + windows_at_once]
+        at = starts[:, None] + np.arange(CONTEXT)
+        inside = at < ends[low : low + windows_at_once, None]
+        out[:, at[inside]] = _windows(net, windows[starts], CONTEXT)[:, inside]
+    return out[:, :n]
+
+
+def _windows(net: Network, ids: np.ndarray, scored: int) -> np.ndarray:
+    """``attend`` for scoring: probabilities of the last ``scored`` ids of windows.
+
+    Sums are divided once at the end instead of every weight. Products with ones add up short rows
+    faster than ``sum`` does.
+    """
+    read, target = ids[:, :-1], ids[:, -scored:]
     count, length = read.shape
-    x = (net.embed.take(read, axis=0) + net.place[:length]).reshape(-1, WIDTH)
-    q, k, v = ((x @ w).reshape(count, length, -1) for w in (net.query, net.key, net.value))
+    x = net.embed.take(read, axis=0) + net.place[:length]
+    late = x[:, length - scored :].reshape(-1, WIDTH)
+    x = x.reshape(-1, WIDTH)
+    q, k, v = ((a @ w).reshape(count, -1, w.shape[1]) for a, w in ((late, net.query), (x, net.key), (x, net.value)))
     scores = q @ k.transpose(0, 2, 1)
     np.exp(np.minimum(scores, 60, out=scores), out=scores)
-    scores *= np.tri(length, dtype=np.float32)
-    mixture = scores @ v
-    mixture /= scores.sum(axis=2, keepdims=True)
-    mixture = mixture.reshape(-1, COMPONENTS)
-    mixture += net.last.take(read.ravel(), axis=0)
+    scores *= np.tri(length, dtype=np.float32)[length - scored :]
+    mixture = (scores @ v).reshape(-1, COMPONENTS)
+    mixture /= scores.reshape(-1, length) @ np.ones((length, 1), np.float32)
+    mixture += net.last.take(read[:, length - scored :].ravel(), axis=0)
     np.exp(np.minimum(mixture, 60, out=mixture), out=mixture)
     ones = np.ones(COMPONENTS, np.float32)
-    total, begin = mixture @ ones, mixture @ net.begin
+    out = np.empty((2, len(mixture)), np.float32)
+    total = mixture @ ones
+    np.matmul(mixture, net.begin, out=out[1])
     mixture *= net.emit.take(target.ravel(), axis=0)
-    return (np.stack([mixture @ ones, begin]) / total).reshape(2, count, length)
-
-
-def reused(words: np.ndarray) -> np.ndarray:
-    """How often each word occurs before its own position."""
-    order = np.argsort(words, kind="stable")
-    _, first, uses = np.unique(words[order], return_index=True, return_counts=True)
+    np.matmul(mixture, ones, out=out[0])
+    out /= total
+    return out.reshape(2, count, scored)
+
+
+def reused(words: np.ndarray, texts: np.ndarray | None = None) -> np.ndarray:
+    """How often each word occurs before its own position in its text; ``texts`` ascend."""
+    place = np.arange(len(words))
+    texts = np.zeros(len(words), np.int64) if texts is None else texts
+    bits = len(words).bit_length()
+    both = np.sort(words << bits | place)
+    word, order = both >> bits, both & ((1 << bits) - 1)
+    text = texts[order]
+    same = np.zeros(len(words), bool)
+    same[1:] = (word[1:] == word[:-1]) & (text[1:] == text[:-1])
     before = np.empty(len(words), np.int64)
-    before[order] = np.arange(len(words)) - np.repeat(first, uses)
+    before[order] = place - np.maximum.accumulate(np.where(same, 0, place))
     return before
 
 
-def split_words(text: str | None) -> list[bytes]:
+def split_words(text: str | bytes | None) -> list[bytes]:
     """Words between ASCII white space, with A-Z in lower case."""
-    return (text or "").encode("utf-8", "replace").lower().split()
-
-
-def word_key(word: bytes) -> int:
-    data = np.frombuffer(word, np.uint8)
-    return int(Text(data).hashes(np.array([0]), np.array([len(data)])).view(np.int64)[0])
+    data = text.encode("utf-8", "replace") if isinstance(text, str) else text or b""
+    return data.lower().split()
 
 
 #: Key of the token that ends every text; no word is empty.
@@ -212,7 +251,7 @@ class Subwords:
 
         pairs = (line.split() for line in ranks.splitlines() if line)
         self.ranks = {base64.b64decode(a): int(b) for a, b in pairs}
-        self.encoding = tiktoken.Encoding("subwords", pat_str=PATTERN, mergeable_ranks=self.ranks, special_tokens={})
+        self.encoding = tiktoken.Encoding("subwords", pat_str=PATTERN, mergeable_ranks=self.ranks, special_tokens={"\n": END})
 
     def begins_word(self) -> np.ndarray:
         """True for ids that begin a word or end a text; words are encoded with a space before them."""
@@ -220,30 +259,86 @@ class Subwords:
         begins[[END, *(i for subword, i in self.ranks.items() if subword.startswith(b" "))]] = True
         return begins
 
-    def ids(self, word: bytes) -> list[int]:
-        return self.encoding.encode_ordinary(" " + word.decode("utf-8", "replace"))
+    def ids(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Subwords of words in a row, and their number by word; line feeds keep the words apart."""
+        text = "".join(f" {w.decode('utf-8', 'replace')}\n" for w in words)
+        ids = self.encoding.encode_to_numpy(text, allowed_special="all").astype(np.int64)
+        ends = np.flatnonzero(ids == END)
+        return ids[ids != END], np.diff(ends, prepend=-1) - 1
+
+
+class Lexicon:
+    """Numbers distinct words as they appear; arrays hold the key and the subwords of each number.
+
+    An empty word stands for the end of a text.
+    """
+
+    def __init__(self, subwords: Subwords) -> None:
+        self.subwords = subwords
+        self.numbers: defaultdict[bytes, int] = defaultdict()
+        self.numbers.default_factory = self.numbers.__len__
+        self.numbers[b""]
+        self.keys, self.ids = np.array([END_KEY]), np.array([END])
+        self.starts, self.lengths = np.array([0]), np.array([1])
+
+    def read(self, words: list[bytes]) -> np.ndarray:
+        """The number of every word."""
+        at = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
+        new = list(islice(reversed(self.numbers), len(self.numbers) - len(self.keys)))[::-1]
+        if new:
+            ids, lengths = self.subwords.ids(new)
+            self.starts = np.append(self.starts, len(self.ids) + np.cumsum(lengths) - lengths)
+            self.lengths = np.append(self.lengths, lengths)
+            self.ids = np.append(self.ids, ids)
+            self.keys = np.append(self.keys, _word_keys(new))
+        return at
+
+    def spell(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Subwords of numbered words in a row, and the position at which each word begins."""
+        lengths = self.lengths[at]
+        first = np.cumsum(lengths) - lengths
+        return self.ids[np.arange(lengths.sum()) + np.repeat(self.starts[at] - first, lengths)], first
+
+
+def _words(texts: pa.Array) -> tuple[list[bytes], np.ndarray]:
+    """Words of texts in a row, an empty one after each text, and the number of words by text."""
+    words: list[bytes] = []
+    counts = []
+    for text in texts.cast(pa.binary()).to_pylist():
+        own = split_words(text)
+        words += own
+        words.append(b"")
+        counts.append(len(own) + 1)
+    return words, np.array(counts, np.int64)
+
+
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches cut where their texts fill ``_PIECE`` bytes; a longer text is a piece of its own."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // _PIECE)) + 1
+        for low, high in zip([0, *cuts], [*cuts, batch.num_rows]):
+            if high > low:
+                yield batch.slice(low, high - low)
 
 
 def _count_words(ranks: Broadcast):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        subwords, ids_of = Subwords(ranks.value), {}
+        subwords = Subwords(ranks.value)
+        lexicon = Lexicon(subwords)
         for batch in batches:
-            counts: Counter[bytes] = Counter()
-            if len(ids_of) > _REMEMBERED:
-                ids_of = {}
-            ids = [END]
-            for text in batch["text"].to_pylist():
-                words = split_words(text)
-                counts.update(words)
-                for w in words:
-                    ids += ids_of.get(w) or ids_of.setdefault(w, subwords.ids(w))
-                ids.append(END)
-            stream = np.array(ids)
-            pairs, uses = np.unique(stream[:-1] * (END + 1) + stream[1:], return_counts=True)
-            first = [*(ids_of[w][0] for w in counts), END, *[None] * len(pairs)]
+            if len(lexicon.keys) > _REMEMBERED:
+                lexicon = Lexicon(subwords)
+            at = lexicon.read(_words(batch["text"])[0])
+            uses = np.bincount(at, minlength=len(lexicon.keys))
+            used = np.flatnonzero(uses)
+            stream = np.append(END, lexicon.spell(at)[0])
+            pairs, pair_uses = np.unique(stream[:-1] * (END + 1) + stream[1:], return_counts=True)
+            is_pair = np.arange(len(used) + len(pairs)) >= len(used)
+            first = np.append(lexicon.ids[lexicon.starts[used]], np.zeros(len(pairs), np.int64))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([_word_keys(list(counts)), [END_KEY], pairs])), pa.array(first, pa.int64()),
-                 pa.array([*counts.values(), batch.num_rows, *uses.tolist()], pa.int64())],
+                [pa.array(np.append(lexicon.keys[used], pairs)), pa.array(first, mask=is_pair),
+                 pa.array(np.append(uses[used], pair_uses))],
                 ["word", "first", "n"],
             )
 
@@ -251,7 +346,7 @@ def _count_words(ranks: Broadcast):
 
 
 def _word_keys(distinct: list[bytes]) -> np.ndarray:
-    """``word_key`` of many words at once."""
+    """Hashes of many words at once."""
     ends = np.cumsum([len(w) for w in distinct], dtype=np.int64)
     starts = ends - np.array([len(w) for w in distinct], np.int64)
     return Text(np.frombuffer(b"".join(distinct), np.uint8)).hashes(starts, ends).view(np.int64)
@@ -315,6 +410,59 @@ def learn_distributions(net: Network, counts: DataFrame, begins_word: np.ndarray
     net.begin = net.emit[begins_word].sum(axis=0)
 
 
+def _rows(parts: dict[str, np.ndarray]) -> np.ndarray:
+    """All attention weights below each other, ``WIDTH`` in a row."""
+    return np.concatenate([parts[name].reshape(-1, WIDTH) for name in _ATTENTION])
+
+
+def train_everywhere(net: Network, docs: DataFrame, ranks: Broadcast) -> None:
+    """Go on training the attention weights in all tasks, on windows in proportion to their texts.
+
+    Tasks start from the same weights. Each row of weights becomes the average of what the tasks
+    made of it, weighted by the gradients that it met there.
+    """
+    names = [f"w{i}" for i in range(WIDTH)]
+    start = docs.sparkSession.sparkContext.broadcast(vars(net))
+
+    def train_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A worker process shares the broadcast arrays between its tasks.
+        own = Network(**start.value)
+        for name in _ATTENTION:
+            setattr(own, name, getattr(own, name).copy())
+        own.squares = {name: squares.copy() for name, squares in own.squares.items()}
+        random, subwords = np.random.default_rng(11), Subwords(ranks.value)
+        lexicon = Lexicon(subwords)
+        length = CONTEXT + 1  # every word has a subword, so as many words fill a window
+        for piece in _pieces(batches):
+            if len(lexicon.keys) > _REMEMBERED:
+                lexicon = Lexicon(subwords)
+            words, _ = _words(piece["text"])
+            if len(words) < length:
+                continue
+            drawn = int(len(words) / (CONTEXT * WORDS_PER_TRAINED) + random.random())
+            at = random.integers(0, len(words) - length + 1, drawn).tolist()
+            ids, first = lexicon.spell(lexicon.read([w for i in at for w in words[i : i + length]]))
+            windows = ids[first[::length, None] + np.arange(length)]
+            for low in range(0, drawn, BATCH):
+                descend(own, windows[low : low + BATCH])
+        met = (_rows(own.squares) - _rows(start.value["squares"])).sum(axis=1, dtype=float)
+        used = np.flatnonzero(met > 0)
+        learned = _rows(vars(own))[used] * met[used, None]
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (used, met[used], *learned.T.copy())], ["row", "met", *names])
+
+    found = (
+        docs.select("text").mapInArrow(train_on, ", ".join(["row long", "met double", *(f"{n} double" for n in names)]))
+        .groupBy("row").agg(*[F.sum(n).alias(n) for n in ("met", *names)]).toPandas()
+    )
+    rows = _rows(vars(net))
+    rows[found["row"]] = found[names].to_numpy() / found[["met"]].to_numpy()
+    low = 0
+    for name in _ATTENTION:
+        old = getattr(net, name)
+        setattr(net, name, rows[low : low + old.size // WIDTH].reshape(old.shape))
+        low += old.size // WIDTH
+
+
 def score_texts(docs: DataFrame, learn_from: DataFrame, vocabulary: str) -> DataFrame:
     """One row per document: doc_id, n_tokens, n_known, train_tokens, base_score and score.
 
@@ -332,15 +480,12 @@ def score_texts(docs: DataFrame, learn_from: DataFrame, vocabulary: str) -> Data
     frequent = counts.orderBy(F.col("word") != END_KEY, F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas().sort_values("word")
     subwords = Subwords(ranks)
     sample = training_sample(learn_from, TRAINING_DOCUMENTS).select("text").toPandas()["text"]
-    remembered: dict[bytes, list[int]] = {}
-    sequences = []
-    for text in sample:
-        ids: list[int] = []
-        for w in split_words(text):
-            ids += remembered.get(w) or remembered.setdefault(w, subwords.ids(w))
-        sequences.append(np.array([*ids, END]))
+    lexicon = Lexicon(subwords)
+    sequences = [lexicon.spell(lexicon.read([*split_words(text), b""]))[0] for text in sample]
     net = train(sequences, subwords.begins_word())
     learn_distributions(net, counted, subwords.begins_word())
+    train_everywhere(net, learn_from, shared_ranks)
+    net.squares = {}
     model = spark.sparkContext.broadcast(
         (vars(net), *(frequent[c].to_numpy(t) for c, t in (("word", np.int64), ("n", np.int64), ("share", float))))
     )
@@ -348,9 +493,8 @@ def score_texts(docs: DataFrame, learn_from: DataFrame, vocabulary: str) -> Data
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, common, common_n, common_share = model.value
-        net, encoder, index = Network(**weights), Subwords(shared_ranks.value), {}
-        ids_of: list[list[int]] = []
-        lengths, seen, keys, share = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+        net, subwords = Network(**weights), Subwords(shared_ranks.value)
+        lexicon, seen, share = Lexicon(subwords), np.zeros(0, np.int64), np.zeros(0)
 
         def known_of(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             """Counts and shares of frequent words, 0 for others."""
@@ -359,50 +503,41 @@ def score_texts(docs: DataFrame, learn_from: DataFrame, vocabulary: str) -> Data
             at = np.minimum(np.searchsorted(common, key), len(common) - 1)
             return np.where(common[at] == key, common_n[at], 0), np.where(common[at] == key, common_share[at], 0.0)
 
-        end_count, end_share = known_of(np.array([END_KEY]))
-        for batch in batches:
-            if len(index) > _REMEMBERED:
-                index, ids_of, lengths, seen, keys, share = {}, [], lengths[:0], seen[:0], keys[:0], share[:0]
-            texts = [split_words(t) for t in batch["text"].to_pylist()]
-            new = [w for w in dict.fromkeys(w for t in texts for w in t) if w not in index]
-            if new:
-                index.update(zip(new, range(len(index), len(index) + len(new))))
-                new_ids = [encoder.ids(w) for w in new]
-                new_keys = _word_keys(new)
-                ids_of += new_ids
-                lengths = np.append(lengths, [len(i) for i in new_ids])
-                new_seen, new_share = known_of(new_keys)
-                keys, seen, share = np.append(keys, new_keys), np.append(seen, new_seen), np.append(share, new_share)
-            rows = []
-            for doc, text in zip(batch["doc_id"].to_pylist(), texts):
-                at = np.fromiter(map(index.__getitem__, text), np.int64, len(text))
-                ids = [END]
-                for i in at.tolist():
-                    ids += ids_of[i]
-                ids.append(END)
-                p, begin = subword_probabilities(net, np.array(ids)).astype(np.float64)
-                first = np.append(np.cumsum(lengths[at]) - lengths[at], len(p) - 1)
-                # A word is known to begin at its first subword, and has to end before the next word.
-                starts, ends = p[first] / begin[first], np.append(begin[first[1:]], 1.0)
-                by_word = np.add.reduceat(np.log10(p), first) + np.log10(ends / begin[first])
-                n = np.append(seen[at], end_count)
-                read = np.arange(len(n))
-                reuse = REUSE / (read + REUSE_WORDS)
-                # The probability of a word is ``fixed`` and ``by_share`` times its share.
-                fixed = (1 - reuse * read) * (1 - WORD_SHARE) * 10.0**np.maximum(by_word, -300) + reuse * np.append(reused(at), 0)
-                by_share = (1 - reuse * read) * WORD_SHARE * starts
-                known = n > 0
-                here = np.append(known[:-1], True)
-                mixed = np.log10(fixed + by_share * np.append(share[at], end_share))[here].sum()
-                rare = (keys[at][~here[:-1]], fixed[~here], by_share[~here])
-                rows.append((doc, len(n), int(known.sum()), float(np.log10((n[known] + 0.1) / unit).sum()), float(mixed), not known[-1], rare))
-            doc, tokens, known, base, mixed, no_end, rare = zip(*rows) if rows else [[]] * 7
-            ends = np.cumsum([0, *(len(r[0]) for r in rare)])
-            columns = [pa.array(np.concatenate(c)) for c in zip(*rare)] or [pa.array([], t) for t in (pa.int64(), pa.float64(), pa.float64())]
-            words = pa.StructArray.from_arrays(columns, ["word", "fixed", "by_share"])
+        for piece in _pieces(batches):
+            if len(lexicon.keys) > _REMEMBERED:
+                lexicon, seen, share = Lexicon(subwords), seen[:0], share[:0]
+            words, tokens = _words(piece["text"])
+            at = lexicon.read(words)
+            new_seen, new_share = known_of(lexicon.keys[len(seen) :])
+            seen, share = np.append(seen, new_seen), np.append(share, new_share)
+            ends = np.cumsum(tokens)
+            opens, last = ends - tokens, ends - 1  # the first token of each text, and its end
+            ids, first = lexicon.spell(at)
+            p, begin = subword_probabilities(net, np.append(END, ids), first[opens]).astype(np.float64)
+            # A word is known to begin at its first subword, and has to end before the next word.
+            starts, follows = p[first] / begin[first], np.append(begin[first[1:]], 1.0)
+            follows[last] = 1.0
+            by_word = np.add.reduceat(np.log10(p), first) + np.log10(follows / begin[first])
+            text = np.repeat(np.arange(len(tokens)), tokens)
+            read = np.arange(len(at)) - opens[text]
+            reuse = REUSE / (read + REUSE_WORDS)
+            # The probability of a word is ``fixed`` and ``by_share`` times its share.
+            fixed = (1 - reuse * read) * (1 - WORD_SHARE) * 10.0**np.maximum(by_word, -300) + reuse * reused(at, text)
+            by_share = (1 - reuse * read) * WORD_SHARE * starts
+            n = seen[at]
+            known = n > 0
+            rare = ~known
+            rare[last] = False
+            base = np.where(known, np.log10((n + 0.1) / unit), 0.0)
+            mixed = np.where(rare, 0.0, np.log10(fixed + by_share * share[at]))
+            bounds = np.append(0, np.cumsum(np.add.reduceat(rare, opens, dtype=np.int64)))
+            rest = pa.StructArray.from_arrays(
+                [pa.array(x[rare]) for x in (lexicon.keys[at], fixed, by_share)], ["word", "fixed", "by_share"]
+            )
             yield pa.RecordBatch.from_arrays(
-                [pa.array(doc, batch.schema.field("doc_id").type), pa.array(tokens, pa.int64()), pa.array(known, pa.int64()),
-                 pa.array(base, pa.float64()), pa.array(mixed, pa.float64()), pa.array(no_end, pa.bool_()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), words)],
+                [piece["doc_id"], pa.array(tokens), pa.array(np.add.reduceat(known, opens, dtype=np.int64)),
+                 pa.array(np.add.reduceat(base, opens)), pa.array(np.add.reduceat(mixed, opens)), pa.array(~known[last]),
+                 pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), rest)],
                 ["doc_id", "n_tokens", "n_known", "base_score", "score", "no_end", "rare"],
             )
 

@@ -135,6 +135,58 @@ def test_attention_scores_add_up_and_see_no_later_subword(monkeypatch):
     assert np.allclose(a[0, :-1], b[0, :-1]) and a.shape == (2, len(ids) - 1)
 
 
+def test_texts_in_a_row_score_as_alone(monkeypatch):
+    monkeypatch.setattr(language_model, "STEPS", 30)
+    rng = np.random.default_rng(1)
+    end = [language_model.END]
+    texts = [np.append(rng.integers(5, 25, n), end) for n in (0, 3, 15, 16, 17, 60, 0, 1, 28, 29)]
+    net = language_model.train(texts, np.arange(language_model.END + 1) % 2 == 0)
+    openings = np.cumsum([0, *map(len, texts[:-1])])
+    together = language_model.subword_probabilities(net, np.concatenate([end, *texts]), openings, 3)
+    alone = [language_model.subword_probabilities(net, np.concatenate([end, t])) for t in texts]
+    assert np.allclose(together, np.concatenate(alone, axis=1), rtol=1e-4)
+
+
+def test_attention_helps_where_the_latest_subword_says_nothing(monkeypatch):
+    """Two made-up languages share every second subword; only earlier ones tell which language it is."""
+    monkeypatch.setattr(language_model, "STEPS", 1500)
+    rng = np.random.default_rng(2)
+
+    def text(language: int) -> np.ndarray:
+        ids = np.full(80, 7)
+        ids[1::2] = rng.integers(0, 20, 40) + 100 * (language + 1)
+        return np.append(ids, language_model.END)
+
+    net = language_model.train([text(i % 2) for i in range(200)], np.ones(language_model.END + 1, bool))
+    held_out = [np.append(language_model.END, text(i % 2)) for i in range(20)]
+    score = lambda: sum(np.log10(language_model.subword_probabilities(net, t)[0]).sum() for t in held_out)
+    with_attention = score()
+    net.value[:] = 0
+    assert with_attention > score() + 20 * 40 * 0.1
+
+
+def test_tasks_train_on_windows_in_proportion_to_their_texts(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "STEPS", 30)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], language_model.VOCABULARY)
+    with open(path, "rb") as file:
+        ranks = spark.sparkContext.broadcast(file.read())
+    rng = random.Random(4)
+    rows = [(i, sentence(rng, 200), None, None, 0, "") for i in range(200)]
+    subwords = language_model.Subwords(ranks.value)
+    lexicon = language_model.Lexicon(subwords)
+    spelled = [lexicon.spell(lexicon.read([*language_model.split_words(r[1]), b""]))[0] for r in rows]
+
+    def changed(docs) -> int:
+        net = language_model.train(spelled[:20], subwords.begins_word())
+        before = net.last.copy()
+        language_model.train_everywhere(net, docs, ranks)
+        assert np.isfinite(net.last).all()
+        return int((net.last != before).any(axis=1).sum())
+
+    assert changed(documents(spark, [])) == 0
+    assert 0 < changed(documents(spark, rows[:20])) < changed(documents(spark, rows))
+
+
 def test_model_predicts_held_out_texts_better_than_word_shares(spark):
     """Two made-up languages: only context tells which one's words come next."""
     rng = random.Random(9)
