@@ -49,7 +49,7 @@ FREQUENT_WORDS = 1 << 17
 WORD_SHARE = 0.6
 #: Weight of the words used so far in a long text; half of it after ``REUSE_WORDS`` words.
 REUSE, REUSE_WORDS = 0.15, 100
-#: Distinct words a task remembers with their subwords, and bytes of text it scores at once.
+#: Distinct words a task remembers with their subwords, and bytes of text it reads at once.
 _REMEMBERED, _PIECE = 1_000_000, 4_000_000
 #: Weights that follow the gradient.
 _ATTENTION = ("embed", "place", "query", "key", "value", "last")
@@ -325,26 +325,44 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _count_words(ranks: Broadcast):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         subwords = Subwords(ranks.value)
-        lexicon = Lexicon(subwords)
-        for batch in batches:
-            if len(lexicon.keys) > _REMEMBERED:
-                lexicon = Lexicon(subwords)
-            at = lexicon.read(_words(batch["text"])[0])
-            uses = np.bincount(at, minlength=len(lexicon.keys))
+        lexicon, uses, pairs = Lexicon(subwords), np.zeros(0, np.int64), []
+
+        def counted() -> pa.RecordBatch:
             used = np.flatnonzero(uses)
-            stream = np.append(END, lexicon.spell(at)[0])
-            pairs, pair_uses = np.unique(stream[:-1] * (END + 1) + stream[1:], return_counts=True)
-            is_pair = np.arange(len(used) + len(pairs)) >= len(used)
-            first = np.append(lexicon.ids[lexicon.starts[used]], np.zeros(len(pairs), np.int64))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.append(lexicon.keys[used], pairs)), pa.array(first, mask=is_pair),
+            pair, pair_uses = _add_up(*(np.concatenate(x) for x in zip(*pairs)))
+            is_pair = np.arange(len(used) + len(pair)) >= len(used)
+            first = np.append(lexicon.ids[lexicon.starts[used]], np.zeros(len(pair), np.int64))
+            return pa.RecordBatch.from_arrays(
+                [pa.array(np.append(lexicon.keys[used], pair)), pa.array(first, mask=is_pair),
                  pa.array(np.append(uses[used], pair_uses))],
                 ["word", "first", "n"],
             )
 
+        for piece in _pieces(batches):
+            at = lexicon.read(_words(piece["text"])[0])
+            earlier, uses = uses, np.bincount(at, minlength=len(lexicon.keys))
+            uses[: len(earlier)] += earlier
+            stream = np.append(END, lexicon.spell(at)[0])
+            pairs.append(np.unique(stream[:-1] * (END + 1) + stream[1:], return_counts=True))
+            if len(lexicon.keys) > _REMEMBERED or sum(len(p) for p, _ in pairs) > 2 * _REMEMBERED:
+                yield counted()
+                uses, pairs = uses[:0], []
+                if len(lexicon.keys) > _REMEMBERED:
+                    lexicon = Lexicon(subwords)
+        if pairs:
+            yield counted()
+
     return count
 
 
+def _add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys with the sum of their counts."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.diff(keys, prepend=-1))
+    return keys[first], np.add.reduceat(counts[order], first)
+
+
 def _word_keys(distinct: list[bytes]) -> np.ndarray:
     """Hashes of many words at once."""
     ends = np.cumsum([len(w) for w in distinct], dtype=np.int64)
