@@ -535,26 +535,26 @@ def score_texts(docs: DataFrame, learn_from: DataFrame, vocabulary: str) -> Data
             # A word is known to begin at its first subword, and has to end before the next word.
             starts, follows = p[first] / begin[first], np.append(begin[first[1:]], 1.0)
             follows[last] = 1.0
-            by_word = np.add.reduceat(np.log10(p), first) + np.log10(follows / begin[first])
+            by_word = np.add.reduceat(np.log(p), first) + np.log(follows / begin[first])
             text = np.repeat(np.arange(len(tokens)), tokens)
             read = np.arange(len(at)) - opens[text]
             reuse = REUSE / (read + REUSE_WORDS)
             # The probability of a word is ``fixed`` and ``by_share`` times its share.
-            fixed = (1 - reuse * read) * (1 - WORD_SHARE) * 10.0**np.maximum(by_word, -300) + reuse * reused(at, text)
+            fixed = (1 - reuse * read) * (1 - WORD_SHARE) * np.exp(np.maximum(by_word, -690)) + reuse * reused(at, text)
             by_share = (1 - reuse * read) * WORD_SHARE * starts
             n = seen[at]
             known = n > 0
             rare = ~known
             rare[last] = False
-            base = np.where(known, np.log10((n + 0.1) / unit), 0.0)
-            mixed = np.where(rare, 0.0, np.log10(fixed + by_share * share[at]))
+            base = np.where(known, np.log((n + 0.1) / unit), 0.0)
+            mixed = np.where(rare, 0.0, np.log(fixed + by_share * share[at]))
             bounds = np.append(0, np.cumsum(np.add.reduceat(rare, opens, dtype=np.int64)))
             rest = pa.StructArray.from_arrays(
                 [pa.array(x[rare]) for x in (lexicon.keys[at], fixed, by_share)], ["word", "fixed", "by_share"]
             )
             yield pa.RecordBatch.from_arrays(
                 [piece["doc_id"], pa.array(tokens), pa.array(np.add.reduceat(known, opens, dtype=np.int64)),
-                 pa.array(np.add.reduceat(base, opens)), pa.array(np.add.reduceat(mixed, opens)), pa.array(~known[last]),
+                 *(pa.array(np.add.reduceat(x, opens) / np.log(10)) for x in (base, mixed)), pa.array(~known[last]),
                  pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), rest)],
                 ["doc_id", "n_tokens", "n_known", "base_score", "score", "no_end", "rare"],
             )
