@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from feedloom.contract import CORRUPT_COLUMN, DATE_COLUMN, ID_COLUMN, KEY_COLUMN, SEQUENCE_COLUMN, Contract
 from feedloom.functions import to_calendar_date
@@ -164,6 +165,31 @@ def approx_distinct_by_folder(feed: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
+def website_delivery_changes(feed: DataFrame, folders_before: int = 6) -> DataFrame:
+    """Distinct postings per website and folder, against the median of the folders before.
+
+    A website has a row for every folder from its first delivery on, so one that breaks off shows
+    up with 0 postings. ``change`` is in percent of ``usual``. The list of folders has one entry
+    per delivered month.
+    """
+    rows = feed.select(folder_of("source_path").alias("folder"), F.col("source_website"), F.col(KEY_COLUMN))
+    folders = rows.agg(F.sort_array(F.collect_set("folder")).alias("folders")).scalar()
+    delivered = (
+        rows.where(F.col("source_website") != "")
+        .groupBy("source_website", "folder")
+        .agg(F.count_distinct(KEY_COLUMN).alias("postings"))
+        .groupBy("source_website")
+        .agg(F.min("folder").alias("first"), F.map_from_entries(F.collect_list(F.struct("folder", "postings"))).alias("counts"))
+    )
+    monthly = delivered.withColumn("folders", folders).select(
+        "source_website", "counts", F.explode(F.filter("folders", lambda folder: folder >= F.col("first"))).alias("folder")
+    ).select("source_website", "folder", F.coalesce(F.try_element_at("counts", F.col("folder")), F.lit(0)).alias("postings"))
+    before = Window.partitionBy("source_website").orderBy("folder").rowsBetween(-folders_before, -1)
+    usual = F.percentile("postings", F.lit(0.5)).over(before)
+    change = 100 * (F.col("postings") - F.col("usual")) / F.nullif(F.col("usual"), F.lit(0.0))
+    return monthly.withColumn("usual", usual).withColumn("change", change)
+
+
 def window_miss_reloads(appended: DataFrame, warehouse: DataFrame, start, end) -> DataFrame:
     """Appended keys the warehouse already held, with why the window missed them."""
     stored = keys_of_interest(warehouse, appended).groupBy(KEY_COLUMN).agg(

@@ -45,6 +45,11 @@ def approx_distinct_postings_by_folder(spark: SparkSession, folder: str) -> Data
     return audit.approx_distinct_by_folder(read_table(spark, folder, "feed_postings"))
 
 
+def website_delivery_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Postings per website and month folder against its usual number, to notice sites that break off."""
+    return audit.website_delivery_changes(read_table(spark, folder, "feed_postings"))
+
+
 def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of the scheduled run's stages: feed, history, delta and deduplicated keys.
 
@@ -227,3 +232,19 @@ SELECT path, CASE WHEN NOT known THEN 'not_in_ledger' WHEN loaded_rows = 0 THEN
   loaded_rows, lost_rows, path IN (SELECT path FROM feed_files) AS listed
 FROM counted WHERE CASE WHEN known THEN loaded_rows = 0 OR lost_rows > 0 ELSE loaded_rows > 0 END
 """
+
+WEBSITE_DELIVERIES_SQL = """
+WITH rows AS (
+  SELECT regexp_extract(source_path, '^(.*/)', 1) AS folder, nullif(source_website, '') AS source_website, posting_id
+  FROM feed_postings),
+sites AS (SELECT source_website, min(folder) AS first FROM rows WHERE source_website IS NOT NULL GROUP BY 1),
+monthly AS (
+  SELECT s.source_website, f.folder, (SELECT count(DISTINCT posting_id) FROM rows r
+    WHERE r.source_website = s.source_website AND r.folder = f.folder) AS postings
+  FROM sites s JOIN (SELECT DISTINCT folder FROM rows) f ON f.folder >= s.first),
+compared AS (
+  SELECT *, median(postings) OVER (
+    PARTITION BY source_website ORDER BY folder ROWS BETWEEN 6 PRECEDING AND 1 PRECEDING) AS usual
+  FROM monthly)
+SELECT source_website, folder, postings, usual, 100.0 * (postings - usual) / nullif(usual, 0) AS change FROM compared
+"""

@@ -10,6 +10,7 @@ from feedloom.contract import KEY_COLUMN
 from feedloom.plans.tables import read_table
 
 SKILL_COLUMNS = ("soft_skills", "professional_skills", "language_skills", "it_skills")
+CAMPAIGN = ["advertiser_name", "job_title"]
 PAY_GROUP = ["profession_group", "experience_level", "salary_time_scale"]
 
 
@@ -83,6 +84,42 @@ def skill_demand_by_profession(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def hiring_campaigns(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of days on which an advertiser always had a posting open for the same job title.
+
+    Postings are first reduced to how many opened and closed per day. The running total of a title
+    therefore reads a row per day, however many postings it has; a campaign starts where the total
+    leaves zero.
+    """
+    warehouse = read_table(spark, folder, "warehouse_postings")
+    postings = latest_rows(warehouse, ["date", "expiration_date", *CAMPAIGN, "location"]).dropna(subset=["date", *CAMPAIGN])
+
+    def event(day, opened: int, change: int):
+        return F.struct(day.alias("day"), F.lit(opened).alias("opened"), F.lit(change).alias("change"))
+
+    closed = F.date_add(F.greatest("date", "expiration_date"), 1)
+    events = postings.select(*CAMPAIGN, F.inline(F.array(event(F.col("date"), 1, 1), event(closed, 0, -1))))
+    by_day = Window.partitionBy(*CAMPAIGN).orderBy("day")
+    days = (
+        events.groupBy(*CAMPAIGN, "day")
+        .agg(F.sum("opened").alias("opened"), F.sum("change").alias("change"))
+        .withColumn("open", F.sum("change").over(by_day))
+        .withColumn("first_day", F.last(F.when(F.col("open") == F.col("change"), F.col("day")), ignorenulls=True).over(by_day))
+    )
+    campaigns = days.groupBy(*CAMPAIGN, "first_day").agg(
+        F.date_sub(F.max("day"), 1).alias("last_day"), F.sum("opened").alias("postings"), F.max("open").alias("most_open")
+    )
+    places = (
+        postings.select(*CAMPAIGN, F.col("date").alias("day"), "location").distinct()
+        .join(days.select(*CAMPAIGN, "day", "first_day"), [*CAMPAIGN, "day"])
+        .groupBy(*CAMPAIGN, "first_day")
+        .agg(F.count_distinct("location").alias("locations"))
+    )
+    return campaigns.join(places, [*CAMPAIGN, "first_day"]).select(
+        *CAMPAIGN, "first_day", "last_day", "postings", "locations", "most_open"
+    )
+
+
 # Reference SQL (DuckDB dialect, input tables as views under their names).
 _LATEST_ROWS_SQL = """(
   SELECT * FROM warehouse_postings
@@ -120,3 +157,21 @@ FROM (
   FROM warehouse_postings
 ) WHERE place = 1 AND salary IS NOT NULL GROUP BY ALL
 """
+
+# Counts every open day of every posting; consecutive days share their distance to the row number.
+HIRING_CAMPAIGNS_SQL = f"""
+WITH postings AS (
+  SELECT * FROM {_LATEST_ROWS_SQL} WHERE date IS NOT NULL AND advertiser_name IS NOT NULL AND job_title IS NOT NULL),
+days AS (
+  SELECT advertiser_name, job_title,
+    unnest(generate_series(date::TIMESTAMP, greatest(date, expiration_date)::TIMESTAMP, INTERVAL 1 DAY))::DATE AS day
+  FROM postings),
+counted AS (SELECT advertiser_name, job_title, day, count(*) AS open FROM days GROUP BY ALL),
+runs AS (
+  SELECT *, day - row_number() OVER (PARTITION BY advertiser_name, job_title ORDER BY day)::INTEGER AS run FROM counted),
+campaigns AS (
+  SELECT advertiser_name, job_title, min(day) AS first_day, max(day) AS last_day, max(open) AS most_open
+  FROM runs GROUP BY advertiser_name, job_title, run)
+SELECT advertiser_name, job_title, first_day, last_day, count(*) AS postings, count(DISTINCT location) AS locations, most_open
+FROM campaigns JOIN postings USING (advertiser_name, job_title) WHERE date BETWEEN first_day AND last_day GROUP BY ALL
+"""

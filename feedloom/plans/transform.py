@@ -85,18 +85,14 @@ BREACH_SQL = """((target_type = 'varchar' AND length(v) > max_length)
    OR (target_type = 'int' AND TRY_CAST(v AS HUGEINT) NOT BETWEEN -2147483648 AND 2147483647))"""
 
 
-# Every cleaned cell of the kept versions as text, one row per (posting, column): the
-# raw value is read by column name from the row's JSON form and the column's rule is
-# applied to it.
-_CLEANED_CELLS_SQL = f"""
-WITH kept AS (
-  SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY nullif(posting_id, '')
-                                 ORDER BY {_DATE_RULE} DESC NULLS LAST,
-                                          sequence_number DESC NULLS LAST) AS rn
-    FROM feed_postings) WHERE rn = 1),
+# Every cleaned cell of the rows that ``kept`` selects as text, one row per (posting, column):
+# the raw value is read by column name from the row's JSON form and the column's rule is
+# applied to it. ``carried`` names further columns of ``kept`` to keep, each followed by a comma.
+def cleaned_cells_sql(kept: str, carried: str = "") -> str:
+    return f"""
+WITH kept AS ({kept}),
 cells AS (
-  SELECT nullif(k.posting_id, '') AS key, c.column_name, c.rule, c.rule_arg, c.target_type, c.max_length,
+  SELECT {carried} nullif(k.posting_id, '') AS key, c.column_name, c.rule, c.rule_arg, c.target_type, c.max_length,
          CASE WHEN c.rule IN ('code', 'integer_code')
                 THEN json_extract_string(to_json(k), '$.' || c.column_name || '.value')
               WHEN c.rule = 'join_list'
@@ -109,10 +105,18 @@ cells AS (
   FROM kept k, contract_columns c
   WHERE c.rule <> 'generated'),
 cleaned AS (
-  SELECT key, column_name, target_type, max_length, {CLEANED_VALUE_SQL} AS v
+  SELECT {carried} key, column_name, rule, target_type, max_length, {CLEANED_VALUE_SQL} AS v
   FROM cells)
 """
 
+
+_CLEANED_CELLS_SQL = cleaned_cells_sql(f"""
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY nullif(posting_id, '')
+                                 ORDER BY {_DATE_RULE} DESC NULLS LAST,
+                                          sequence_number DESC NULLS LAST) AS rn
+    FROM feed_postings) WHERE rn = 1""")
+
 CONTRACT_BREACHES_SQL = _CLEANED_CELLS_SQL + """
 SELECT key AS posting_id, column_name,
        CASE WHEN target_type = 'varchar' THEN 'too_long' ELSE 'out_of_range' END AS reason,

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from feedloom.plans import audits, extract, files, incoming, market, profiles, runs, transform
+from feedloom.plans import audits, extract, files, incoming, market, profiles, runs, transform, upkeep
 from tests.compare import duck, rows_equal
 
 CASES = {
@@ -47,6 +47,11 @@ CASES = {
     "salary_benchmarks": (market.salary_benchmarks, market.SALARY_BENCHMARKS_SQL),
     "open_postings_by_month": (market.open_postings_by_month, market.OPEN_POSTINGS_BY_MONTH_SQL),
     "skill_demand_by_profession": (market.skill_demand_by_profession, market.SKILL_DEMAND_BY_PROFESSION_SQL),
+    "hiring_campaigns": (market.hiring_campaigns, market.HIRING_CAMPAIGNS_SQL),
+    "website_delivery_changes": (audits.website_delivery_changes, audits.WEBSITE_DELIVERIES_SQL),
+    "posting_change_history": (upkeep.posting_change_history, upkeep.POSTING_CHANGE_HISTORY_SQL),
+    "repair_duplicate_loads": (upkeep.repair_duplicate_loads, upkeep.REPAIRED_DUPLICATES_SQL),
+    "add_undeclared_fields": (upkeep.add_undeclared_fields, upkeep.ADDED_FIELDS_SQL),
     "unexpected_fields_report": (extract.unexpected_fields_report, extract.UNDECLARED_FIELDS_SQL),
 }
 # Two versions of one key with equal date and sequence number are interchangeable;
