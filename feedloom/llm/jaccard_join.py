@@ -39,6 +39,8 @@ LIST_COST = 4
 CLASS_GROWTH = 1.5
 #: Most documents and shingles of a block; a comparison holds two blocks.
 BLOCK_DOCUMENTS, BLOCK_SHINGLES = 1_000, 1_000_000
+#: About how many sets of a cluster are compared with its first one in the same task.
+SHARE_SETS = 100
 
 
 def shingle_set(text: str | None, size: int) -> np.ndarray:
@@ -216,10 +218,16 @@ def _blocks(documents: Column, shingles: Column) -> Column:
 
 
 def _links(texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Links a, b that connect all similar sets of every cluster; texts has component, a, n_shingles and text."""
-    first = texts.groupBy("component").agg(F.min_by(F.struct("a", "text"), "a").alias("first"))
+    """Links a, b that connect all similar sets of every cluster.
+
+    texts has component, a, n_shingles, text and shares, the number of parts into which a cluster is
+    dealt. Each part gets its own copy of the cluster's first text, so a large cluster fills no task.
+    """
+    first = texts.groupBy("component").agg(F.min_by(F.struct("a", "text"), "a").alias("first"), F.max("shares").alias("shares"))
+    first = first.select("component", "first", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)).alias("share"))
+    dealt = texts.withColumn("share", F.pmod(F.xxhash64("a"), "shares"))
     compared = staged(
-        texts.join(first, "component").select("a", F.col("first.a").alias("b"), "component", "text", F.col("first.text").alias("first_text"))
+        dealt.join(first, ["component", "share"]).select("a", F.col("first.a").alias("b"), "component", "text", F.col("first.text").alias("first_text"))
         .mapInArrow(_compare_with_first(shingle_words, percent), "a long, b long, component long, similar boolean"),
         "compared-sets",
     )
@@ -260,6 +268,8 @@ def similar_groups(docs: DataFrame, shingle_words: int, percent: int) -> DataFra
 
     sets = known.groupBy("set_key").agg(F.min("doc_id").alias("a"), F.first("n_shingles").alias("n_shingles"))
     members = staged(clusters.join(sets, F.col("node") == F.col("set_key")).select("a", "component", "n_shingles"), "clusters")
+    large = members.groupBy("component").agg(F.ceil(F.count("*") / SHARE_SETS).alias("shares")).filter("shares > 1")
+    members = members.join(large, "component", "left").fillna(1, ["shares"])
     texts = docs.select(F.col("doc_id").cast("long").alias("a"), "text").join(members, "a").dropDuplicates(["a"])
     groups = connected_components(_links(staged(texts, "cluster-texts"), shingle_words, percent))
     groups = sets.join(groups, F.col("a") == F.col("node"), "left").select("set_key", F.coalesce("component", "a").alias("component"))

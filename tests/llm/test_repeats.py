@@ -82,6 +82,7 @@ def test_only_related_sets_share_signatures():
 def test_large_clusters_are_compared_block_by_block(spark, monkeypatch):
     whole = by_id(jaccard_join.similar_groups(documents(spark), 2, 60))
     monkeypatch.setattr(jaccard_join, "BLOCK_DOCUMENTS", 3)
+    monkeypatch.setattr(jaccard_join, "SHARE_SETS", 2)
     assert by_id(jaccard_join.similar_groups(documents(spark), 2, 60)) == whole
 
 
