@@ -2,9 +2,11 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from feedloom.contract import Contract
 from feedloom.operators.audit import website_delivery_changes
-from feedloom.operators.history import posting_periods
+from feedloom.operators.history import latest_values, posting_periods
 from feedloom.operators.repair import superseded_copies, with_undeclared_fields
 from feedloom.plans.market import hiring_campaigns
 from tests.helpers import spec
@@ -126,3 +128,11 @@ def test_silent_websites_show_up_with_zero(spark):
         ("w", "f/3/", 0, 1.5, -100.0),
         ("w", "f/4/", 0, 1.0, -100.0),
     ]
+
+
+def test_versions_are_reduced_before_the_only_shuffle(spark):
+    versions = spark.range(10).selectExpr("id % 2 AS key", "id AS place", "string(id) AS text")
+    latest = latest_values(versions, ["key"], [F.col("place")], ["text"])
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.index("Exchange") < plan.index("partial_max")
+    assert sorted(tuple(r) for r in latest.collect()) == [(0, "8"), (1, "9")]
