@@ -14,6 +14,9 @@ The boundary is the size where listing subsets costs more than scanning lists. S
 form clusters. Every set of a cluster is compared with the cluster's first one, which settles most
 groups of near copies in one pass. Only the sets that are left are compared with the whole cluster,
 in blocks of bounded size.
+
+Joins by document or set are merge joins at every size. Stored ids and cluster numbers compress to a
+few bytes a row, so Spark would take them for small tables and collect them in the driver.
 """
 
 from __future__ import annotations
@@ -227,12 +230,12 @@ def _links(texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     first = first.select("component", "first", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)).alias("share"))
     dealt = texts.withColumn("share", F.pmod(F.xxhash64("a"), "shares"))
     compared = staged(
-        dealt.join(first, ["component", "share"]).select("a", F.col("first.a").alias("b"), "component", "text", F.col("first.text").alias("first_text"))
+        dealt.join(first.hint("merge"), ["component", "share"]).select("a", F.col("first.a").alias("b"), "component", "text", F.col("first.text").alias("first_text"))
         .mapInArrow(_compare_with_first(shingle_words, percent), "a long, b long, component long, similar boolean"),
         "compared-sets",
     )
     left = compared.filter("not similar").select("a", F.lit(True).alias("left")).distinct()
-    members = texts.select("a", "component", "n_shingles").join(left, "a", "left")
+    members = texts.select("a", "component", "n_shingles").join(left.hint("merge"), "a", "left")
     apart = F.col("left").isNotNull()
     # Sets that are left form blocks, each of which meets every block of the whole cluster.
     blocks = members.groupBy("component").agg(
@@ -244,7 +247,7 @@ def _links(texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     down = F.transform(F.sequence(F.lit(0).cast("long"), F.col("columns") - 1), lambda j: F.struct(F.pmod(number, F.col("rows")).alias("i"), j.alias("j")))
     pairs = F.when(apart, F.array_distinct(F.concat(across, down))).otherwise(across)
     tasks = members.join(blocks, "component").select("a", "component", F.explode(pairs).alias("pair"))
-    rest = texts.select("a", "text").join(staged(tasks, "cluster-blocks"), "a").groupBy("component", "pair")
+    rest = texts.select("a", "text").join(staged(tasks, "cluster-blocks").hint("merge"), "a").groupBy("component", "pair")
     return compared.filter("similar and a <> b").select("a", "b").unionByName(rest.applyInPandas(_compare(shingle_words, percent), "a long, b long"))
 
 
@@ -267,13 +270,13 @@ def similar_groups(docs: DataFrame, shingle_words: int, percent: int) -> DataFra
     clusters = connected_components(entries.select("a", F.coalesce("b", least).alias("b")).filter("a <> b"))
 
     sets = known.groupBy("set_key").agg(F.min("doc_id").alias("a"), F.first("n_shingles").alias("n_shingles"))
-    members = staged(clusters.join(sets, F.col("node") == F.col("set_key")).select("a", "component", "n_shingles"), "clusters")
+    members = staged(clusters.join(sets.hint("merge"), F.col("node") == F.col("set_key")).select("a", "component", "n_shingles"), "clusters")
     large = members.groupBy("component").agg(F.ceil(F.count("*") / SHARE_SETS).alias("shares")).filter("shares > 1")
     members = members.join(large, "component", "left").fillna(1, ["shares"])
-    texts = docs.select(F.col("doc_id").cast("long").alias("a"), "text").join(members, "a").dropDuplicates(["a"])
+    texts = docs.select(F.col("doc_id").cast("long").alias("a"), "text").join(members.hint("merge"), "a").dropDuplicates(["a"])
     groups = connected_components(_links(staged(texts, "cluster-texts"), shingle_words, percent))
-    groups = sets.join(groups, F.col("a") == F.col("node"), "left").select("set_key", F.coalesce("component", "a").alias("component"))
-    return described.join(groups, "set_key", "left").select(
+    groups = sets.join(groups.hint("merge"), F.col("a") == F.col("node"), "left").select("set_key", F.coalesce("component", "a").alias("component"))
+    return described.join(groups.hint("merge"), "set_key", "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id")
     )
 
@@ -281,9 +284,9 @@ def similar_groups(docs: DataFrame, shingle_words: int, percent: int) -> DataFra
 def keep_one_of_each_group(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """The documents without near copies: of each group the smallest doc_id stays, unchanged."""
     copies = staged(
-        similar_groups(docs, shingle_words, percent).filter("doc_id <> component_id").select(F.col("doc_id").alias("copy_id")).distinct(),
+        similar_groups(docs, shingle_words, percent).filter("doc_id <> component_id").select(F.col("doc_id").alias("copy_id")),
         "near-copies",
-    )
+    ).distinct()  # Spark then knows their real size and broadcasts them only if they are few
     return docs.join(copies, docs.doc_id == copies.copy_id, "left_anti")
 
 

@@ -2,12 +2,14 @@
 
 import hashlib
 import random
+import re
 from collections import Counter, defaultdict
 
 import corpus_pipeline
 import numpy as np
 
-from feedloom.llm import jaccard_join, line_dedup, repeated_passages
+from feedloom.llm import components, jaccard_join, line_dedup, repeated_passages
+from feedloom.llm.tables import staged
 from tests.llm.rows import corpus, documents, sentence
 
 
@@ -86,6 +88,21 @@ def test_large_clusters_are_compared_block_by_block(spark, monkeypatch):
     assert by_id(jaccard_join.similar_groups(documents(spark), 2, 60)) == whole
 
 
+def test_tables_that_grow_with_the_documents_are_not_broadcast(spark, monkeypatch):
+    plans = []
+
+    def planned(df, label):
+        plans.append(df._jdf.queryExecution().sparkPlan().toString())
+        return staged(df, label)
+
+    monkeypatch.setattr(jaccard_join, "staged", planned)
+    monkeypatch.setattr(components, "staged", planned)
+    planned(jaccard_join.similar_groups(documents(spark), 2, 60), "groups")
+    joins = re.findall(r"(\w+Join) \[(\w+)#", "\n".join(plans))
+    assert {key for kind, key in joins if kind.startswith("Broadcast")} <= {"component"}
+    assert len([key for kind, key in joins if kind == "SortMergeJoin"]) > 8
+
+
 def test_chains_of_near_copies_keep_together(spark):
     """Each text resembles its neighbours alone, so most of the cluster is unlike its first text."""
     words = sentence(random.Random(7), 400).split()
