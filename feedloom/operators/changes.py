@@ -60,13 +60,14 @@ def dedup_by_key(
     """One row per key; NULL keys form one group.
 
     Without ``order_by`` any row survives. With it, the first row in that order does,
-    and a hash of the whole row breaks remaining ties so that a recomputed task picks
+    and a hash of the row's other columns breaks remaining ties so that a recomputed task picks
     the same survivor. The plan limits each key to one row per task before the
     shuffle, so a very hot key costs one row per task, not one task.
     """
     if order_by is None:
         return df.dropDuplicates([str(k) for k in keys])
-    tiebreak = F.expr("xxhash64(" + ", ".join(quote(c) for c in df.columns) + ")")
+    named = {k for k in keys if isinstance(k, str)}
+    tiebreak = F.expr("xxhash64(" + ", ".join(quote(c) for c in df.columns if c not in named) + ")")
     rank = F.row_number().over(
         Window.partitionBy(*keys).orderBy(*order_by, tiebreak.desc())
     )
@@ -75,14 +76,16 @@ def dedup_by_key(
     )
 
 
-def dedup_latest(df: DataFrame, key: str = KEY_COLUMN) -> DataFrame:
+def dedup_latest(df: DataFrame, key: str = KEY_COLUMN, within: Sequence[str] = ()) -> DataFrame:
     """Keeps the latest version of each raw posting by the date rule and sequence number.
 
+    With ``within``, one version stays for each value of those columns.
+
     An empty key joins the NULL group, since the blank rule turns it into NULL.
     """
     return dedup_by_key(
         df,
-        (F.nullif(F.col(key), F.lit("")),),
+        (F.nullif(F.col(key), F.lit("")), *within),
         latest_first(to_calendar_date(DATE_COLUMN), F.col(SEQUENCE_COLUMN)),
     )
 

@@ -13,6 +13,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from feedloom.contract import CORRUPT_COLUMN, DATE_COLUMN, KEY_COLUMN, SEQUENCE_COLUMN, Contract
 from feedloom.operators.changes import dedup_latest, new_records
@@ -62,6 +63,16 @@ def quarantine_reason():
     )
 
 
+def until_first_valid(checked: DataFrame, delivery: str) -> DataFrame:
+    """Of each posting the versions up to the first delivery whose version keeps the contract.
+
+    That version loads. Those before it were rejected; later deliveries find the key known.
+    """
+    valid = F.when(F.size(VIOLATIONS) == 0, F.col(delivery))
+    first = F.min(valid).over(Window.partitionBy(KEY_COLUMN))
+    return checked.withColumn("_first", first).where(F.col("_first").isNull() | (F.col(delivery) <= F.col("_first"))).drop("_first")
+
+
 def load_postings(
     spark: SparkSession,
     feed: DataFrame,
@@ -71,6 +82,7 @@ def load_postings(
     known: DataFrame | None = None,
     origin: tuple[str, ...] = ("source_path",),
     start_id: int | None = None,
+    delivery: str | None = None,
 ) -> LoadResult:
     """Appends the feed's new, valid postings to ``target``.
 
@@ -80,6 +92,8 @@ def load_postings(
     follows from the stored stage alone, whose rows are counted after it is written.
     ``start_id`` is the greatest id already used, for a caller that tracks it (a
     sequence of loads into one warehouse); by default it is read from the table.
+    ``delivery`` names a column that puts several deliveries in order. The outcome, ids included,
+    is then as if each had been loaded after the other, at the cost of one load.
 
     Writes ``run_dir/quarantine``, ``run_dir/checked``, ``run_dir/numbered`` and, when
     a posting breaks the contract, ``run_dir/rejected``.
@@ -102,7 +116,10 @@ def load_postings(
 
     valid = feed.where(F.col(CORRUPT_COLUMN).isNull() & usable_key())
     delta = new_records(valid, known, null_keys=False)
-    checked = tag_violations(apply_column_rules(dedup_latest(delta), contract), contract)
+    within = [delivery] if delivery else []
+    checked = tag_violations(apply_column_rules(dedup_latest(delta, within=within), contract, keep=tuple(within)), contract)
+    if delivery:
+        checked = until_first_valid(checked, delivery)
     write_stage(checked, f"{run_dir}/checked")
 
     stage = spark.read.parquet(f"{run_dir}/checked")
@@ -111,7 +128,7 @@ def load_postings(
     ).first()
     counts.update(written.asDict())
     # Every key of the delta keeps one version, so the stored keys tell which feed rows were new.
-    versions = valid.select(KEY_COLUMN).join(stage.select(KEY_COLUMN), KEY_COLUMN, "left_semi")
+    versions = valid.select(KEY_COLUMN, *within).join(stage.select(KEY_COLUMN, *within), [KEY_COLUMN, *within], "left_semi")
     counts["delta"] = versions.count() if counts["deduplicated"] else 0
     rejects = violations_of(stage.where(F.size(VIOLATIONS) > 0))
     if counts["deduplicated"] > counts["loaded"]:
@@ -123,7 +140,7 @@ def load_postings(
     start = max_id(spark, target) if start_id is None else start_id
     if counts["loaded"]:
         good = stage.where(F.size(VIOLATIONS) == 0).drop(VIOLATIONS)
-        order = [F.col(DATE_COLUMN).asc_nulls_first(), F.col(KEY_COLUMN).asc_nulls_first()]
+        order = [*within, F.col(DATE_COLUMN).asc_nulls_first(), F.col(KEY_COLUMN).asc_nulls_first()]
         # Partition and position tags are only stable once written: adaptive execution
         # may split or coalesce the sorted partitions differently in each plan that
         # recomputes them.

@@ -2,9 +2,10 @@
 
 The drop lands as files of line records ``(path, line_number, arrived_at, line)``:
 one record per line of a delivered JSON-lines file. A file stream over the landing
-folder takes at most ``files_per_trigger`` new files per micro-batch and records in
-its checkpoint which files it has processed, so a restart continues with the files
-that arrived since.
+folder takes at most ``files_per_trigger`` new files per micro-batch (by default all that
+are there) and records in its checkpoint which files it has processed, so a restart
+continues with the files that arrived since. The files of a micro-batch load together, with
+the result of loading one after the other in the order of their arrival.
 
 There is no event-time watermark: a late posting loads whatever its date. Instead of
 streaming state for seen keys, which would grow without bound, each micro-batch
@@ -17,7 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from feedloom.contract import CORRUPT_COLUMN, ID_COLUMN, Contract
 from feedloom.functions.columns import quote, sql_string
@@ -26,27 +27,34 @@ from feedloom.sources.feed import parse_lines, plain_path
 from feedloom.sources.keys import KeyTable
 from feedloom.sources.warehouse import Warehouse, ensure_table
 
+DELIVERY = "_delivery"
 LINE_SCHEMA = "path string, line_number bigint, arrived_at timestamp, line string"
 
 
-def line_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
+def _file_stream(spark: SparkSession, files_per_trigger: int | None) -> DataStreamReader:
+    reader = spark.readStream
+    return reader.option("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else reader
+
+
+def line_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
     """The landing folder as a stream of line records, oldest files first."""
-    return (
-        spark.readStream.schema(LINE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(landing)
-    )
+    return _file_stream(spark, files_per_trigger).schema(LINE_SCHEMA).parquet(landing)
 
 
-def raw_line_stream(spark: SparkSession, drop: str, files_per_trigger: int = 1) -> DataFrame:
+def raw_line_stream(spark: SparkSession, drop: str, files_per_trigger: int | None = None) -> DataFrame:
     """A folder of delivered JSON-lines files (gzipped or not) as a stream of lines.
 
-    Each line carries its file as ``path``; the text source gives no line numbers.
+    Each line carries its file as ``path`` and the time of the file's last change as
+    ``arrived_at``; the text source gives no line numbers.
     """
     return (
-        spark.readStream.option("maxFilesPerTrigger", files_per_trigger)
+        _file_stream(spark, files_per_trigger)
         .text(drop)
-        .select(plain_path(F.col("_metadata.file_path")).alias("path"), F.col("value").alias("line"))
+        .select(
+            plain_path(F.col("_metadata.file_path")).alias("path"),
+            F.col("_metadata.file_modification_time").alias("arrived_at"),
+            F.col("value").alias("line"),
+        )
     )
 
 
@@ -57,7 +65,7 @@ def stream_feed_ingest(
     contract: Contract,
     checkpoint: str,
     work_dir: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
     raw_files: bool = False,
@@ -77,12 +85,15 @@ def stream_feed_ingest(
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         session, run_dir = batch.sparkSession, f"{work_dir}/{batch_id}"
-        parsed = parsed_once(session, parse_lines(batch.select(*origin, "line"), contract), run_dir)
+        lines = batch.select(*origin, "line", F.struct("arrived_at", "path").alias(DELIVERY))
+        parsed = parsed_once(session, parse_lines(lines, contract), run_dir)
         known, last_id = None, None
         if keys is not None:
             last_id = keys.catch_up(session, target)
             known = keys.read(session)
-        load_postings(session, parsed, target, contract, run_dir, known=known, origin=origin, start_id=last_id)
+        load_postings(
+            session, parsed, target, contract, run_dir, known=known, origin=origin, start_id=last_id, delivery=DELIVERY
+        )
 
     source = (
         raw_line_stream(spark, landing, files_per_trigger)

@@ -47,6 +47,36 @@ def test_restart_processes_only_new_files(spark, scratch):
     assert [(r.path, r.line_number) for r in quarantined] == [("a.jsonl.gz", 4)]
 
 
+def test_files_of_one_batch_load_as_if_one_after_the_other(spark, scratch):
+    # Made up for the test: k5's first version is too large for its column, later ones fit.
+    deliveries = {
+        "b.jsonl.gz": FILE_B,
+        "a.jsonl.gz": [*FILE_A, '{"posting_id":"k4","sequence_number":1,"date":"2020-01-01","salary":"9999999999"}'],
+        "c.jsonl.gz": [
+            '{"posting_id":"k5","sequence_number":7,"date":"2021-02-02"}',
+            '{"posting_id":"k1","sequence_number":9,"date":"2024-02-02","salary":"9999999999"}',
+        ],
+        "d.jsonl.gz": ['{"posting_id":"k5","sequence_number":8,"date":"2024-02-02"}'],
+    }
+
+    def loaded(name, groups):
+        target = Warehouse(path=f"{scratch}/{name}")
+        args = (f"{scratch}/{name}-landing", target, NINE, f"{scratch}/{name}-ckpt", f"{scratch}/{name}-batches")
+        for group in groups:
+            rows = [(p, i + 1, "abcd".index(p[0]), l) for p in group for i, l in enumerate(deliveries[p])]
+            lines = spark.createDataFrame(rows, "path string, line_number long, hour int, line string")
+            lines = lines.selectExpr("path", "line_number", "timestamp_seconds(3600 * hour) AS arrived_at", "line")
+            lines.repartition(3).write.mode("append").parquet(args[0])
+            stream_feed_ingest(spark, *args).awaitTermination()
+        rejected = spark.read.parquet(f"{args[4]}/*/rejected").collect()
+        found = {(r.posting_id, r.id, r.sequence_number) for r in appended_since(spark, target, 0).collect()}
+        return found, sorted((r.posting_id, r.value) for r in rejected)
+
+    together = loaded("together", [list(deliveries)])
+    assert together == loaded("apart", [[p] for p in sorted(deliveries)])
+    assert together[0] == {("k1", 1, 1), ("k2", 2, 3), ("k4", 3, 5), ("k5", 4, 7)}
+
+
 def test_running_null_profile_survives_restart(spark, scratch):
     landing = f"{scratch}/landing"
     land(spark, landing, "a.jsonl.gz", FILE_A)
