@@ -121,7 +121,7 @@ def stream_null_profile(
     contract: Contract,
     checkpoint: str,
     totals: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Keeps running NULL counts of every contract column over the parsed lines.
 
@@ -130,10 +130,12 @@ def stream_null_profile(
     at ``totals`` with the current totals, one wide row.
     """
     stream = line_stream(spark, landing, files_per_trigger).select("path", "line_number", "line")
-    rows = parse_lines(stream, contract).where(F.col(CORRUPT_COLUMN).isNull())
+    rows = parse_lines(stream, contract)
     names = contract.payload_names
-    aggs = [F.count(F.lit(1)).alias("rows")] + [
-        F.expr(f"count_if({quote(c)} IS NULL) AS {quote(c)}") for c in names
+    # A filter on readable lines would move below the parser and parse each line many times over.
+    readable = f"{quote(CORRUPT_COLUMN)} IS NULL"
+    aggs = [F.expr(f"count_if({readable})").alias("rows")] + [
+        F.expr(f"count_if({readable} AND {quote(c)} IS NULL) AS {quote(c)}") for c in names
     ]
     running = rows.groupBy().agg(*aggs)
 

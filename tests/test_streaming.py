@@ -90,6 +90,17 @@ def test_running_null_profile_survives_restart(spark, scratch):
     assert profile["region"] == (6, 100.0)
 
 
+def test_null_profile_takes_all_waiting_files_at_once(spark, scratch):
+    landing = f"{scratch}/landing"
+    for path, lines in {"a.jsonl.gz": FILE_A, "b.jsonl.gz": FILE_B, "c.jsonl.gz": FILE_A}.items():
+        land(spark, landing, path, lines)
+    query = stream_null_profile(spark, landing, NINE, f"{scratch}/ckpt", f"{scratch}/totals")
+    query.awaitTermination()
+    assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [13]
+    profile = {r.Labels: r.Null_Counts for r in read_null_profile(spark, f"{scratch}/totals", NINE).collect()}
+    assert (profile["posting_id"], profile["salary"], profile["region"]) == (0, 4, 9)
+
+
 def test_raw_file_drop(spark, scratch):
     import gzip
     import os
